@@ -23,9 +23,9 @@ def all_of(*conditions: Column) -> Column:
     return result
 
 
-def names_that_apply(conditions: dict[str, Column]) -> Column:
-    """The array of the names whose condition holds."""
-    return F.array_compact(F.array(*[F.when(test, name) for name, test in conditions.items()]))
+def name_if_true(conditions: dict[str, Column]) -> Column:
+    """One row per condition, holding its name if it is true and null otherwise."""
+    return F.explode(F.array(*[F.when(test, name) for name, test in conditions.items()]))
 
 
 def evaluated_once(column: Column) -> Column:

@@ -1,16 +1,18 @@
-"""The graph algorithms as repeated joins, for units of any size. ``units`` says what each computes.
+"""The graph algorithms as repeated joins, for units of any size. See ``units`` for their results.
 
 Rows are partitioned by step, never by unit. Every loop doubles its stride along chains, so a deep
-unit takes far fewer passes than it has levels.
+unit takes far fewer passes than it has levels. Once what is left of every unit has become small,
+it is finished in tasks.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.functions.columns import all_present
-from fundtally.graphs import PARENT, START, STEP, UNIT
+from fundtally.graphs import PARENT, START, STEP, UNIT, in_task
 from fundtally.operators.similarity import group_equal_sets
 from fundtally.operators.skew import join_lookup
 from fundtally.workspace import LoopTable, checkpoint
@@ -19,37 +21,32 @@ from fundtally.workspace import LoopTable, checkpoint
 def longest_chains(links: DataFrame) -> DataFrame:
     """Shorten chains until every step that can be reached hangs from the start alone."""
     waits = F.col("parent") != START
+
+    def lengths(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(STEP).agg(F.when(~F.bool_or(waits), F.max("weight")).alias("length"))
+
     table, waiting = LoopTable(), None
-    while True:
-        links = table.save(_bypass_simple_parents(links))
+    while not in_task.oversized_units(links.where(waits)).isEmpty():
         waiting, before = links.where(waits).select(STEP).distinct().count(), waiting
-        if waiting in (0, before):
-            length = F.when(~F.bool_or(waits), F.max("weight"))
-            return links.groupBy(STEP).agg(length.alias("length"))
+        if waiting == before:
+            return lengths(links)
+        links = table.save(_bypass_simple_parents(links))
+    involved = checkpoint(_steps(links.where(waits)))
+    rest = join_lookup(links, involved, STEP, "left_semi")
+    settled = lengths(join_lookup(links, involved, STEP, "left_anti"))
+    return settled.unionByName(in_task.solve_units(rest, in_task.longest_chains))
 
 
 def cycle_groups(links: DataFrame) -> DataFrame:
-    """Label each step with the first step above it and the first below it, itself included.
-
-    Where the two agree, the step is in that first step's group. A link between steps with
-    different labels is on no cycle, so it is dropped before the rest is labelled again.
-    """
-    members = links.where(F.col("step") == F.col("parent")).withColumnRenamed("parent", "cycle_id")
-    links, table = links.where(F.col("step") != F.col("parent")), LoopTable()
-    while not links.isEmpty():
-        own = _steps(links).select(*STEP, F.lit(0).alias("slot"), F.col("step").alias("value"))
-        above = _spread(own, links, F.min).select(*STEP, F.col("value").alias("above"))
-        below = _spread(own, _reversed(links), F.min).select(*STEP, F.col("value").alias("below"))
-        labels = checkpoint(above.join(below, STEP))
-        labelled = join_lookup(links, labels, STEP)
-        alike = table.save(join_lookup(labelled, _of_parent(labels), [*PARENT, "above", "below"]))
-        settled = F.col("above") == F.col("below")
-        found = alike.where(settled).select(*STEP, F.col("above").alias("cycle_id"))
-        members = members.unionByName(checkpoint(found.distinct()))
-        links = alike.where(~settled).select(*STEP, "parent")
-    members = members.groupBy(STEP).agg(F.min("cycle_id").alias("cycle_id"))
-    sizes = members.groupBy(UNIT, "cycle_id").agg(F.count("*").alias("cycle_size"))
-    return join_lookup(members, sizes, [UNIT, "cycle_id"])
+    """Cut away what lies before all cycles, then what lies behind them, and group the rest."""
+    for _ in ("from above", "from below"):
+        starts = _steps(links).where(F.col("step") != START).withColumn("parent", F.lit(START))
+        chains = longest_chains(links.union(starts).withColumn("weight", F.lit(0).cast("long")))
+        blocked = _of_parent(chains.where(F.col("length").isNull()))
+        links = checkpoint(_reversed(join_lookup(links, blocked, PARENT, "left_semi")))
+        if in_task.oversized_units(links).isEmpty():
+            return in_task.solve_units(links, in_task.cycle_groups)
+    return _groups_by_labels(links)
 
 
 def reach_counts(links: DataFrame) -> DataFrame:
@@ -57,23 +54,21 @@ def reach_counts(links: DataFrame) -> DataFrame:
     steps = checkpoint(
         _steps(links)
         .join(cycle_groups(links), STEP, "left")
-        .select(
-            *STEP,
-            F.coalesce("cycle_id", "step").alias("group"),
-            F.coalesce(F.col("cycle_size") - 1, F.lit(0)).alias("others"),
-        )
+        .select(*STEP, F.coalesce("cycle_id", "step").alias("group"), "cycle_size")
     )
     between = _relabelled(links, steps.select(*STEP, "group"))
     between = checkpoint(between.where(F.col("step") != F.col("parent")))
-    own = checkpoint(_as_bits(steps, "group", "step"))
-    for name, direction in (("upstream", between), ("downstream", _reversed(between))):
-        families, bits = _ancestor_bits(direction, own)
-        counts = bits.groupBy(UNIT, "family").agg(F.sum(F.bit_count("value")).alias(name))
-        counts = join_lookup(families, counts, [UNIT, "family"])
-        counts = counts.select(UNIT, F.col("step").alias("group"), name)
-        steps = join_lookup(steps, counts, [UNIT, "group"], "left")
-        steps = steps.withColumn(name, F.coalesce(name, F.lit(0)) + F.col("others"))
-    return steps
+    own = _as_bits(steps, "group", "step")
+    families, bits = _ancestor_bits(_stacked(between, _reversed(between)), _stacked(own, own))
+    counts = bits.groupBy(UNIT, "family").agg(F.sum(F.bit_count("value")).alias("value"))
+    counts = _unstacked(join_lookup(families, counts, [UNIT, "family"]))
+    others = F.coalesce(F.col("cycle_size") - 1, F.lit(0))
+    of_groups = counts.withColumnRenamed("step", "group")
+    return join_lookup(steps, of_groups, [UNIT, "group"], "left").select(
+        *STEP,
+        (F.coalesce("above", F.lit(0)) + others).alias("upstream"),
+        (F.coalesce("below", F.lit(0)) + others).alias("downstream"),
+    )
 
 
 def implied_links(links: DataFrame) -> DataFrame:
@@ -134,6 +129,28 @@ def _bypass_simple_parents(links: DataFrame) -> DataFrame:
     )
 
 
+def _groups_by_labels(links: DataFrame) -> DataFrame:
+    """Label each step with the first step above it and the first below it, itself included.
+
+    Where the two agree, the step is in that first step's group. A link between steps with
+    different labels is on no cycle, so it is dropped before the rest is labelled again.
+    """
+    found, table, settled = [], LoopTable(), F.col("above") == F.col("below")
+    while not links.isEmpty():
+        own = _steps(links).select(*STEP, F.lit(0).alias("slot"), F.col("step").alias("value"))
+        between = links.where(F.col("step") != F.col("parent"))
+        firsts = _spread(_stacked(own, own), _stacked(between, _reversed(between)), F.min)
+        labels = checkpoint(_unstacked(firsts))
+        labelled = join_lookup(links, labels, STEP)
+        alike = table.save(join_lookup(labelled, _of_parent(labels), [*PARENT, "above", "below"]))
+        members = alike.where(settled).select(*STEP, F.col("above").alias("cycle_id"))
+        found.append(checkpoint(members.distinct()))
+        links = alike.where(~settled).select(*STEP, "parent")
+    members = reduce(DataFrame.union, found)
+    sizes = members.groupBy(UNIT, "cycle_id").agg(F.count("*").alias("cycle_size"))
+    return join_lookup(members, sizes, [UNIT, "cycle_id"])
+
+
 def _spread(values: DataFrame, links: DataFrame, combine: Callable[[str], Column]) -> DataFrame:
     """Combine each step's ``value`` per ``slot`` with those of all steps that it depends on.
 
@@ -189,6 +206,23 @@ def _relabelled(links: DataFrame, labels: DataFrame) -> DataFrame:
     return links.select(UNIT, "of_step", "of_parent").toDF(*STEP, "parent").distinct()
 
 
+def _stacked(above: DataFrame, below: DataFrame) -> DataFrame:
+    """Rows for looking up and for looking down, as separate units that share one loop."""
+
+    def side(rows: DataFrame, up: bool) -> DataFrame:
+        return rows.withColumn(UNIT, F.struct(UNIT, F.lit(up).alias("up")))
+
+    return side(above, True).unionByName(side(below, False))
+
+
+def _unstacked(rows: DataFrame) -> DataFrame:
+    """Each step's ``value`` from both sides of ``_stacked``, as ``above`` and ``below``."""
+    up, value = F.col(UNIT)["up"], F.col("value")
+    return rows.groupBy(F.col(UNIT)[UNIT].alias(UNIT), "step").agg(
+        F.max(F.when(up, value)).alias("above"), F.max(F.when(~up, value)).alias("below")
+    )
+
+
 def _steps(links: DataFrame) -> DataFrame:
     return links.select(UNIT, F.explode(F.array("step", "parent")).alias("step")).distinct()
 

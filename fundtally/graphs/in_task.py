@@ -10,30 +10,43 @@ from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fundtally.graphs import START
+from fundtally.graphs import START, UNIT
 
 Links = list[tuple[int, ...]]
 Solver = Callable[[Links], Iterable[tuple]]
 
+# The largest unit that one task solves. Its bit masks stay under about 200 MB.
+MAX_LINKS = 25_000
 _ROWS_PER_BATCH = 10_000
 
 # Tasks receive this module's code with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def solve_units(
-    solve: Solver, names: list[str], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Solve the units of a partition that is sorted by unit, holding one unit at a time."""
-    rows = (row for batch in batches for row in zip(*(c.to_numpy().tolist() for c in batch)))
-    results = (
-        (unit, *result)
-        for unit, links in groupby(rows, lambda row: row[0])
-        for result in solve([link[1:] for link in links])
-    )
-    while chunk := list(islice(results, _ROWS_PER_BATCH)):
-        yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*chunk)], names)
+def oversized_units(links: DataFrame) -> DataFrame:
+    """The units that have too many links for one task."""
+    return links.groupBy(UNIT).count().where(F.col("count") > MAX_LINKS).select(UNIT)
+
+
+def solve_units(links: DataFrame, solve: Solver) -> DataFrame:
+    """Solve units whose size has been checked. A task holds one unit at a time."""
+    names = [UNIT, "step", *_RESULT_COLUMNS[solve]]
+
+    def solve_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_numpy().tolist() for c in batch)))
+        results = (
+            (unit, *result)
+            for unit, unit_rows in groupby(rows, lambda row: row[0])
+            for result in solve([row[1:] for row in unit_rows])
+        )
+        while chunk := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*chunk)], names)
+
+    by_unit = links.repartition(UNIT).sortWithinPartitions(UNIT)
+    return by_unit.mapInArrow(solve_partition, ", ".join(f"{name} long" for name in names))
 
 
 def longest_chains(links: Links) -> Iterator[tuple]:
@@ -81,6 +94,14 @@ def implied_links(links: Links) -> Iterator[tuple]:
                 yield step, steps[place], via
 
 
+_RESULT_COLUMNS = {
+    longest_chains: ["length"],
+    cycle_groups: ["cycle_id", "cycle_size"],
+    reach_counts: ["upstream", "downstream"],
+    implied_links: ["parent", "via"],
+}
+
+
 def _neighbours(links: Iterable[tuple]) -> dict[int, list[int]]:
     neighbours = defaultdict(list)
     for step, other in links:

@@ -1,75 +1,53 @@
 """Graph questions over all units at once.
 
-``links`` has one row per ``unit_nbr``, ``step`` and ``parent``, none of them null.
+``links`` has one row per ``unit_nbr``, ``step`` and ``parent``. None of them is null, and no step
+is ``START``.
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.graphs import UNIT, by_joins, in_task
+from fundtally.graphs import STEP, UNIT, by_joins, in_task
 from fundtally.workspace import checkpoint
 
-# The largest unit that one task solves. Its bit masks stay under about 100 MB.
-MAX_LINKS_IN_TASK = 25_000
-
 
 def longest_chains(links: DataFrame) -> DataFrame:
     """Each step's ``length``: the greatest sum of link ``weight`` on any chain from the start.
 
     It is null for a step on or behind a cycle, or behind a parent that has no link of its own.
     """
-    links = links.select(UNIT, "step", "parent", "weight")
-    return _solve(links, in_task.longest_chains, by_joins.longest_chains, ["step", "length"])
+    return _solve(links, in_task.longest_chains, by_joins.longest_chains, "weight")
 
 
 def cycle_groups(links: DataFrame) -> DataFrame:
-    """The steps that depend on themselves, with the first step and the size of their group."""
-    columns = ["step", "cycle_id", "cycle_size"]
-    return _solve(_plain(links), in_task.cycle_groups, by_joins.cycle_groups, columns)
+    """The steps that depend on themselves, with their group's first step and its size."""
+    return _solve(links, in_task.cycle_groups, by_joins.cycle_groups)
 
 
 def reach_counts(links: DataFrame) -> DataFrame:
     """How many other steps each step depends on (``upstream``) and holds up (``downstream``)."""
-    columns = ["step", "upstream", "downstream"]
-    return _solve(_plain(links), in_task.reach_counts, by_joins.reach_counts, columns)
+    return _solve(links, in_task.reach_counts, by_joins.reach_counts)
 
 
 def implied_links(links: DataFrame) -> DataFrame:
     """In units without cycles, the links whose parent is also reached ``via`` another parent."""
-    columns = ["step", "parent", "via"]
-    return _solve(_plain(links), in_task.implied_links, by_joins.implied_links, columns)
-
-
-def _plain(links: DataFrame) -> DataFrame:
-    return links.select(UNIT, "step", "parent")
+    return _solve(links, in_task.implied_links, by_joins.implied_links)
 
 
 def _solve(
     links: DataFrame,
     solve_small: in_task.Solver,
     solve_large: Callable[[DataFrame], DataFrame],
-    columns: list[str],
+    *values: str,
 ) -> DataFrame:
     """Count each unit's links, then solve the small units in tasks and the rest by joins."""
-    names = [UNIT, *columns]
-
-    def in_tasks(small: DataFrame) -> DataFrame:
-        return (
-            small.repartition(UNIT)
-            .sortWithinPartitions(UNIT)
-            .mapInArrow(
-                partial(in_task.solve_units, solve_small, names),
-                ", ".join(f"{name} long" for name in names),
-            )
-        )
-
-    links = checkpoint(links.select([F.col(name).cast("long") for name in links.columns]))
-    large_units = links.groupBy(UNIT).count().where(F.col("count") > MAX_LINKS_IN_TASK)
+    columns = [F.col(name).cast("long") for name in (*STEP, "parent", *values)]
+    links = checkpoint(links.select(columns))
+    large_units = in_task.oversized_units(links)
     if large_units.isEmpty():
-        return in_tasks(links)
+        return in_task.solve_units(links, solve_small)
     large_units = checkpoint(large_units)
-    large = solve_large(checkpoint(links.join(large_units, UNIT, "left_semi")))
-    return in_tasks(links.join(large_units, UNIT, "left_anti")).unionByName(large.select(names))
+    small = in_task.solve_units(links.join(large_units, UNIT, "left_anti"), solve_small)
+    return small.unionByName(solve_large(checkpoint(links.join(large_units, UNIT, "left_semi"))))

@@ -74,11 +74,12 @@ def train(rows: DataFrame, cutoff: date) -> BreakModel:
     """Learn from the ``examples`` dated before ``cutoff``."""
     past = rows.where(F.col("datetime") < cutoff)
     fit_from = F.add_months(F.lit(cutoff), -_FIT_MONTHS)
-    recent = _with_rates(past.where(F.col("datetime") >= fit_from), _record(past, fit_from))
+    record_then = checkpoint(_record(past, fit_from))
+    recent = _with_rates(past.where(F.col("datetime") >= fit_from), record_then)
     # Rows with nearly equal features are pooled, so the passes of the fit read little.
-    coarse = F.array(*[F.round(feature * 4) / 4 for feature in _features()])
-    pooled = recent.groupBy("label", coarse.alias("values")).count()
-    pooled = checkpoint(pooled.select("label", array_to_vector("values").alias("features"), "count"))
+    coarse = F.array(*[F.rint(feature * 4) / 4 for feature in _features()])
+    pooled = recent.groupBy("label", coarse.alias("features")).count()
+    pooled = checkpoint(pooled.withColumn("features", array_to_vector("features")))
     # One blank row of each outcome keeps the fit defined when the past shows only one or none.
     blank = _vector([F.lit(0.0) for _ in _features()])
     blanks = rows.sparkSession.range(0, 2, 1, 1).select("id", blank, F.lit(1))
@@ -87,22 +88,24 @@ def train(rows: DataFrame, cutoff: date) -> BreakModel:
 
 
 def _judged_quotes(feed: DataFrame) -> DataFrame:
-    """Month-end prices, marked where the day has rival prices or the price jumps or stands."""
-    days = (
+    """Month-end prices, marked if the day has rival prices or the price leapt or stood still."""
+    price = F.col("ref_price")
+    months = (
         feed.where(is_quote())
-        .groupBy(*INSTRUMENT, "ref_date")
-        .agg(F.max("ref_price").alias("ref_price"), F.min("ref_price").alias("lowest"))
-        .withColumn("month_start", month_start("ref_date"))
+        .groupBy(*INSTRUMENT, month_start("ref_date").alias("month_start"))
+        .agg(
+            F.max(F.struct("ref_date", price)).alias("last"),
+            F.max_by(price, F.struct("ref_date", -price)).alias("lowest"),
+        )
+        .select(*INSTRUMENT, "month_start", "last.*", "lowest")
     )
-    by_day = Window.partitionBy(*INSTRUMENT).orderBy("ref_date")
-    price, previous = F.col("ref_price"), F.lag("ref_price").over(by_day)
+    previous = F.lag(price).over(Window.partitionBy(*INSTRUMENT).orderBy("month_start"))
     marks = {
         "corrected": F.col("lowest") < price,
-        "implausible": (price <= 0) | (F.abs(F.log(price) - F.log(previous)) > 1),
+        "implausible": (price <= 0) | (F.log(price) - F.log(previous) > 1),
         "unmoved": price == previous,
-        "is_last": ~F.lead("month_start").over(by_day).eqNullSafe(F.col("month_start")),
     }
-    return days.withColumns(marks).where("is_last")
+    return months.withColumns(marks)
 
 
 def _record(rows: DataFrame, until: Column) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundtally.operators import prices, reconciliation
 from fundtally.operators.prices import INSTRUMENT
 from fundtally.operators.skew import join_lookup
+from fundtally.workspace import checkpoint
 
 # A fund without a record is trusted as if this many of so many prices had been right.
 _PRIOR_HITS, _PRIOR_ROWS = 4, 5
@@ -15,9 +16,8 @@ _PRIOR_HITS, _PRIOR_ROWS = 4, 5
 _CENTS = 100
 
 
-def fund_reliability(positions: DataFrame, feed: DataFrame, tolerance: float = 0.01) -> DataFrame:
+def fund_reliability(matched: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Per fund, the smoothed share of its prices that were within ``tolerance`` of the quote."""
-    matched = reconciliation.match_prices(positions, feed)
     checked = matched.where((F.col("price") > 0) & (F.col("ref_price") > 0))
     hits = F.count_if(F.abs("price_diff") <= tolerance * F.col("ref_price"))
     share = (hits + _PRIOR_HITS) / (F.count("*") + _PRIOR_ROWS)
@@ -32,16 +32,16 @@ def estimate_prices(positions: DataFrame, feed: DataFrame, month: date) -> DataF
     instrument's usual level is first read as cents.
     """
     start = month.replace(day=1)
-    earlier_quotes = feed.where(F.col("ref_date") < start)
-    reliability = fund_reliability(positions.where(F.col("datetime") < start), earlier_quotes)
+    securities = reconciliation.reconcilable(positions)
+    history = checkpoint(prices.month_end_prices(feed.where(F.col("ref_date") < start)))
+    earlier = securities.where(F.col("datetime") < start)
+    reliability = fund_reliability(reconciliation.join_month_prices(earlier, history))
     # A median over one price per month, so the calendar bounds each group.
-    levels = (
-        prices.month_end_prices(earlier_quotes)
-        .groupBy(INSTRUMENT)
-        .agg(F.median(F.when(F.col("ref_price") > 0, F.col("ref_price"))).alias("usual"))
-    )
+    priced = history.where(F.col("ref_price") > 0)
+    levels = priced.groupBy(INSTRUMENT).agg(F.median("ref_price").alias("usual"))
+
     in_month = F.col("datetime").between(start, F.last_day(F.lit(start)))
-    reported = reconciliation.reconcilable(positions.where(in_month & (F.col("price") > 0)))
+    reported = securities.where(in_month & (F.col("price") > 0))
     votes = reported.select("fund", *INSTRUMENT, "price").distinct()
     votes = join_lookup(votes, reliability, ["fund"], "left")
     votes = join_lookup(votes, levels, INSTRUMENT, "left")

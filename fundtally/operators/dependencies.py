@@ -6,7 +6,7 @@ A *unit* is one batch. Step numbers mean something only within their unit.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.functions.columns import all_present, names_that_apply
+from fundtally.functions.columns import all_present, name_if_true
 from fundtally.graphs import PARENT, START, STEP, UNIT, units
 from fundtally.operators.skew import join_lookup, with_row_number
 
@@ -100,8 +100,8 @@ def issues(rules: DataFrame, step_names: DataFrame) -> DataFrame:
         "self_dependency": F.col("loops"),
         "repeated_rule": F.col("repeats") > 1,
     }
-    steps = by_rules.join(by_names, STEP, "full")
-    return with_table_names(steps.select(*STEP, F.explode(names_that_apply(faults)).alias("issue")))
+    found = by_rules.join(by_names, STEP, "full").select(*STEP, name_if_true(faults).alias("issue"))
+    return with_table_names(found.where(all_present("issue")))
 
 
 def levels(rules: DataFrame, step_names: DataFrame) -> DataFrame:

@@ -86,7 +86,9 @@ def edited_rows(judged: DataFrame, positions: DataFrame) -> DataFrame:
         )
     )
     columns = [name for name in positions.columns if name != "id"]
-    stored = positions.select("id", F.struct(*columns).alias("stored"))
+    # The semi join lets Spark pick a few edited rows out of the table without shuffling it.
+    named = positions.join(outcomes.select("id"), "id", "left_semi")
+    stored = named.select("id", F.struct(*columns).alias("stored"))
     present = F.coalesce("survives", F.col("stored").isNotNull())
 
     def final(name: str) -> Column:
@@ -96,6 +98,6 @@ def edited_rows(judged: DataFrame, positions: DataFrame) -> DataFrame:
             value = F.when(edit.isNotNull(), edit["value"]).otherwise(value)
         return F.when(present, value).alias(name)
 
-    return outcomes.join(stored, "id", "left").select(
-        "id", present.alias("present"), *map(final, columns), all_present("survives").alias("changed")
-    )
+    changed = all_present("survives").alias("changed")
+    both = outcomes.join(stored, "id", "left")
+    return both.select("id", present.alias("present"), *map(final, columns), changed)

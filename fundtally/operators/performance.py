@@ -21,6 +21,12 @@ def equity_totals(positions: DataFrame) -> DataFrame:
     return equities.groupBy("datetime", "fund").agg(exact_sum("realised_pl").alias("total_pl"))
 
 
+def number_funds(totals: DataFrame) -> DataFrame:
+    """The totals to the cent, with each date's funds numbered by name in ``fund_no``."""
+    numbered = with_row_number(checkpoint(totals), "fund_no", ["datetime"], ["fund"])
+    return numbered.select("datetime", "fund_no", "fund", to_cents("total_pl").alias("total_pl"))
+
+
 def monthly_winners(totals: DataFrame) -> DataFrame:
     """The fund with the highest total on each date; ties go to the first name.
 

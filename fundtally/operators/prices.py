@@ -86,7 +86,7 @@ def feed_quality(feed: DataFrame) -> DataFrame:
         )
     )
     undated, month = F.col("ref_date").isNull(), dates.month_number("ref_date")
-    unquoted = F.max(month) - F.min(month) + 1 - F.size(F.collect_set(month))
+    unquoted = F.max(month) - F.min(month) + 1 - F.count_distinct(month)
     return days.groupBy("security_type", "instrument_id").agg(
         F.sum("rows").alias("row_count"),
         F.sum(F.when(undated, F.col("rows")).otherwise(0)).alias("bad_dates"),

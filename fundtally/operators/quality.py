@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.functions.columns import all_present, names_that_apply
+from fundtally.functions.columns import all_present, name_if_true
 from fundtally.functions.dates import month_start
 from fundtally.functions.identifiers import SEDOL_LENGTH
 from fundtally.operators.positions import REPORT, in_reports, is_security, listed_funds
 from fundtally.operators.skew import join_lookup, top_per_group
 from fundtally.schemas import CASH, POSITION_VALUES, SECURITY_TYPES
+from fundtally.workspace import checkpoint
 
 
 def position_issues(positions: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -24,18 +25,20 @@ def position_issues(positions: DataFrame, tolerance: float = 0.01) -> DataFrame:
         "isin_mismatch": F.col("isin") != F.col("symbol"),
         "bad_sedol": F.length("sedol") != SEDOL_LENGTH,
     }
-    return positions.select("id", F.explode(names_that_apply(issues)).alias("issue"))
+    return positions.select("id", name_if_true(issues).alias("issue")).where(all_present("issue"))
 
 
 def repeated_positions(positions: DataFrame) -> DataFrame:
-    """The ``id`` of every row that equals an earlier one in all values, and that ``kept_id``."""
-    rows = positions.select("id", F.struct(*POSITION_VALUES.names).alias("values"))
-    repeated = (
-        rows.groupBy("values")
-        .agg(F.min("id").alias("kept_id"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    copies = join_lookup(rows, repeated, ["values"])
+    """The ``id`` of every row that equals an earlier one in all values, and that ``kept_id``.
+
+    Hashes are counted first, so that only rows with a repeated hash are compared in full.
+    """
+    values = F.struct(*POSITION_VALUES.names)
+    rows = positions.select("id", values.alias("values"), F.xxhash64(values).alias("hash"))
+    repeated = rows.groupBy("hash").count().where(F.col("count") > 1)
+    suspects = checkpoint(join_lookup(rows, repeated, ["hash"], "left_semi"))
+    firsts = suspects.groupBy("values").agg(F.min("id").alias("kept_id"))
+    copies = join_lookup(suspects, firsts, ["values"])
     return copies.where(F.col("id") != F.col("kept_id")).select("id", "kept_id")
 
 

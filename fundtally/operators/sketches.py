@@ -80,7 +80,8 @@ def most_held(positions: DataFrame, share: float = 0.002) -> DataFrame:
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         )
     )
-    counts = sketch.select("total_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {listed})")))
+    top = F.expr(f"approx_top_k_estimate(sketch, {listed})")
+    counts = sketch.select("total_rows", F.inline(top))
     return counts.where(F.col("count") >= 0.75 * share * F.col("total_rows")).select(
         F.substring_index("item", ":", 1).alias("financial_type"),
         F.substr("item", F.instr("item", ":") + 1).alias("symbol"),

@@ -74,7 +74,7 @@ def with_running_total(
 
     sliced = _with_slice(keyed, cuts)
     carried = (
-        sliced.where(F.col("_slice").isNotNull())
+        sliced.where("_hot")
         .groupBy("_group", "_slice")
         .agg(total(value).alias("_total"))
         .withColumn("_carried", total("_total").over(_earlier(["_group"], ["_slice"])))
@@ -155,10 +155,10 @@ def _cuts(keyed: DataFrame) -> DataFrame | None:
 
 
 def _with_slice(keyed: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Add ``_slice``, the number of cuts at or before a row, by bisection; null if not hot."""
+    """Add ``_hot`` and ``_slice``, the number of cuts at or before a row, found by bisection."""
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
     sliced = keyed.join(F.broadcast(cuts), "_group", "left")
-    sliced = sliced.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
+    sliced = sliced.withColumns({"_hot": F.col("_cuts").isNotNull(), "_slice": F.lit(0)})
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col("_slice") + 2**bit
         reached = F.get("_cuts", further - 1) <= F.col("_order")

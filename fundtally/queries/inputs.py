@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundtally.operators.prices import combine_feeds
 from fundtally.operators.reconciliation import match_prices
 from fundtally.sources.store import Store
-from fundtally.sources.tables import read_table
+from fundtally.sources.tables import read_table, stream_table
 from fundtally.workspace import new_folder
 
 # A fixed default makes a query's results repeatable.
@@ -24,6 +24,12 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return combine_feeds(
+        stream_table(spark, data_dir, "equity_prices"), stream_table(spark, data_dir, "bond_prices")
+    )
+
+
 def read_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_prices(read_positions(spark, data_dir), read_feed(spark, data_dir))
 

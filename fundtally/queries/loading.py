@@ -47,3 +47,8 @@ def restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     inspected = checkpoint(report_files.inspect_files(*read_inbox(spark, data_dir)))
     latest = report_files.latest_versions(inspected, inspected)
     return report_files.restatement_changes(latest, read_positions(spark, data_dir))
+
+
+def report_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after each report date a fund's first loadable file came, to chase slow funds."""
+    return report_files.delivery_delays(report_files.inspect_files(*read_inbox(spark, data_dir)))

@@ -124,3 +124,15 @@ FROM (
     SELECT {VALUES}, false FROM restated SEMI JOIN funds_report USING (fund, datetime))
 GROUP BY ALL HAVING stored_count <> file_count
 """
+
+REPORT_DELIVERY_DELAYS = f"""
+WITH {LOADED}
+SELECT fund, report_date AS datetime, count(*) AS files,
+    count(*) FILTER (status <> 'ok') AS rejected,
+    min(arrived_on) FILTER (has_rows) AS usable_on, (usable_on - report_date)::INT AS delay_days
+FROM (
+    SELECT *, make_timestamp(epoch_us(modified_at))::DATE AS arrived_on,
+        file_path IN (SELECT file_path FROM loaded) AS has_rows
+    FROM verdicts JOIN routes USING (file_path))
+WHERE report_date IS NOT NULL GROUP BY fund, report_date
+"""

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundtally.operators.edits import insert_requests
+from fundtally.operators.edits import insert_requests, judge_edits
 from fundtally.operators.positions import is_equity
 from fundtally.plans import maintenance
-from fundtally.queries.inputs import store_with_positions
+from fundtally.queries.inputs import read_positions, store_with_positions
 from fundtally.schemas import CASH, POSITIONS
 from fundtally.sources.tables import read_table
 
@@ -55,6 +55,13 @@ def merge_position_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.merge_edits(store, edits).select(POSITIONS.names)
 
 
+def preview_rejected_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edits that a merge would reject, and why. Nothing is stored."""
+    edits = read_table(spark, data_dir, "position_edits")
+    judged = judge_edits(edits, read_positions(spark, data_dir))
+    return judged.where(F.col("reason").isNotNull()).drop("new_values")
+
+
 def remove_repeated_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one copy of each row of reports that were loaded more than once."""
     return maintenance.remove_repeats(store_with_positions(spark, data_dir), "repeats")

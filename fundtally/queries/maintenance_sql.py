@@ -61,6 +61,17 @@ UNION ALL
 SELECT * EXCLUDE (present) FROM edited WHERE present
 """
 
+PREVIEW_REJECTED_EDITS = f"""
+WITH RECURSIVE {EDITED}
+SELECT edit_id, edited_at, edit_kind, position_id, if(present, 'id_taken', 'no_such_row') AS reason
+FROM edits e JOIN replay r ON r.id = e.position_id AND r.turn = e.turn - 1
+WHERE present = (edit_kind = 'insert')
+UNION
+SELECT edit_id, edited_at, edit_kind, position_id,
+    if(position_id IS NULL, 'missing_id', 'unknown_kind')
+FROM position_edits ANTI JOIN edits USING (edit_id)
+"""
+
 REMOVE_REPEATED_POSITIONS = f"""
 SELECT min(id) AS id, {VALUES}, count(*) AS copies FROM funds_report GROUP BY ALL
 """

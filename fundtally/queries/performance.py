@@ -24,6 +24,11 @@ def fund_win_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.win_counts(performance.monthly_winners(_totals(spark, data_dir)))
 
 
+def fund_monthly_pl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals behind the rankings: each date's funds in name order, with their equity profit."""
+    return performance.number_funds(_totals(spark, data_dir))
+
+
 def rank_funds_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fund's equity profit on each report date, ranked from the lowest up."""
     return performance.league_table(_totals(spark, data_dir))

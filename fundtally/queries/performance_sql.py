@@ -16,6 +16,12 @@ TOP_FUND_ALL_TIME = f"""
 SELECT fund, ranking FROM ({FUND_WIN_COUNTS}) ORDER BY ranking DESC, fund LIMIT 1
 """
 
+FUND_MONTHLY_PL = f"""
+WITH {TOTALS}
+SELECT datetime, row_number() OVER (PARTITION BY datetime ORDER BY fund) AS fund_no, fund, total_pl
+FROM totals
+"""
+
 RANK_FUNDS_MONTHLY = f"""
 WITH {TOTALS}
 SELECT datetime, fund, strftime(datetime, '%m-%Y') AS month_year, rank, total_pl FROM totals

@@ -14,6 +14,11 @@ def load_reference_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.load_reference_prices(new_store(spark), read_feed(spark, data_dir))
 
 
+def quarantined_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed rows that no job can use, with the reason, to send back to the price vendor."""
+    return prices.rejected_rows(read_feed(spark, data_dir))
+
+
 def month_end_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's last reference price of every calendar month."""
     return prices.month_end_prices(read_feed(spark, data_dir)).select(

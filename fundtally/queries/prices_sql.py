@@ -8,6 +8,12 @@ SELECT security_type, instrument_id, ref_date, max(ref_price) AS ref_price, coun
 FROM quotes GROUP BY ALL
 """
 
+QUARANTINED_QUOTES = f"""
+WITH {FEED}
+SELECT *, if(instrument_id IS NULL, 'missing_key', 'unreadable_date') AS reason
+FROM feed WHERE instrument_id IS NULL OR ref_date IS NULL
+"""
+
 MONTH_END_PRICES = f"""
 WITH {FEED}
 SELECT security_type, instrument_id, year(ref_date)::INT AS year, month(ref_date)::INT AS month,

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally.functions.money import sum_or_zero
-from fundtally.operators.prices import combine_feeds
-from fundtally.queries.inputs import new_store, store_with_positions
+from fundtally.queries.inputs import new_store, store_with_positions, stream_feed
 from fundtally.sources.tables import read_table, stream_table
 from fundtally.streaming import prices, reports, steps
 from fundtally.streaming.batches import finish
@@ -40,7 +39,7 @@ def stream_position_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_month_end_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-end prices, kept current as quotes, corrections and backfills arrive."""
-    store, feed = new_store(spark), _stream_feed(spark, data_dir)
+    store, feed = new_store(spark), stream_feed(spark, data_dir)
     finish(prices.track_month_ends(store, feed), prices.quarantine_quotes(store, feed))
     return prices.month_end_prices(store).read()
 
@@ -48,14 +47,14 @@ def stream_month_end_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breaks that are open while positions and prices both arrive."""
     store, positions = new_store(spark), stream_table(spark, data_dir, "funds_report")
-    finish(prices.track_breaks(store, positions, _stream_feed(spark, data_dir)))
+    finish(prices.track_breaks(store, positions, stream_feed(spark, data_dir)))
     return prices.open_breaks(store).read()
 
 
 def stream_feed_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's distinct, unusable and late rows by day of arrival."""
     store = new_store(spark)
-    finish(prices.monitor_arrivals(store, _stream_feed(spark, data_dir)))
+    finish(prices.monitor_arrivals(store, stream_feed(spark, data_dir)))
     return prices.feed_arrivals(store).read()
 
 
@@ -64,9 +63,3 @@ def stream_step_release(spark: SparkSession, data_dir: str) -> DataFrame:
     store, attempts = new_store(spark), stream_table(spark, data_dir, "step_runs")
     finish(steps.release_steps(store, attempts, read_table(spark, data_dir, "dependency_rule")))
     return steps.step_releases(store).read()
-
-
-def _stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return combine_feeds(
-        stream_table(spark, data_dir, "equity_prices"), stream_table(spark, data_dir, "bond_prices")
-    )

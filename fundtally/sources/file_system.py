@@ -23,6 +23,11 @@ class Folder:
         """The absolute path with its scheme, as Spark reports it."""
         return self._system.makeQualified(self._path).toString()
 
+    @property
+    def absolute_path(self) -> str:
+        """The absolute path without scheme and host."""
+        return self._system.makeQualified(self._path).toUri().getPath()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

@@ -38,7 +38,14 @@ MAX_UNSPLIT_ROWS = 50_000
 
 _REPORT = ["fund", "security_type", "instrument_id"]
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
-_WRITE_OPTIONS = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_WRITE_OPTIONS = {
+    **_DIALECT,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    # On a mounted drive, this keeps Hadoop from putting a checksum file beside every report.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 # With a null marker that no cell holds, an empty cell reads as null and "" as the empty string.
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": "\0null", "mode": "FAILFAST"}
 
@@ -83,21 +90,29 @@ class ReportExport:
             )
         )
         long_reports = reports.where("long").drop("first_name")
+        place_if_long = F.when(F.col("long"), F.col("order"))
         folders = {
             "fund_folder": labels.folder_name("fund"),
             "asset_class": labels.asset_class("security_type"),
         }
         (
             join_lookup(rows, long_reports, _REPORT, "left")
-            .repartitionByRange(*_REPORT, F.when(F.col("long"), F.col("order")))
+            .repartitionByRange(self._writing_tasks(), *_REPORT, place_if_long)
             .withColumns(folders)
             .sortWithinPartitions(*folders, "instrument_id", "order")
             .select(*PRICE_DIFFERENCES.names, *folders)
             .write.partitionBy(*folders)
-            .csv(f"{path}/reports", **_WRITE_OPTIONS)
+            .options(**_WRITE_OPTIONS)
+            .csv(f"{path}/reports")
         )
         self._manifest(self._read_rows(path), reports).write.parquet(f"{path}/manifest")
 
+    def _writing_tasks(self) -> int:
+        """Spark would merge small partitions by their bytes, but here the cost is in the files."""
+        spark = self.output.spark
+        shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return max(shuffle_partitions, 2 * spark.sparkContext.defaultParallelism)
+
     def _manifest(self, exported: DataFrame, reports: DataFrame) -> DataFrame:
         """Counts and dates come from the files, so the manifest shows what a reader will find."""
         day = parse_report_day("datetime")

@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fundtally.schemas import INPUT_TABLES
 from fundtally.sources.file_system import Folder
 
+# By default a file stream skips files dated a week before its newest, which would lose backfills.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
@@ -20,4 +23,4 @@ def stream_table(
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(INPUT_TABLES[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return reader.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE).parquet(path)

@@ -82,8 +82,9 @@ def apply_edits(store: Store, edits: DataFrame, every: str | None = None) -> Str
 
 def edited_positions(store: Store) -> DataFrame:
     """Every position that ``apply_edits`` got an edit for: whether it is ``present``, and how."""
-    stored = store.positions.read().withColumn("present", F.lit(True))
-    edited = _edited_ids(_received_edits(store).read()).join(stored, "id", "left")
+    ids = _edited_ids(_received_edits(store).read())
+    stored = store.positions.read().join(ids, "id", "left_semi")
+    edited = ids.join(stored.withColumn("present", F.lit(True)), "id", "left")
     return edited.fillna({"present": False}).select("id", "present", *POSITION_VALUES.names)
 
 

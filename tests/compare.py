@@ -1,7 +1,9 @@
 """Comparing query results with their DuckDB statements."""
 
 import importlib
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -48,6 +50,13 @@ def assert_matches_sql(frame, data_dir, statement):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def plan_of(frame, mode="simple"):
+    """The text that ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
 def _columns(table):
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

@@ -1,24 +1,30 @@
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from fundtally.graphs import units
+from fundtally.graphs import in_task
 from fundtally.operators import skew
 from fundtally.session import build_session
+from fundtally.sources.file_system import Folder
 from fundtally.sources.store import Store
+from tests.tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
+    # The tests run many tiny jobs, which the JVM's optimizing compiler only slows down.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"{quick_start} -Dderby.system.home={scratch}",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -31,6 +37,36 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    """A folder of small input tables full of ties, repeats and nulls."""
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture
+def with_stops(monkeypatch):
+    """Run a job to its end, stopping it before every result that it publishes and restarting it."""
+    publish, turns = Folder.move_to, count()
+
+    def publish_every_other(folder, target):
+        if next(turns) % 2 == 0:
+            raise InterruptedError("stopped by the test")
+        publish(folder, target)
+
+    def run(job):
+        with monkeypatch.context() as patch:
+            patch.setattr(Folder, "move_to", publish_every_other)
+            for _ in range(50):
+                try:
+                    return job()
+                except (InterruptedError, StreamingQueryException) as error:
+                    if "stopped by the test" not in str(error):
+                        raise
+        pytest.fail("the job makes no progress between restarts")
+
+    return run
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
@@ -46,4 +82,4 @@ def small_slices(monkeypatch):
 @pytest.fixture
 def small_tasks(monkeypatch):
     """Treat units of a few links as large, so that small inputs are solved by joins."""
-    monkeypatch.setattr(units, "MAX_LINKS_IN_TASK", 4)
+    monkeypatch.setattr(in_task, "MAX_LINKS", 4)
