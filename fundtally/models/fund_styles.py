@@ -37,9 +37,10 @@ def cluster_funds(positions: DataFrame, clusters: int = 4, starts: int = 3) -> D
         .orderBy("mix")
         .select(array_to_vector("mix").alias("features"), "funds")
     )
-    if pooled.isEmpty():
+    k = min(clusters, pooled.count())
+    if k < 2:
         return mix.withColumn("cluster", F.lit(0))
-    k_means = KMeans(k=clusters, weightCol="funds", predictionCol="cluster", tol=1e-3, maxIter=50)
+    k_means = KMeans(k=k, initSteps=k, maxIter=50, weightCol="funds", predictionCol="cluster")
     models = [k_means.setSeed(seed).fit(pooled) for seed in range(starts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     points = mix.withColumn("features", array_to_vector(F.array(*_SHARES)))

@@ -75,6 +75,8 @@ def most_held(positions: DataFrame, share: float = 0.002) -> DataFrame:
             F.count("*").alias("rows"),
             F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"),
         )
+        # Grouping by a constant gives no row for no input, where combining sketches would fail.
+        .groupBy(F.lit(True))
         .agg(
             F.sum("rows").alias("total_rows"),
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),

@@ -34,12 +34,21 @@ def releases(step_links: DataFrame, done: DataFrame) -> DataFrame:
 
 
 def order_violations(rules: DataFrame, step_runs: DataFrame) -> DataFrame:
-    """Each attempt with each parent that was not yet done when the attempt started."""
-    attempts = _attempts(step_runs).select("attempt_id", *STEP, "started_at").distinct()
+    """Each attempt with each parent that was not yet done when the attempt started.
+
+    A step may have both many attempts and many parents. So each side is first cut to the rows that
+    are in some violation: attempts before the last parent, and parents after the first attempt.
+    """
+    too_early = F.col("done_at").isNull() | (F.col("done_at") > F.col("started_at"))
+    attempts = _attempts(step_runs).select("attempt_id", *STEP, "started_at")
+    first_starts = attempts.groupBy(STEP).agg(F.min("started_at").alias("started_at"))
     parents = _with_parents_done(links(rules), done_times(step_runs))
+    late = checkpoint(join_lookup(parents, first_starts, STEP).where(too_early).drop("started_at"))
+    last_done = F.when(F.count("done_at") == F.count("*"), F.max("done_at")).alias("done_at")
+    early = join_lookup(attempts, late.groupBy(STEP).agg(last_done), STEP).where(too_early)
     return (
-        join_lookup(attempts, parents, STEP)
-        .where(F.col("done_at").isNull() | (F.col("done_at") > F.col("started_at")))
+        join_lookup(early.drop("done_at").distinct(), late, STEP)
+        .where(too_early)
         .select("attempt_id", "parent", *STEP, "started_at", "done_at")
         .withColumnRenamed("done_at", "parent_done_at")
         .transform(with_table_names)

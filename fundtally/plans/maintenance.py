@@ -63,11 +63,9 @@ def merge_edits(store: Store, edits: DataFrame) -> DataFrame:
     positions, log = store.positions, edit_log(store)
 
     def post_logged_edits() -> None:
-        posted = set(positions.labels())
-        for label in log.labels():
-            if label not in posted:
-                rows = edit_rules.edited_rows(log.written(label), positions.read())
-                merge_edited_rows(positions, label, rows.where("changed"))
+        for label in positions.missing(log.labels()):
+            rows = edit_rules.edited_rows(log.written(label), positions.read())
+            merge_edited_rows(positions, label, rows.where("changed"))
 
     post_logged_edits()
     new = edits.join(log.read().select("edit_id"), "edit_id", "left_anti")

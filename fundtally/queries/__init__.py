@@ -1,5 +1,7 @@
 """Ready-made queries over a folder of input tables, each called as ``query(spark, data_dir)``.
 
-A query that runs a job gives it a new store under ``spark.checkpoint.dir`` and never changes its
-input. Beside each module, ``*_sql`` states the same results in DuckDB SQL for the tests.
+No query changes its input. One that runs a job takes a ``store_dir``: given the same folder again,
+it resumes; given none, it works in a new folder under ``spark.checkpoint.dir``.
+
+Beside each module, ``*_sql`` states the same results in DuckDB SQL for the tests.
 """

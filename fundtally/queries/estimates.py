@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fundtally.models import break_risk, fund_styles, market_betas, price_estimates
 from fundtally.models.unusual_reports import score_reports
 from fundtally.operators import portfolios, prices, sketches
-from fundtally.queries.inputs import new_store, read_feed, read_matched, read_positions
+from fundtally.queries.inputs import open_store, read_feed, read_matched, read_positions
 from fundtally.workspace import checkpoint, new_folder
 
 
@@ -17,11 +17,14 @@ def approx_break_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.break_quantiles(read_matched(spark, data_dir))
 
 
-def approx_distinct_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_holdings(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Distinct instruments and holdings per month, year and overall, from stored summaries."""
     summaries = sketches.monthly_summaries(read_positions(spark, data_dir))
-    table = new_store(spark).table("monthly_summaries", summaries.schema, key=["month_start"])
-    table.merge("all-months", summaries)
+    store = open_store(spark, store_dir)
+    table = store.table("monthly_summaries", summaries.schema, key=["month_start"])
+    table.merge(table.next_label("months"), summaries)
     return sketches.distinct_holdings(table.read())
 
 

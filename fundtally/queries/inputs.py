@@ -1,4 +1,4 @@
-"""What the queries share: their input tables, a fresh store and the default run time."""
+"""What the queries share: their input tables, their store and the default run time."""
 
 from datetime import datetime
 
@@ -39,12 +39,14 @@ def read_inbox(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return read_table(spark, data_dir, "report_files"), read_table(spark, data_dir, "fund_list")
 
 
-def new_store(spark: SparkSession) -> Store:
-    return Store(spark, new_folder(spark, "store").path)
+def open_store(spark: SparkSession, store_dir: str | None) -> Store:
+    """The store in ``store_dir``, or a new one on shared storage."""
+    return Store(spark, store_dir or new_folder(spark, "store").path)
 
 
-def store_with_positions(spark: SparkSession, data_dir: str) -> Store:
-    """A new store that holds a copy of the positions."""
-    store = new_store(spark)
-    store.positions.append("opening", read_positions(spark, data_dir))
+def store_with_positions(spark: SparkSession, data_dir: str, store_dir: str | None) -> Store:
+    """A store whose positions table starts as a copy of the input positions."""
+    store = open_store(spark, store_dir)
+    if not store.positions.labels():
+        store.positions.append("opening", read_positions(spark, data_dir))
     return store

@@ -5,28 +5,33 @@ from pyspark.sql import functions as F
 
 from fundtally.operators import report_files
 from fundtally.plans import loading
-from fundtally.queries.inputs import new_store, read_inbox, read_positions, store_with_positions
+from fundtally.queries.inputs import open_store, read_inbox, read_positions, store_with_positions
 from fundtally.schemas import POSITION_VALUES
 from fundtally.sources.tables import read_table
 from fundtally.workspace import checkpoint
 
 
-def load_fund_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_fund_reports(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Load the report files into an empty positions table and return its rows."""
-    positions = loading.load_reports(new_store(spark), *read_inbox(spark, data_dir))
+    positions = loading.load_reports(open_store(spark, store_dir), *read_inbox(spark, data_dir))
     return positions.select(POSITION_VALUES.names)
 
 
-def set_up_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def set_up_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Create and fill the four working tables, and count their rows, ids and nulls."""
     step_names = read_table(spark, data_dir, "prog_name")
     rules = read_table(spark, data_dir, "dependency_rule")
-    return loading.set_up(new_store(spark), step_names, rules, *read_inbox(spark, data_dir))
+    store = open_store(spark, store_dir)
+    return loading.set_up(store, step_names, rules, *read_inbox(spark, data_dir))
 
 
-def merge_restated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_restated_reports(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The positions after the last delivered file of each fund and date has replaced its report."""
-    store = store_with_positions(spark, data_dir)
+    store = store_with_positions(spark, data_dir, store_dir)
     return loading.restate_reports(store, *read_inbox(spark, data_dir)).drop("id")
 
 

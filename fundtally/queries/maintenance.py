@@ -13,9 +13,9 @@ from fundtally.schemas import CASH, POSITIONS
 from fundtally.sources.tables import read_table
 
 
-def insert_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def insert_positions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Carry out the insert requests of the edit log, keeping ids unique."""
-    table = store_with_positions(spark, data_dir).positions
+    table = store_with_positions(spark, data_dir, store_dir).positions
     requests = insert_requests(read_table(spark, data_dir, "position_edits"))
     return maintenance.insert_rows(table, "requests", requests).select(POSITIONS.names)
 
@@ -26,17 +26,22 @@ def update_positions(
     symbol: str = "QUVANZ",
     effective: date = date(2024, 7, 1),
     ratio: float = 2,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Adjust the holdings of one equity for a share split."""
     price, quantity = F.col("price"), F.col("quantity")
     conditions = [is_equity(), F.col("symbol") == symbol, F.col("datetime") >= effective, price > 0]
     split = {"price": price / ratio, "market_value": price * quantity, "quantity": quantity * ratio}
-    table = store_with_positions(spark, data_dir).positions
+    table = store_with_positions(spark, data_dir, store_dir).positions
     return maintenance.update_rows(table, "share-split", conditions, split).select(POSITIONS.names)
 
 
 def delete_positions(
-    spark: SparkSession, data_dir: str, fund: str = "ORROWMERE", before: date = date(2024, 7, 1)
+    spark: SparkSession,
+    data_dir: str,
+    fund: str = "ORROWMERE",
+    before: date = date(2024, 7, 1),
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Remove one fund's old rows, except its cash."""
     conditions = [
@@ -44,13 +49,15 @@ def delete_positions(
         F.col("datetime") < before,
         F.col("financial_type") != CASH,
     ]
-    table = store_with_positions(spark, data_dir).positions
+    table = store_with_positions(spark, data_dir, store_dir).positions
     return maintenance.delete_rows(table, "old-securities", conditions).select(POSITIONS.names)
 
 
-def merge_position_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_position_edits(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Apply the whole log of inserts, updates and deletes in its proper order."""
-    store = store_with_positions(spark, data_dir)
+    store = store_with_positions(spark, data_dir, store_dir)
     edits = read_table(spark, data_dir, "position_edits")
     return maintenance.merge_edits(store, edits).select(POSITIONS.names)
 
@@ -62,6 +69,8 @@ def preview_rejected_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).drop("new_values")
 
 
-def remove_repeated_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def remove_repeated_positions(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Keep one copy of each row of reports that were loaded more than once."""
-    return maintenance.remove_repeats(store_with_positions(spark, data_dir), "repeats")
+    return maintenance.remove_repeats(store_with_positions(spark, data_dir, store_dir), "repeats")

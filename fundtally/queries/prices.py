@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from fundtally.operators import prices, reconciliation
 from fundtally.plans import loading
-from fundtally.queries.inputs import new_store, read_feed, read_positions
+from fundtally.queries.inputs import open_store, read_feed, read_positions
 from fundtally.sources.tables import read_table
 
 
-def load_reference_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_reference_prices(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Load both feeds into one typed table of daily prices, setting bad rows aside."""
-    return loading.load_reference_prices(new_store(spark), read_feed(spark, data_dir))
+    return loading.load_reference_prices(open_store(spark, store_dir), read_feed(spark, data_dir))
 
 
 def quarantined_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

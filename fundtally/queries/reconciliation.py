@@ -12,45 +12,61 @@ from fundtally.plans import reporting
 from fundtally.plans.incremental import IncrementalReconciliation
 from fundtally.queries.inputs import (
     RUN_TIME,
-    new_store,
+    open_store,
     read_feed,
     read_inbox,
     read_positions,
     store_with_positions,
 )
+from fundtally.sources.file_system import Folder
 from fundtally.sources.report_export import ReportExport
 from fundtally.workspace import checkpoint, new_folder
 
 
 def reconcile_prices(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, write: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    write: bool = False,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Every equity and bond price beside its month's last reference price, with the difference."""
     positions, feed = read_positions(spark, data_dir), read_feed(spark, data_dir)
-    return reporting.reconcile(new_store(spark), positions, feed, run_time, write)
+    return reporting.reconcile(open_store(spark, store_dir), positions, feed, run_time, write)
 
 
 def export_reconciliation_reports(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, output_dir: str | None = None
 ) -> DataFrame:
     """Export one titled report per fund, asset class and instrument, and return the manifest."""
-    export = ReportExport(new_folder(spark, "reports"), run_time)
+    export = ReportExport(Folder(spark, _output(spark, output_dir)), run_time)
     export.write(checkpoint(reconcile_prices(spark, data_dir, run_time)))
     return export.manifest()
 
 
 def run_reconciliation(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, write: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    write: bool = True,
+    store_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Reconcile, export and rank, and say whether each fund and the run are complete."""
     positions, feed = read_positions(spark, data_dir), read_feed(spark, data_dir)
-    output = new_folder(spark, "reports").path
-    return reporting.run_reconciliation(new_store(spark), positions, feed, run_time, output, write)
+    store, output = open_store(spark, store_dir), _output(spark, output_dir)
+    return reporting.run_reconciliation(store, positions, feed, run_time, output, write)
 
 
-def month_end_close(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def month_end_close(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    store_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
     """The whole chain from report files to rankings, with control totals for each report date."""
-    store, output = store_with_positions(spark, data_dir), new_folder(spark, "reports").path
+    store, output = store_with_positions(spark, data_dir, store_dir), _output(spark, output_dir)
     files, fund_list = read_inbox(spark, data_dir)
     feed = read_feed(spark, data_dir)
     return reporting.month_end_close(store, files, fund_list, feed, run_time, output)
@@ -61,9 +77,10 @@ def compare_reconciliation_runs(
     data_dir: str,
     old_run: datetime = datetime(2025, 2, 1),
     new_run: datetime = RUN_TIME,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """The results that prices received since an earlier run (a UTC time) have changed."""
-    store = new_store(spark)
+    store = open_store(spark, store_dir)
     positions, feed = read_positions(spark, data_dir), read_feed(spark, data_dir)
     known_then = feed.where(F.col("received_at") < old_run.replace(tzinfo=timezone.utc))
     reporting.reconcile(store, positions, known_then, old_run, write=True)
@@ -75,6 +92,7 @@ def reconcile_incrementally(
     spark: SparkSession,
     data_dir: str,
     cuts: Sequence[date] = (date(2024, 12, 1), date(2025, 2, 1)),
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Build the price differences in batches; a new batch begins on each of the ``cuts``."""
 
@@ -85,7 +103,7 @@ def reconcile_incrementally(
     positions, feed = read_positions(spark, data_dir), read_feed(spark, data_dir)
     midnights = [datetime.combine(cut, time.min, timezone.utc) for cut in cuts]
     batches = zip(spans("datetime", cuts), spans("received_at", midnights))
-    job = IncrementalReconciliation(new_store(spark))
+    job = IncrementalReconciliation(open_store(spark, store_dir))
     for number, (dated, received) in enumerate(batches, start=1):
         job.apply(number, positions.where(dated), feed.where(received))
     return job.results.read()
@@ -110,3 +128,7 @@ def unmatched_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def revalue_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report's value at reference prices, beside the value that the fund stated."""
     return reconciliation.revalue(read_positions(spark, data_dir), read_feed(spark, data_dir))
+
+
+def _output(spark: SparkSession, output_dir: str | None) -> str:
+    return output_dir or new_folder(spark, "reports").path

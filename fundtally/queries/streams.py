@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally.functions.money import sum_or_zero
-from fundtally.queries.inputs import new_store, store_with_positions, stream_feed
+from fundtally.queries.inputs import open_store, store_with_positions, stream_feed
 from fundtally.sources.tables import read_table, stream_table
 from fundtally.streaming import prices, reports, steps
 from fundtally.streaming.batches import finish
 
 
-def stream_load_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_reports(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Load report files as they arrive, and sum up what each file added for each fund."""
-    store, files = new_store(spark), stream_table(spark, data_dir, "report_files")
+    store, files = open_store(spark, store_dir), stream_table(spark, data_dir, "report_files")
     finish(reports.load_reports(store, files, read_table(spark, data_dir, "fund_list")))
     loaded = store.positions.read().withColumnRenamed("source_file", "file_path")
     return loaded.groupBy("file_path", "fund", "datetime").agg(
@@ -23,43 +25,53 @@ def stream_load_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_top_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_funds(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """A live leaderboard of the three best equity funds of each report date."""
-    store = new_store(spark)
+    store = open_store(spark, store_dir)
     finish(reports.rank_funds(store, stream_table(spark, data_dir, "funds_report")))
     return reports.leaderboard(store).read()
 
 
-def stream_position_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_position_edits(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The state of every edited position, from edits that may come twice or out of order."""
-    store = store_with_positions(spark, data_dir)
+    store = store_with_positions(spark, data_dir, store_dir)
     finish(reports.apply_edits(store, stream_table(spark, data_dir, "position_edits")))
     return reports.edited_positions(store)
 
 
-def stream_month_end_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_month_end_prices(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Month-end prices, kept current as quotes, corrections and backfills arrive."""
-    store, feed = new_store(spark), stream_feed(spark, data_dir)
+    store, feed = open_store(spark, store_dir), stream_feed(spark, data_dir)
     finish(prices.track_month_ends(store, feed), prices.quarantine_quotes(store, feed))
     return prices.month_end_prices(store).read()
 
 
-def stream_price_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_breaks(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The breaks that are open while positions and prices both arrive."""
-    store, positions = new_store(spark), stream_table(spark, data_dir, "funds_report")
+    store, positions = open_store(spark, store_dir), stream_table(spark, data_dir, "funds_report")
     finish(prices.track_breaks(store, positions, stream_feed(spark, data_dir)))
     return prices.open_breaks(store).read()
 
 
-def stream_feed_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_arrivals(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each feed's distinct, unusable and late rows by day of arrival."""
-    store = new_store(spark)
+    store = open_store(spark, store_dir)
     finish(prices.monitor_arrivals(store, stream_feed(spark, data_dir)))
     return prices.feed_arrivals(store).read()
 
 
-def stream_step_release(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_step_release(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The steps whose prerequisites are all done, announced as the attempts are logged."""
-    store, attempts = new_store(spark), stream_table(spark, data_dir, "step_runs")
+    store, attempts = open_store(spark, store_dir), stream_table(spark, data_dir, "step_runs")
     finish(steps.release_steps(store, attempts, read_table(spark, data_dir, "dependency_rule")))
     return steps.step_releases(store).read()

@@ -34,6 +34,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files in the folder, at any depth."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names directly inside the folder; none if it does not exist."""
         if not self.exists():

@@ -8,6 +8,7 @@ A table takes one writer at a time, on a file system that renames folders atomic
 
 import re
 from collections.abc import Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,8 +18,10 @@ from pyspark.sql.types import BooleanType, StructType
 from fundtally import schemas
 from fundtally.sources.file_system import Folder
 
-# Merges are applied when the table is read. After this many, they are folded into a full copy.
-MAX_PENDING_MERGES = 16
+# Merges are applied when the table is read. They are folded into a full copy only once they are
+# this many and have this share of the table's bytes, so small changes never rewrite a large table.
+COMPACT_AFTER_CHANGES = 16
+COMPACT_AFTER_SHARE = 0.25
 
 _COMMIT_NAME = re.compile(r"commit=\d{10}-(append|merge|full)-([\w.-]+)", re.ASCII)
 
@@ -60,6 +63,11 @@ class StoredTable:
         """Whether the change with this label has been made."""
         return label in self.labels()
 
+    def missing(self, labels: Sequence[str]) -> list[str]:
+        """Those of the labels whose change has not been made."""
+        made = set(self.labels())
+        return [label for label in labels if label not in made]
+
     def next_label(self, prefix: str) -> str:
         """A label that no change has yet, for changes that have no name of their own."""
         return f"{prefix}-{len(self._commits())}"
@@ -69,15 +77,13 @@ class StoredTable:
         commits = self._commits()
         if before is not None:
             commits = commits[: [commit.label for commit in commits].index(before)]
-        commits = _since_last_full(commits)
-        kinds = [commit.kind for commit in commits]
-        if "merge" not in kinds:
-            return self._scan(commits).select(self.schema.names)
-
-        first_merge = kinds.index("merge")
-        settled, changes = self._scan(commits[:first_merge]), self._scan(commits[first_merge:])
-        untouched = settled.join(changes.select(self.key), self.key, "left_anti")
-        if len(commits) - first_merge > 1:
+        base, pending = _base_and_pending(commits)
+        if not pending:
+            return self._scan(base).select(self.schema.names)
+
+        changes = self._scan(pending)
+        untouched = self._scan(base).join(changes.select(self.key), self.key, "left_anti")
+        if len(pending) > 1:
             newest = F.max_by(F.struct(*changes.columns), "commit")
             changes = changes.groupBy(self.key).agg(newest.alias("row")).select("row.*")
         return untouched.unionByName(changes.where(~F.col("_deleted"))).select(self.schema.names)
@@ -105,9 +111,13 @@ class StoredTable:
         if not self.key:
             raise ValueError(f"{self.folder.path} has no key to merge by")
         self._commit("merge", label, self._no_rows() if rows is None else rows, removed)
-        pending = [commit for commit in _since_last_full(self._commits()) if commit.kind == "merge"]
-        if len(pending) >= MAX_PENDING_MERGES:
-            self.replace(f"{pending[-1].label}.compacted", self.read())
+        base, pending = _base_and_pending(self._commits())
+        many = len(pending) >= COMPACT_AFTER_CHANGES
+        if many and self._size(pending) >= COMPACT_AFTER_SHARE * self._size(base):
+            self.replace(self.next_label("compacted"), self.read())
+
+    def _size(self, commits: list[_Commit]) -> int:
+        return sum((self.folder / commit.name).size() for commit in commits)
 
     def _commits(self) -> list[_Commit]:
         matches = filter(None, map(_COMMIT_NAME.fullmatch, self.folder.names()))
@@ -155,6 +165,9 @@ class StoredTable:
         return rows.select([value.cast(field.dataType).alias(field.name) for value, field in typed])
 
 
-def _since_last_full(commits: list[_Commit]) -> list[_Commit]:
+def _base_and_pending(commits: list[_Commit]) -> tuple[list[_Commit], list[_Commit]]:
+    """The commits from the last full copy on, split at the first merge."""
     full = [place for place, commit in enumerate(commits) if commit.kind == "full"]
-    return commits[max(full, default=0) :]
+    current = commits[max(full, default=0) :]
+    base = list(takewhile(lambda commit: commit.kind != "merge", current))
+    return base, current[len(base) :]

@@ -82,7 +82,8 @@ def monitor_arrivals(
 
     The rows seen so far are kept in a table, not as streaming state that could never be dropped.
     """
-    seen, figures = store.table("distinct_feed_rows", FEED_ROWS), feed_arrivals(store)
+    seen = store.table("distinct_feed_rows", schema(FEED_ROWS, received_date=DATE))
+    figures = feed_arrivals(store)
 
     def handle(label: str, arrived: DataFrame) -> None:
         seen.append(label, _unseen_rows(arrived, seen.read()))
@@ -94,7 +95,8 @@ def monitor_arrivals(
         )
         figures.merge(label, updated)
 
-    return batches.start(store, "feed-arrivals", feed, handle, every)
+    dated = feed.withColumn("received_date", utc_day("received_at"))
+    return batches.start(store, "feed-arrivals", dated, handle, every)
 
 
 def feed_arrivals(store: Store) -> StoredTable:
@@ -111,17 +113,16 @@ def feed_arrivals(store: Store) -> StoredTable:
 
 
 def _unseen_rows(arrived: DataFrame, seen: DataFrame) -> DataFrame:
-    """The distinct new rows. Only rows received within the batch's own span of time are read."""
-    span = arrived.agg(*[F.unix_micros(end("received_at")) for end in (F.min, F.max)]).first()
-    first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in span)
-    whole_row = F.struct(*FEED_ROWS.names).alias("row")
-    known = seen.where(F.col("received_at").between(first, last)).select(whole_row)
+    """The distinct new rows. Of the old rows, only the batch's own days of arrival are read."""
+    first, last = arrived.agg(F.min("received_date"), F.max("received_date")).first()
+    whole_row = F.struct(*seen.columns).alias("row")
+    known = seen.where(F.col("received_date").between(first, last)).select(whole_row)
     return arrived.distinct().select(whole_row).join(known, "row", "left_anti").select("row.*")
 
 
 def _daily_figures(feed: DataFrame, late_after_days: int) -> DataFrame:
-    delay = F.when(prices.is_quote(), F.datediff(utc_day("received_at"), "ref_date"))
-    return feed.groupBy("security_type", utc_day("received_at").alias("received_date")).agg(
+    delay = F.when(prices.is_quote(), F.datediff("received_date", "ref_date"))
+    return feed.groupBy("security_type", "received_date").agg(
         F.count("*").alias("row_count"),
         F.count_if(~prices.is_quote()).alias("unusable"),
         F.count_if(delay > late_after_days).alias("late"),

@@ -58,13 +58,21 @@ def test_a_failed_write_leaves_the_old_table(spark, table, make):
 
 
 def test_many_merges_are_folded_and_their_labels_kept(table, make, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_PENDING_MERGES", 3)
+    monkeypatch.setattr(stored_table, "COMPACT_AFTER_CHANGES", 3)
     for number in (0, 1, 2, 0):
         table.merge(f"m{number}", make((1, number, "hot"), (10 + number, 0, "cold")))
     assert rows(table.read(), "id", "part") == [(1, 2), (10, 0), (11, 0), (12, 0)]
     assert all("compacted" in path for path in table.read().inputFiles())
 
 
+def test_small_merges_do_not_rewrite_a_large_table(spark, table, make, monkeypatch):
+    monkeypatch.setattr(stored_table, "COMPACT_AFTER_CHANGES", 2)
+    table.append("large", spark.range(20_000).withColumn("text", F.md5(F.col("id").cast("string"))))
+    for label in "ab":
+        table.merge(label, make((1, 1, label)))
+    assert table.labels() == ["large", "a", "b"]
+
+
 def test_bad_requests_are_refused(store, table, make):
     with pytest.raises(ValueError, match="label"):
         table.append("../elsewhere", make())
