@@ -25,7 +25,7 @@ _SHOWN_ROWS = 40
 _STREAMS = ["month-ends", "breaks", "arrivals", "leaderboard", "edits", "releases"]
 
 _ARGUMENTS = {
-    "--data": {"required": True, "help": "folder of the input tables, each <name>.parquet"},
+    "--data": {"required": True, "help": "folder of the input tables, or a JDBC address"},
     "--store": {"required": True, "help": "folder of the working tables"},
     "--inbox": {"required": True, "help": "folder of CSV reports"},
     "--output": {"required": True, "help": "folder for the exported reports"},
@@ -39,9 +39,10 @@ _ARGUMENTS = {
     "--save": {"help": "write the whole result to this new Parquet folder"},
     "--url": {"required": True, "help": "JDBC address"},
     "--options": {"type": Path, "help": "file of JDBC options such as user=..., one per line"},
-    "--positions": {"nargs": 2, "metavar": ("RELATION", "SPLIT_COLUMN")},
-    "--equity-prices": {"nargs": 2, "metavar": ("RELATION", "SPLIT_COLUMN")},
-    "--bond-prices": {"nargs": 2, "metavar": ("RELATION", "SPLIT_COLUMN")},
+    "--positions": {"type": Source.query, "help": "SQL in place of the table funds_report"},
+    "--equity-prices": {"type": Source.query, "help": "SQL in place of the table equity_prices"},
+    "--bond-prices": {"type": Source.query, "help": "SQL in place of the table bond_prices"},
+    "statement": {"help": "Spark SQL"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "see the command 'list'"},
     "table": {"choices": _STREAMS},
 }
@@ -102,7 +103,7 @@ def reconcile_database(spark: SparkSession, given: argparse.Namespace) -> None:
     lines = given.options.read_text().splitlines() if given.options else []
     database = Database(given.url, dict(line.split("=", 1) for line in lines if line.strip()))
     named = {name: getattr(given, name) for name in ("positions", "equity_prices", "bond_prices")}
-    sources = {name: Source(*source) for name, source in named.items() if source}
+    sources = {name: source for name, source in named.items() if source}
     recorded = database_run.reconcile_in_database(spark, database, _run_time(given), **sources)
     _show(breaks.by_fund(recorded).orderBy(F.desc("breaks")))
 
@@ -135,11 +136,15 @@ def stream(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or save them all."""
-    result = QUERIES[given.name](spark, given.data)
-    if given.save:
-        result.write.parquet(given.save)
-    else:
-        _show(result)
+    _show_or_save(QUERIES[given.name](spark, given.data), given.save)
+
+
+def sql(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Run SQL over the store's tables and the two ranking views."""
+    store = Store(spark, given.store)
+    store.register_views()
+    rankings.publish_views(store.positions.read())
+    _show_or_save(spark.sql(given.statement), given.save)
 
 
 _COMMANDS: dict[Callable, str] = {
@@ -152,6 +157,7 @@ _COMMANDS: dict[Callable, str] = {
     reconcile_database: "--url --options --positions --equity-prices --bond-prices --run-time",
     stream: "table --data --store --every",
     query: "name --data --save",
+    sql: "statement --store --save",
 }
 
 
@@ -184,5 +190,12 @@ def _run_time(given: argparse.Namespace) -> datetime:
     return run_time
 
 
+def _show_or_save(rows: DataFrame, folder: str | None) -> None:
+    if folder:
+        rows.write.parquet(folder)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.functions.columns import all_present
-from fundtally.operators.skew import join_lookup, with_running_total
+from fundtally.operators.skew import fetch_by_key, join_lookup, with_running_total
 from fundtally.schemas import POSITION_VALUES
 from fundtally.workspace import checkpoint
 
@@ -32,13 +32,13 @@ def judge_inserts(requests: DataFrame, stored: DataFrame) -> DataFrame:
     Of several requests for one free ``id``, the one with the lowest ``edit_id`` gets it.
     """
     taken = stored.select("id", F.lit(True).alias("_taken"))
-    claims = requests.groupBy("id").agg(F.min("edit_id").alias("_first")).join(taken, "id", "left")
+    firsts = requests.groupBy("id").agg(F.min("edit_id").alias("_first"))
     reason = (
         F.when(F.col("id").isNull(), "missing_id")
         .when(F.col("_taken"), "id_taken")
         .when(F.col("edit_id") != F.col("_first"), "id_requested_before")
     )
-    judged = join_lookup(requests, claims, ["id"], "left")
+    judged = join_lookup(requests, fetch_by_key(firsts, taken, ["id"]), ["id"], "left")
     return judged.select(*requests.columns, reason.alias("reason"))
 
 
@@ -50,7 +50,8 @@ def judge_edits(edits: DataFrame, positions: DataFrame) -> DataFrame:
     """
     kind = F.col("edit_kind")
     stored = positions.select(F.col("id").alias("position_id"), F.lit(True).alias("stored"))
-    distinct = join_lookup(edits.dropDuplicates(["edit_id"]), stored, ["position_id"], "left")
+    named = stored.join(edits.select("position_id").distinct(), "position_id", "left_semi")
+    distinct = join_lookup(edits.dropDuplicates(["edit_id"]), named, ["position_id"], "left")
     turn = F.when(kind.isin(INSERT, DELETE), F.struct("edit_id", (kind == INSERT).alias("present")))
     ordered = with_running_total(
         checkpoint(distinct), "last_turn", turn, ["position_id"], ["edit_id"], F.max
@@ -86,9 +87,7 @@ def edited_rows(judged: DataFrame, positions: DataFrame) -> DataFrame:
         )
     )
     columns = [name for name in positions.columns if name != "id"]
-    # The semi join lets Spark pick a few edited rows out of the table without shuffling it.
-    named = positions.join(outcomes.select("id"), "id", "left_semi")
-    stored = named.select("id", F.struct(*columns).alias("stored"))
+    stored = positions.select("id", F.struct(*columns).alias("stored"))
     present = F.coalesce("survives", F.col("stored").isNotNull())
 
     def final(name: str) -> Column:
@@ -99,5 +98,5 @@ def edited_rows(judged: DataFrame, positions: DataFrame) -> DataFrame:
         return F.when(present, value).alias(name)
 
     changed = all_present("survives").alias("changed")
-    both = outcomes.join(stored, "id", "left")
+    both = fetch_by_key(outcomes, stored, ["id"])
     return both.select("id", present.alias("present"), *map(final, columns), changed)

@@ -31,6 +31,16 @@ def join_lookup(
     return left.join(right, ["_spread", *keys], how).drop("_spread")
 
 
+def fetch_by_key(wanted: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join ``wanted`` to a far larger ``table``; both have each key at most once.
+
+    Spark cannot broadcast the kept side of an outer join, and would shuffle the whole table. A semi
+    join first lets it pick out the wanted rows where they lie. ``wanted`` is read twice.
+    """
+    found = table.join(wanted.select(*keys), list(keys), "left_semi")
+    return wanted.join(found, list(keys), "left")
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], count: int
 ) -> DataFrame:

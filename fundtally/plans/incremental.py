@@ -6,8 +6,10 @@ from pyspark.sql.types import IntegerType
 
 from fundtally.operators import prices, reconciliation
 from fundtally.operators.prices import INSTRUMENT_MONTH
+from fundtally.operators.skew import fetch_by_key
 from fundtally.schemas import DATE, DOUBLE, LONG, MONTH_END_PRICES, TEXT, schema
 from fundtally.sources.store import Store
+from fundtally.workspace import checkpoint
 
 _SECURITIES = schema(
     position_id=LONG,
@@ -52,7 +54,7 @@ class MatchTracker:
     def _better_prices(self, feed: DataFrame) -> DataFrame:
         quote = F.struct("ref_date", "ref_price")
         known = self._prices.read().select(*INSTRUMENT_MONTH, quote.alias("known"))
-        offered = prices.month_end_prices(feed).join(known, INSTRUMENT_MONTH, "left")
+        offered = fetch_by_key(checkpoint(prices.month_end_prices(feed)), known, INSTRUMENT_MONTH)
         return offered.where(F.col("known").isNull() | (quote > F.col("known")))
 
 

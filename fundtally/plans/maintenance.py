@@ -50,7 +50,7 @@ def update_rows(
 
 def delete_rows(table: StoredTable, label: str, conditions: Sequence[Column]) -> DataFrame:
     """Remove the rows for which all conditions hold, as in SQL, and return the table."""
-    table.merge(label, removed=table.read().where(all_of(*conditions)).select(table.key))
+    table.merge(label, removed=table.read().where(all_of(*conditions)))
     return table.read()
 
 

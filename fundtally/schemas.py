@@ -1,5 +1,7 @@
 """Declared schemas of the input and working tables, and the vocabulary that they share."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -31,6 +33,14 @@ def schema(*parts: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+def conform(rows: DataFrame, declared: StructType) -> DataFrame:
+    """The rows with exactly the declared columns and types. Missing columns become null."""
+    given = set(rows.columns)
+    values = [F.col(name) if name in given else F.lit(None) for name in declared.names]
+    typed = zip(values, declared)
+    return rows.select([value.cast(field.dataType).alias(field.name) for value, field in typed])
+
+
 REPORT_LINE = schema(
     financial_type=TEXT,
     symbol=TEXT,

@@ -6,13 +6,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_SPLITTABLE_TYPES = ("int", "bigint", "date", "timestamp")
+
 
 @dataclass(frozen=True)
 class Source:
     """What to read: the name of a table or view, or a query in parentheses with an alias.
 
     ``split_by`` names an integer, date or timestamp column by whose ranges the read is shared
-    between tasks. Without it, one task reads everything.
+    between tasks. By default it is the first such column; with none, one task reads everything.
     """
 
     relation: str
@@ -38,12 +40,12 @@ class Database:
     def read(self, spark: SparkSession, source: Source) -> DataFrame:
         """The source's rows, with column names in lower case. Filters are pushed down."""
         reader = spark.read.format("jdbc").options(**self._options(source.relation))
-        if source.split_by:
-            ends = F.min(source.split_by).cast("string"), F.max(source.split_by).cast("string")
-            low, high = reader.load().agg(*ends).first()
-            if low is not None:
-                reader.options(partitionColumn=source.split_by, lowerBound=low, upperBound=high)
         rows = reader.load()
+        splittable = (name for name, kind in rows.dtypes if kind in _SPLITTABLE_TYPES)
+        if column := source.split_by or next(splittable, None):
+            low, high = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+            if low is not None:
+                rows = reader.load(partitionColumn=column, lowerBound=low, upperBound=high)
         return rows.toDF(*map(str.lower, rows.columns))
 
     def append(self, table: str, rows: DataFrame) -> None:

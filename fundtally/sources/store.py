@@ -28,6 +28,12 @@ class Store:
         """A table in this store. It comes into being with its first write."""
         return StoredTable(self.folder / name, columns, key, partition_by)
 
+    def register_views(self) -> None:
+        """Let the session's SQL see the shared tables as they are now, under their folder names."""
+        working = self.positions, self.price_differences, self.step_names, self.dependency_rules
+        for table in (*working, self.deliveries, self.rejected_files, self.rejected_quotes):
+            table.read().createOrReplaceTempView(table.folder.path.rpartition("/")[2])
+
     @property
     def positions(self) -> StoredTable:
         """All positions, partitioned by report date, with the file that each came from."""

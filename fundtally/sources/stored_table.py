@@ -84,8 +84,8 @@ class StoredTable:
         changes = self._scan(pending)
         untouched = self._scan(base).join(changes.select(self.key), self.key, "left_anti")
         if len(pending) > 1:
-            newest = F.max_by(F.struct(*changes.columns), "commit")
-            changes = changes.groupBy(self.key).agg(newest.alias("row")).select("row.*")
+            newest = F.max_by(F.struct(*changes.drop(*self.key).columns), "commit")
+            changes = changes.groupBy(self.key).agg(newest.alias("row")).select(*self.key, "row.*")
         return untouched.unionByName(changes.where(~F.col("_deleted"))).select(self.schema.names)
 
     def written(self, label: str) -> DataFrame:
@@ -145,9 +145,10 @@ class StoredTable:
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
 
-        written = self._conformed(rows).withColumn("_deleted", F.lit(False))
+        written = schemas.conform(rows, self.schema).withColumn("_deleted", F.lit(False))
         if removed is not None:
-            written = written.union(self._conformed(removed).withColumn("_deleted", F.lit(True)))
+            deleted = schemas.conform(removed.select(self.key), self.schema)
+            written = written.union(deleted.withColumn("_deleted", F.lit(True)))
         if self.partition_by:
             written = written.hint("rebalance", *self.partition_by)
         if "id" in self.schema.names and "id" not in rows.columns:
@@ -158,12 +159,6 @@ class StoredTable:
         writer = written.write.partitionBy(self.partition_by)
         self.folder.stage(writer.parquet).move_to(self.folder / name)
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        given = set(rows.columns)
-        values = [F.col(name) if name in given else F.lit(None) for name in self.schema.names]
-        typed = zip(values, self.schema)
-        return rows.select([value.cast(field.dataType).alias(field.name) for value, field in typed])
-
 
 def _base_and_pending(commits: list[_Commit]) -> tuple[list[_Commit], list[_Commit]]:
     """The commits from the last full copy on, split at the first merge."""

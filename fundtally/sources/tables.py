@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtally.schemas import INPUT_TABLES
+from fundtally.schemas import INPUT_TABLES, conform
+from fundtally.sources.database import Database, Source
 from fundtally.sources.file_system import Folder
 
 # By default a file stream skips files dated a week before its newest, which would lose backfills.
@@ -10,7 +11,9 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema."""
+    """An input table with its declared schema. ``data_dir`` may also be a JDBC address."""
+    if str(data_dir).startswith("jdbc:"):
+        return conform(Database(data_dir).read(spark, Source(name)), INPUT_TABLES[name])
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fundtally.functions.money import EXACT_AMOUNT
 from fundtally.operators import edits as edit_rules
 from fundtally.operators import performance, report_files
-from fundtally.operators.skew import join_lookup
+from fundtally.operators.skew import fetch_by_key, join_lookup
 from fundtally.plans import loading, maintenance
 from fundtally.schemas import DATE, DOUBLE, LONG, POSITION_EDITS, POSITION_VALUES, TEXT, schema
 from fundtally.sources.store import Store
@@ -83,8 +83,7 @@ def apply_edits(store: Store, edits: DataFrame, every: str | None = None) -> Str
 def edited_positions(store: Store) -> DataFrame:
     """Every position that ``apply_edits`` got an edit for: whether it is ``present``, and how."""
     ids = _edited_ids(_received_edits(store).read())
-    stored = store.positions.read().join(ids, "id", "left_semi")
-    edited = ids.join(stored.withColumn("present", F.lit(True)), "id", "left")
+    edited = fetch_by_key(ids, store.positions.read().withColumn("present", F.lit(True)), ["id"])
     return edited.fillna({"present": False}).select("id", "present", *POSITION_VALUES.names)
 
 

@@ -21,13 +21,15 @@ def release_steps(
     logged late moves a release back.
     """
     columns = schema(unit_nbr=LONG, step=LONG, done_at=TIMESTAMP)
-    done, links = store.table("done_steps", columns, key=STEP), dependencies.links(rules)
+    done = store.table("done_steps", columns, key=STEP)
+    links = dependencies.usable_rules(rules).select(*STEP, "parent")
 
     def handle(label: str, finished: DataFrame) -> None:
         batches.merge_aggregates(done, label, finished)
         parents = done.written(label).withColumnRenamed("step", "parent")
         children = join_lookup(links, parents, PARENT, "left_semi").select(STEP).distinct()
-        released = step_runs.releases(join_lookup(links, children, STEP, "left_semi"), done.read())
+        affected = join_lookup(links, children, STEP, "left_semi").distinct()
+        released = step_runs.releases(affected, done.read())
         step_releases(store).merge(label, dependencies.with_table_names(released))
 
     return batches.start(store, "step-releases", step_runs.done_times(attempts), handle, every)
