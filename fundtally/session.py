@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Parquet grows several times over in memory; this keeps Spark from broadcasting too much.
+    "spark.sql.sources.fileCompressionFactor": "4",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the source line of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -20,7 +20,6 @@ from fundtally.operators.skew import join_lookup
 from fundtally.schemas import DATE, LONG, PRICE_DIFFERENCES, TEXT, schema
 from fundtally.session import temporary_setting
 from fundtally.sources.file_system import Folder
-from fundtally.workspace import checkpoint
 
 MANIFEST = schema(
     fund=TEXT,
@@ -80,32 +79,24 @@ class ReportExport:
         return self.output.spark.read.schema(MANIFEST).parquet(f"{self.folder.path}/manifest")
 
     def _write(self, differences: DataFrame, path: str) -> None:
-        rows = differences.withColumn(
-            "order", F.struct(parse_report_day("datetime").alias("day"), "position_id")
-        )
-        reports = checkpoint(
-            rows.groupBy(_REPORT).agg(
-                F.min_by("security_name", "order").alias("first_name"),
-                (F.count("*") > MAX_UNSPLIT_ROWS).alias("long"),
-            )
-        )
-        long_reports = reports.where("long").drop("first_name")
-        place_if_long = F.when(F.col("long"), F.col("order"))
+        order = F.struct(parse_report_day("datetime"), "position_id")
+        long_reports = differences.groupBy(_REPORT).count().where(F.col("count") > MAX_UNSPLIT_ROWS)
+        order_if_long = F.when(F.col("count").isNotNull(), order)
         folders = {
             "fund_folder": labels.folder_name("fund"),
             "asset_class": labels.asset_class("security_type"),
         }
         (
-            join_lookup(rows, long_reports, _REPORT, "left")
-            .repartitionByRange(self._writing_tasks(), *_REPORT, place_if_long)
-            .withColumns(folders)
+            join_lookup(differences, long_reports, _REPORT, "left")
+            .repartitionByRange(self._writing_tasks(), *_REPORT, order_if_long)
+            .withColumns({**folders, "order": order})
             .sortWithinPartitions(*folders, "instrument_id", "order")
             .select(*PRICE_DIFFERENCES.names, *folders)
             .write.partitionBy(*folders)
             .options(**_WRITE_OPTIONS)
             .csv(f"{path}/reports")
         )
-        self._manifest(self._read_rows(path), reports).write.parquet(f"{path}/manifest")
+        self._manifest(self._read_rows(path)).write.parquet(f"{path}/manifest")
 
     def _writing_tasks(self) -> int:
         """Spark would merge small partitions by their bytes, but here the cost is in the files."""
@@ -113,21 +104,25 @@ class ReportExport:
         shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         return max(shuffle_partitions, 2 * spark.sparkContext.defaultParallelism)
 
-    def _manifest(self, exported: DataFrame, reports: DataFrame) -> DataFrame:
-        """Counts and dates come from the files, so the manifest shows what a reader will find."""
-        day = parse_report_day("datetime")
-        extents = exported.groupBy(_REPORT).agg(
-            F.count("*").alias("row_count"),
-            F.min(day).alias("first_date"),
-            F.max(day).alias("last_date"),
-        )
+    def _manifest(self, exported: DataFrame) -> DataFrame:
+        """Made from the files as read back, so it shows what a reader will find."""
+        file = F.col("_metadata.file_name")
+        place = F.struct(F.length(file), file, F.monotonically_increasing_id())
         name = labels.report_name("security_type", "fund", "instrument_id", self.run_time)
-        texts = {
-            "asset_class": labels.asset_class("security_type"),
-            "report_name": name,
-            "title": labels.report_title("security_type", "first_name"),
-        }
-        return extents.join(reports, _REPORT).withColumns(texts).select(MANIFEST.names)
+        title = labels.report_title("security_type", F.min_by("security_name", "place"))
+        return (
+            exported.withColumns({"day": parse_report_day("datetime"), "place": place})
+            .groupBy(_REPORT)
+            .agg(
+                labels.asset_class("security_type").alias("asset_class"),
+                name.alias("report_name"),
+                title.alias("title"),
+                F.count("*").alias("row_count"),
+                F.min("day").alias("first_date"),
+                F.max("day").alias("last_date"),
+            )
+            .select(MANIFEST.names)
+        )
 
     def _read_rows(self, path: str) -> DataFrame:
         spark = self.output.spark

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fundtally.functions.money import EXACT_AMOUNT
 from fundtally.operators import edits as edit_rules
-from fundtally.operators import performance, report_files
+from fundtally.operators import performance
 from fundtally.operators.skew import fetch_by_key, join_lookup
 from fundtally.plans import loading, maintenance
 from fundtally.schemas import DATE, DOUBLE, LONG, POSITION_EDITS, POSITION_VALUES, TEXT, schema
@@ -18,11 +18,13 @@ from fundtally.streaming import batches
 def load_reports(
     store: Store, files: DataFrame, fund_list: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Append the rows of arriving files to the positions table, and quarantine bad files."""
+    """Append the rows of arriving files to the positions table, and quarantine bad files.
 
-    def handle(label: str, arrived: DataFrame) -> None:
-        store.deliveries.append(label, report_files.inspect_files(arrived, fund_list))
-        loading.post_deliveries(store)
+    The loader knows files by their paths, so one that a batch job has loaded is not loaded again.
+    """
+
+    def handle(_label: str, arrived: DataFrame) -> None:
+        loading.load_reports(store, arrived, fund_list)
 
     return batches.start(store, "report-files", files, handle, every)
 
@@ -58,7 +60,8 @@ def apply_edits(store: Store, edits: DataFrame, every: str | None = None) -> Str
     """Merge arriving edits into the positions table as if all had come once and in order.
 
     A late edit may belong before those already applied. So all edits are kept, with each edited
-    row as it first was, and a position that gets a new edit is worked out afresh from them.
+    row as it first was, and a position that gets a new edit is worked out afresh from them. This
+    stream must therefore be the only job that edits the store's positions.
     """
     positions, received = store.positions, _received_edits(store)
     originals = store.table("unedited_positions", positions.schema)

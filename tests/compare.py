@@ -1,9 +1,7 @@
 """Comparing query results with their DuckDB statements."""
 
 import importlib
-import io
 import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -51,10 +49,8 @@ def assert_matches_sql(frame, data_dir, statement):
 
 
 def plan_of(frame, mode="simple"):
-    """The text that ``explain`` prints."""
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain(mode)
-    return text.getvalue()
+    """The text that ``explain`` would print."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
 
 
 def _columns(table):

@@ -88,7 +88,7 @@ def test_break_predictions_beat_each_funds_past_rate(spark, sample_dir):
     assert errors[0] < 0.9 * errors[1]
 
 
-def test_break_predictions_do_not_see_the_prices_that_they_judge(spark, odd_dir):
+def test_break_predictions_do_not_see_the_prices_in_question(spark, odd_dir):
     cutoff, feed = date(2024, 11, 1), read_feed(spark, odd_dir)
     later = F.col("datetime") >= cutoff
 
