@@ -5,6 +5,7 @@ unit takes far fewer passes than it has levels. Once what is left of every unit
 it is finished in tasks.
 """
 
+import math
 from collections.abc import Callable
 from functools import reduce
 
@@ -14,27 +15,29 @@ from pyspark.sql import functions as F
 from fundtally.functions.columns import all_present
 from fundtally.graphs import PARENT, START, STEP, UNIT, in_task
 from fundtally.operators.similarity import group_equal_sets
-from fundtally.operators.skew import join_lookup
+from fundtally.operators.skew import join_lookup, with_running_total
 from fundtally.workspace import LoopTable, checkpoint
 
 
 def longest_chains(links: DataFrame) -> DataFrame:
-    """Shorten chains until every step that can be reached hangs from the start alone."""
-    waits = F.col("parent") != START
+    """Shorten chains until every step that can be reached hangs from the start alone.
 
-    def lengths(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(STEP).agg(F.when(~F.bool_or(waits), F.max("weight")).alias("length"))
-
-    table, waiting = LoopTable(), None
-    while not in_task.oversized_units(links.where(waits)).isEmpty():
-        waiting, before = links.where(waits).select(STEP).distinct().count(), waiting
+    Bypassing makes quick progress on wide layers and plain chains. Where it settles only a few
+    steps a pass, the unit is deep and tangled, and whole blocks are settled in between.
+    """
+    table, waiting = LoopTable(), math.inf
+    counts = F.count("*").alias("links"), F.count_distinct("step").alias("steps")
+    while True:
+        per_unit = links.where(_waits()).groupBy(UNIT).agg(*counts)
+        before, (largest, waiting) = waiting, per_unit.agg(F.max("links"), F.sum("steps")).first()
+        if (largest or 0) <= in_task.MAX_LINKS:
+            rest = in_task.solve_units(_of_open_steps(links, "left_semi"), in_task.longest_chains)
+            return _settled_lengths(_of_open_steps(links, "left_anti")).unionByName(rest)
         if waiting == before:
-            return lengths(links)
+            return _settled_lengths(links)
+        if before - waiting < in_task.MAX_LINKS / 10:
+            links = table.save(_settle_within_blocks(links))
         links = table.save(_bypass_simple_parents(links))
-    involved = checkpoint(_steps(links.where(waits)))
-    rest = join_lookup(links, involved, STEP, "left_semi")
-    settled = lengths(join_lookup(links, involved, STEP, "left_anti"))
-    return settled.unionByName(in_task.solve_units(rest, in_task.longest_chains))
 
 
 def cycle_groups(links: DataFrame) -> DataFrame:
@@ -94,12 +97,42 @@ def implied_links(links: DataFrame) -> DataFrame:
     )
 
 
+def _waits() -> Column:
+    return F.col("parent") != START
+
+
+def _settled_lengths(links: DataFrame) -> DataFrame:
+    return links.groupBy(STEP).agg(F.when(~F.bool_or(_waits()), F.max("weight")).alias("length"))
+
+
+def _of_open_steps(links: DataFrame, how: str) -> DataFrame:
+    """Keep or drop the links of the steps that still wait or are waited for."""
+    return join_lookup(links, _steps(links.where(_waits())), STEP, how)
+
+
+def _settle_within_blocks(links: DataFrame) -> DataFrame:
+    """Cut units into blocks of consecutive steps, and settle in tasks all that a block decides.
+
+    A settled step keeps one link, from the start. If steps are numbered roughly in the order in
+    which they run, a pass gets through a whole block, however many levels that is.
+    """
+    sizes = _of_open_steps(links, "left_semi").groupBy(STEP).count()
+    sizes = checkpoint(sizes.where(F.col("count") <= in_task.MAX_LINKS))
+    placed = with_running_total(sizes, "before", "count", [UNIT], ["step"])
+    block = F.floor(F.coalesce("before", F.lit(0)) / in_task.MAX_LINKS).alias("block")
+    in_blocks = join_lookup(links, placed.select(*STEP, block), STEP)
+    solved = in_task.solve_units(in_blocks, in_task.longest_chains, "block")
+    settled = checkpoint(solved.where(all_present("length")))
+    starts = settled.select(*STEP, F.lit(START).alias("parent"), F.col("length").alias("weight"))
+    return join_lookup(links, settled, STEP, "left_anti").unionByName(starts)
+
+
 def _bypass_simple_parents(links: DataFrame) -> DataFrame:
     """Replace each link to a parent that waits for at most one step by that parent's own links.
 
     Chain lengths stay the same, and the number of links between steps never grows.
     """
-    waits = F.col("parent") != START
+    waits = _waits()
     simple = (
         links.groupBy(STEP)
         .agg(

@@ -31,22 +31,27 @@ def oversized_units(links: DataFrame) -> DataFrame:
     return links.groupBy(UNIT).count().where(F.col("count") > MAX_LINKS).select(UNIT)
 
 
-def solve_units(links: DataFrame, solve: Solver) -> DataFrame:
-    """Solve units whose size has been checked. A task holds one unit at a time."""
-    names = [UNIT, "step", *_RESULT_COLUMNS[solve]]
+def solve_units(links: DataFrame, solve: Solver, block: str | None = None) -> DataFrame:
+    """Solve units whose size has been checked. A task holds one unit at a time.
+
+    With ``block``, each part of a unit with one value in that column is solved on its own.
+    """
+    keys = [UNIT, block] if block else [UNIT]
+    names, width = [UNIT, "step", *_RESULT_COLUMNS[solve]], len(keys)
 
     def solve_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_numpy().tolist() for c in batch)))
         results = (
-            (unit, *result)
-            for unit, unit_rows in groupby(rows, lambda row: row[0])
-            for result in solve([row[1:] for row in unit_rows])
+            (key[0], *result)
+            for key, part in groupby(rows, lambda row: row[:width])
+            for result in solve([row[width:] for row in part])
         )
         while chunk := list(islice(results, _ROWS_PER_BATCH)):
             yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*chunk)], names)
 
-    by_unit = links.repartition(UNIT).sortWithinPartitions(UNIT)
-    return by_unit.mapInArrow(solve_partition, ", ".join(f"{name} long" for name in names))
+    keys_first = links.select(*keys, *links.drop(*keys).columns)
+    parts = keys_first.repartition(*keys).sortWithinPartitions(*keys)
+    return parts.mapInArrow(solve_partition, ", ".join(f"{name} long" for name in names))
 
 
 def longest_chains(links: Links) -> Iterator[tuple]:

@@ -12,7 +12,7 @@ from fundtally.operators.positions import (
     is_known_security,
     latest_reports,
 )
-from fundtally.operators.similarity import group_equal_sets, similar_pairs
+from fundtally.operators.similarity import group_equal_sets, pairs_near_the_best, similar_pairs
 from fundtally.operators.skew import join_lookup
 from fundtally.schemas import BONDS, CASH, EQUITIES
 from fundtally.workspace import checkpoint
@@ -127,12 +127,15 @@ def fund_overlap(positions: DataFrame, threshold: float = 0.5, min_shared: int =
     )
 
 
-def nearest_fund(positions: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Each fund's most similar peer. Funds with no peer at the threshold or above give no row."""
+def nearest_fund(positions: DataFrame, threshold: float = 0.5, tolerance: float = 0.1) -> DataFrame:
+    """For each fund, a peer whose exact similarity is within ``tolerance`` of the best there is.
+
+    Funds with no peer at the threshold or above give no row.
+    """
     members, funds = _distinct_portfolios(positions)
     both_ways = F.stack(F.lit(2), "left", "right", "right", "left").alias("first_owner", "peer")
     nearest = (
-        similar_pairs(members, threshold)
+        pairs_near_the_best(members, threshold, tolerance)
         .select(both_ways, "similarity")
         .groupBy("first_owner")
         .agg(

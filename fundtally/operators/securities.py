@@ -91,8 +91,8 @@ def match_unpriced_equities(
     # Tickers with the same words are searched as one, under the first of them.
     names = tickers.groupBy("words", "priced").agg(F.min("symbol").alias("first"))
     owner = F.struct("priced", "first").alias("owner")
-    members = names.select(owner, "priced", F.explode("words").alias("token"))
-    pairs = similar_pairs(members, threshold, side="priced")
+    sides = F.col("priced").alias("side"), F.array(~F.col("priced")).alias("meets")
+    pairs = similar_pairs(names.select(owner, F.explode("words").alias("token"), *sides), threshold)
     unpriced, priced = F.least("left", "right")["first"], F.greatest("left", "right")["first"]
     best = pairs.groupBy(unpriced.alias("first")).agg(
         F.min_by(priced, F.struct(-F.col("similarity"), priced)).alias("suggested_symbol"),

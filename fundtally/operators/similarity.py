@@ -1,9 +1,9 @@
-"""Exact Jaccard similarity search that never compares all pairs.
+"""Jaccard similarity search that never compares all pairs.
 
 Sets are given as distinct rows of ``owner`` and ``token`` and stay rows throughout, so no set has
 to fit into one task. Candidates come from prefix filtering (Xiao, Wang, Lin and Yu, "Efficient
 Similarity Joins for Near Duplicate Detection", 2008): two similar sets must share one of their
-rarest tokens, so widely held tokens bring no pairs together.
+rarest tokens, so widely held tokens bring no pairs together, and yet no pair is missed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,8 @@ _OWNERS_PER_SALT = 1000
 _MAX_SALTS = 1000
 # Keeps floating point error from pruning a pair that lies exactly on the threshold.
 _SLACK = 1e-9
+# Sets that are nine tenths alike share at least one of these MinHash bands 99 times in 100.
+_BANDS, _HASHES_PER_BAND = 5, 4
 
 
 def group_equal_sets(members: DataFrame) -> DataFrame:
@@ -23,7 +25,7 @@ def group_equal_sets(members: DataFrame) -> DataFrame:
 
     Sets are told apart by their size and a 128-bit fingerprint that needs no order of tokens.
     """
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "token")).alias(f"half_{seed}") for seed in (1, 2)]
+    halves = [F.bit_xor(_hash(seed)).alias(f"half_{seed}") for seed in (1, 2)]
     sets = members.groupBy("owner").agg(F.count("*").alias("size"), *halves)
     fingerprint = ["size", "half_1", "half_2"]
     owners = sets.groupBy(fingerprint).agg(
@@ -32,38 +34,84 @@ def group_equal_sets(members: DataFrame) -> DataFrame:
     return join_lookup(sets, owners, fingerprint).drop("half_1", "half_2")
 
 
-def similar_pairs(
-    members: DataFrame, threshold: float, min_shared: int = 1, side: str | None = None
-) -> DataFrame:
+def similar_pairs(members: DataFrame, threshold: float, min_shared: int = 1) -> DataFrame:
     """Every pair of sets with at least the given similarity and number of shared tokens.
 
-    Gives ``left``, ``right``, ``shared`` and ``similarity``, each pair once. If ``side`` names a
-    boolean column, only sets on opposite sides are paired.
+    Gives ``left``, ``right``, ``shared`` and ``similarity``, each pair once. To pair only some
+    sets, give ``members`` a column ``side`` and an array ``meets`` of the sides it is paired with.
     """
+    if "side" not in members.columns:
+        members = members.withColumns({"side": F.lit(True), "meets": F.lit([True])})
     members = checkpoint(members)
     sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
     frequencies = members.groupBy("token").agg(F.count("*").alias("frequency"))
     shareable = join_lookup(members, frequencies.where(F.col("frequency") > 1), ["token"])
     shareable = checkpoint(join_lookup(shareable, sizes, ["owner"]))
+    pairs = _compared(_candidates(shareable, threshold, min_shared), shareable)
+    return pairs.where((F.col("similarity") >= threshold) & (F.col("shared") >= min_shared))
+
+
+def pairs_near_the_best(members: DataFrame, threshold: float, tolerance: float) -> DataFrame:
+    """Enough of the ``similar_pairs`` to give each set a partner within ``tolerance`` of its best.
+
+    A crowd of near copies has very many similar pairs. So each set is first compared with the
+    first set of its MinHash buckets. A match within ``tolerance`` of 1 cannot be much bettered, and
+    the full search leaves out the pairs of two sets that both have one.
+    """
+    members = checkpoint(members)
+    near_copies = _compared(_bucket_leaders(members), members)
+    near_copies = checkpoint(near_copies.where(F.col("similarity") > max(1 - tolerance, threshold)))
+    matched = near_copies.select(F.explode(F.array("left", "right")).alias("owner")).distinct()
+    sides = join_lookup(members, matched.withColumn("matched", F.lit(True)), ["owner"], "left")
+    searching = F.col("matched").isNull()
+    meets = F.when(searching, F.lit([True, False])).otherwise(F.lit([True]))
+    rest = similar_pairs(sides.withColumns({"side": searching, "meets": meets}), threshold)
+    return near_copies.unionByName(rest)
+
+
+def _hash(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "token")
+
+
+def _compared(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """Count the shared tokens of the pairs ``left``, ``right``, whose sizes add up to ``sizes``."""
 
     def tokens_of(owner: str) -> DataFrame:
-        return shareable.select(F.col("owner").alias(owner), "token")
+        return members.select(F.col("owner").alias(owner), "token")
 
-    candidates = _candidates(shareable, threshold, min_shared, side)
     return (
         join_lookup(candidates, tokens_of("left"), ["left"])
-        .join(tokens_of("right"), ["right", "token"], "left_semi")
+        .transform(join_lookup, tokens_of("right"), ["right", "token"], "left_semi")
         .groupBy("left", "right", "sizes")
         .agg(F.count("*").alias("shared"))
         .withColumn("similarity", F.col("shared") / (F.col("sizes") - F.col("shared")))
-        .where((F.col("similarity") >= threshold) & (F.col("shared") >= min_shared))
         .drop("sizes")
     )
 
 
-def _candidates(
-    shareable: DataFrame, threshold: float, min_shared: int, side: str | None
-) -> DataFrame:
+def _as_pairs(rows: DataFrame) -> DataFrame:
+    """The distinct candidates from rows of two sets ``a`` and ``b``."""
+    a, b = F.col("a"), F.col("b")
+    sizes = (a["size"] + b["size"]).alias("sizes")
+    return rows.select(a["owner"].alias("left"), b["owner"].alias("right"), sizes).distinct()
+
+
+def _bucket_leaders(members: DataFrame) -> DataFrame:
+    """Each set paired with the first set of each of its buckets."""
+    bands = [
+        F.xxhash64(*[F.min(_hash(band + _BANDS * place)) for place in range(_HASHES_PER_BAND)])
+        for band in range(_BANDS)
+    ]
+    buckets = (
+        members.groupBy("owner")
+        .agg(F.count("*").alias("size"), F.array(*bands).alias("buckets"))
+        .select(F.struct("owner", "size").alias("a"), F.explode("buckets").alias("bucket"))
+    )
+    leaders = buckets.groupBy("bucket").agg(F.min("a").alias("b"))
+    return _as_pairs(join_lookup(buckets, leaders, ["bucket"]).where(F.col("a") != F.col("b")))
+
+
+def _candidates(shareable: DataFrame, threshold: float, min_shared: int) -> DataFrame:
     """Pairs of a smaller ``left`` and a larger ``right`` set that may reach the threshold."""
     # If a token is the rarest that two sets share, they share at most it and the commoner ones.
     ranked = with_row_number(shareable, "at_most", ["owner"], [-F.col("frequency"), "token"])
@@ -75,23 +123,14 @@ def _candidates(
     salts = F.least(F.ceil(F.col("frequency") / _OWNERS_PER_SALT), F.lit(_MAX_SALTS))
     size, at_most = F.col("size"), F.col("at_most")
     entry = F.struct("size", "owner", "at_most")
-    smaller = ranked.where(enough(at_most, size * 2)).select(
-        "token",
-        F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"),
-        (F.col(side) if side else F.lit(True)).alias("side"),
-        entry.alias("a"),
+    smaller = (
+        ranked.where(enough(at_most, size * 2))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        .select("token", "salt", F.explode("meets").alias("side"), entry.alias("a"))
     )
     larger = ranked.where(enough(at_most, size * (1 + threshold))).select(
-        "token",
-        F.pmod(F.xxhash64("owner"), salts).alias("salt"),
-        (~F.col(side) if side else F.lit(True)).alias("side"),
-        entry.alias("b"),
+        "token", F.pmod(F.xxhash64("owner"), salts).alias("salt"), "side", entry.alias("b")
     )
     a, b = F.col("a"), F.col("b")
-    sizes = a["size"] + b["size"]
-    return (
-        smaller.join(larger, ["token", "salt", "side"])
-        .where((a < b) & enough(F.least(a["at_most"], b["at_most"]), sizes))
-        .select(a["owner"].alias("left"), b["owner"].alias("right"), sizes.alias("sizes"))
-        .distinct()
-    )
+    possible = (a < b) & enough(F.least(a["at_most"], b["at_most"]), a["size"] + b["size"])
+    return _as_pairs(smaller.join(larger, ["token", "salt", "side"]).where(possible))

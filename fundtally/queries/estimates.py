@@ -34,7 +34,7 @@ def approx_most_held(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_nearest_fund(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each fund that has a close peer, the peer with the most similar portfolio."""
+    """For each fund that has a close peer, one with nearly the most similar portfolio."""
     return portfolios.nearest_fund(read_positions(spark, data_dir))
 
 

@@ -119,6 +119,14 @@ def test_a_deep_large_unit_takes_few_passes(spark, small_tasks, passes):
     assert len(passes) <= 11
 
 
+def test_a_deep_tangled_unit_is_settled_block_by_block(spark, monkeypatch, passes):
+    monkeypatch.setattr(in_task, "MAX_LINKS", 500)
+    braid = {(1, step, max(step - back, 0), 1) for step in range(1, 601) for back in (1, 2, 3)}
+    lengths = units.longest_chains(links_frame(spark, sorted(braid)))
+    assert rows(lengths, "step", "length") == [(step, step) for step in range(1, 601)]
+    assert len(passes) <= 9
+
+
 def test_a_small_cycle_in_a_large_unit(spark, small_tasks):
     links = links_frame(spark, [(1, step, step - 1) for step in range(1, 20)] + [(1, 9, 11)])
     assert rows(units.cycle_groups(links)) == [(1, step, 9, 3) for step in (9, 10, 11)]

@@ -13,27 +13,40 @@ def random_sets():
     return {n: set(draw.choices(tokens, weights, k=draw.randint(1, 30))) for n in range(150)}
 
 
-def members_of(spark, sets):
-    members = [(owner, token, owner % 2 == 0) for owner in sets for token in sets[owner]]
-    return spark.createDataFrame(members, "owner long, token long, even boolean")
+def members_of(spark, sets, odd_with_even=False):
+    pairs = [(owner, token) for owner in sets for token in sets[owner]]
+    members = spark.createDataFrame(pairs, "owner long, token long")
+    sides = ["owner % 2 AS side", "array(1 - owner % 2) AS meets"] if odd_with_even else []
+    return members.selectExpr("*", *sides)
 
 
 @pytest.mark.parametrize(
-    ("threshold", "min_shared", "side"), [(0.5, 1, None), (0.5, 5, None), (0.7, 1, "even")]
+    ("threshold", "min_shared", "sided"), [(0.5, 1, False), (0.5, 5, False), (0.7, 1, True)]
 )
-def test_no_pair_is_missed(spark, monkeypatch, threshold, min_shared, side):
+def test_no_pair_is_missed(spark, monkeypatch, threshold, min_shared, sided):
     monkeypatch.setattr(similarity, "_OWNERS_PER_SALT", 20)
     sets, expected = random_sets(), []
     for one, other in combinations(sets, 2):
         shared = len(sets[one] & sets[other])
         value = shared / len(sets[one] | sets[other])
-        if value >= threshold and shared >= min_shared and (not side or (one + other) % 2):
+        if value >= threshold and shared >= min_shared and (not sided or (one + other) % 2):
             expected.append((one, other, shared, value))
-    found = rows(similarity.similar_pairs(members_of(spark, sets), threshold, min_shared, side))
+    found = rows(similarity.similar_pairs(members_of(spark, sets, sided), threshold, min_shared))
     assert expected
     assert sorted((*sorted(pair[:2]), *pair[2:]) for pair in found) == expected
 
 
+def test_a_crowd_of_near_copies_gives_few_pairs_and_everyone_a_good_partner(spark):
+    trackers = {owner: {*range(100, 160), owner} for owner in range(1000, 1300)}
+    sets = {0: set(range(100, 150))} | trackers | {-1 - n: s for n, s in random_sets().items()}
+    found = rows(similarity.pairs_near_the_best(members_of(spark, sets), 0.5, 0.1))
+    assert sum(left in trackers and right in trackers for left, right, _, _ in found) < 3000
+    for owner, own in sets.items():
+        best = max(len(own & s) / len(own | s) for other, s in sets.items() if other != owner)
+        offered = [value for *pair, _, value in found if owner in pair]
+        assert best < 0.5 or best - 0.1 <= max(offered) <= best
+
+
 def test_equal_sets_share_their_first_and_last_owner(spark):
     sets = {1: {1, 2}, 2: {2, 1}, 3: {1, 2, 3}, 4: {1, 2}, 5: {3}}
     grouped = similarity.group_equal_sets(members_of(spark, sets))
