@@ -79,24 +79,52 @@ def match_unpriced_equities(
     A ticker's name is that of its first position. Names are compared as sets of words.
     """
     quoted = equity_prices.select("symbol", F.lit(True).alias("priced")).distinct()
-    tickers = checkpoint(
+    words = (
         positions.where(is_equity() & all_present("symbol", "security_name"))
         .groupBy("symbol", "security_name")
         .agg(F.min("id").alias("id"))
         .groupBy("symbol")
-        .agg(F.min_by("security_name", "id").alias("name"))
+        .agg(name_words(F.min_by("security_name", "id")).alias("words"))
         .join(quoted, "symbol", "left")
-        .select("symbol", name_words("name").alias("words"), all_present("priced").alias("priced"))
+        .select(
+            F.struct(all_present("priced").alias("priced"), "symbol").alias("owner"),
+            F.explode("words").alias("token"),
+        )
+        .transform(checkpoint)
     )
-    # Tickers with the same words are searched as one, under the first of them.
-    names = tickers.groupBy("words", "priced").agg(F.min("symbol").alias("first"))
-    owner = F.struct("priced", "first").alias("owner")
-    sides = F.col("priced").alias("side"), F.array(~F.col("priced")).alias("meets")
-    pairs = similar_pairs(names.select(owner, F.explode("words").alias("token"), *sides), threshold)
-    unpriced, priced = F.least("left", "right")["first"], F.greatest("left", "right")["first"]
-    best = pairs.groupBy(unpriced.alias("first")).agg(
-        F.min_by(priced, F.struct(-F.col("similarity"), priced)).alias("suggested_symbol"),
-        F.max("similarity").alias("similarity"),
+    tickers = checkpoint(_with_stand_ins(words))
+    searched = tickers.where(F.col("owner") == F.col("stand_in"))
+    priced = F.col("owner.priced")
+    members = words.join(searched, "owner", "left_semi")
+    members = members.withColumns({"side": priced, "meets": F.array(~priced)})
+    # An unpriced owner sorts before a priced one.
+    suggested = F.greatest("left", "right")["symbol"]
+    best = (
+        similar_pairs(members, threshold)
+        .groupBy(F.least("left", "right").alias("stand_in"))
+        .agg(
+            F.min_by(suggested, F.struct(-F.col("similarity"), suggested)).alias("suggested"),
+            F.max("similarity").alias("similarity"),
+        )
     )
-    matches = join_lookup(tickers, names.join(best, "first"), ["words", "priced"])
-    return matches.select("symbol", "suggested_symbol", "similarity")
+    return join_lookup(tickers, best, ["stand_in"]).select(
+        "owner.symbol", F.col("suggested").alias("suggested_symbol"), "similarity"
+    )
+
+
+def _with_stand_ins(words: DataFrame) -> DataFrame:
+    """Each ticker with the first one that is exactly as similar to everything on the other side.
+
+    Only words that occur on both sides can be shared. Names that agree in those and in length, such
+    as a whole range of products that differ by a serial word, are searched as one.
+    """
+    priced = F.col("owner.priced")
+    vocabulary = words.groupBy("token").agg((F.min(priced) < F.max(priced)).alias("on_both_sides"))
+    common = F.sort_array(F.collect_list(F.when(F.col("on_both_sides"), F.col("token"))))
+    tickers = (
+        join_lookup(words, vocabulary, ["token"])
+        .groupBy("owner")
+        .agg(F.struct(priced, F.count("*"), common).alias("likeness"))
+    )
+    firsts = tickers.groupBy("likeness").agg(F.min("owner").alias("stand_in"))
+    return join_lookup(tickers, firsts, ["likeness"]).select("owner", "stand_in")

@@ -4,6 +4,9 @@ from itertools import combinations
 import pytest
 
 from fundtally.operators import similarity
+from fundtally.operators.securities import match_unpriced_equities
+from fundtally.schemas import EQUITIES
+from tests import tables
 from tests.compare import rows
 
 
@@ -47,6 +50,17 @@ def test_a_crowd_of_near_copies_gives_few_pairs_and_everyone_a_good_partner(spar
         assert best < 0.5 or best - 0.1 <= max(offered) <= best
 
 
+def test_a_large_family_of_like_names_is_matched_to_its_first_ticker(spark):
+    symbols = [f"S{number:05}" for number in range(20_000)]
+    names = {symbol: f"Made Up Global Index Note Series {symbol}" for symbol in symbols}
+    names["RENAMED"] = names["S00500"]
+    held = [(EQUITIES, symbol, name) for symbol, name in names.items()]
+    positions = tables.positions(spark, "financial_type symbol security_name", held)
+    quotes = tables.frame(spark, "equity_prices", "symbol", [(s,) for s in symbols[::2]])
+    expected = [("RENAMED", "S00500", 1.0)] + [(symbol, "S00000", 0.75) for symbol in symbols[1::2]]
+    assert rows(match_unpriced_equities(positions, quotes)) == expected
+
+
 def test_equal_sets_share_their_first_and_last_owner(spark):
     sets = {1: {1, 2}, 2: {2, 1}, 3: {1, 2, 3}, 4: {1, 2}, 5: {3}}
     grouped = similarity.group_equal_sets(members_of(spark, sets))
