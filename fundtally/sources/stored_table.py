@@ -23,11 +23,12 @@ from fundtally.sources.file_system import Folder
 COMPACT_AFTER_CHANGES = 16
 COMPACT_AFTER_SHARE = 0.25
 
-_COMMIT_NAME = re.compile(r"commit=\d{10}-(append|merge|full)-([\w.-]+)", re.ASCII)
+_COMMIT_NAME = re.compile(r"commit=(\d{10})-(append|merge|full)-([\w.-]+)", re.ASCII)
 
 
 class _Commit(NamedTuple):
     name: str
+    number: int
     kind: str
     label: str
 
@@ -70,7 +71,7 @@ class StoredTable:
 
     def next_label(self, prefix: str) -> str:
         """A label that no change has yet, for changes that have no name of their own."""
-        return f"{prefix}-{len(self._commits())}"
+        return f"{prefix}-{_next_number(self._commits())}"
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is now, or as it was before the change with the given label."""
@@ -121,7 +122,7 @@ class StoredTable:
 
     def _commits(self) -> list[_Commit]:
         matches = filter(None, map(_COMMIT_NAME.fullmatch, self.folder.names()))
-        return [_Commit(match[0], match[1], match[2]) for match in matches]
+        return [_Commit(match[0], int(match[1]), match[2], match[3]) for match in matches]
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         spark = self.folder.spark
@@ -141,7 +142,7 @@ class StoredTable:
         commits = self._commits()
         if any(commit.label == label for commit in commits):
             return
-        name = f"commit={len(commits):010d}-{kind}-{label}"
+        name = f"commit={_next_number(commits):010d}-{kind}-{label}"
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
 
@@ -160,6 +161,10 @@ class StoredTable:
         self.folder.stage(writer.parquet).move_to(self.folder / name)
 
 
+def _next_number(commits: list[_Commit]) -> int:
+    return commits[-1].number + 1 if commits else 0
+
+
 def _base_and_pending(commits: list[_Commit]) -> tuple[list[_Commit], list[_Commit]]:
     """The commits from the last full copy on, split at the first merge."""
     full = [place for place, commit in enumerate(commits) if commit.kind == "full"]

@@ -73,6 +73,16 @@ def test_small_merges_do_not_rewrite_a_large_table(spark, table, make, monkeypat
     assert table.labels() == ["large", "a", "b"]
 
 
+def test_changes_keep_their_order_after_old_versions_are_archived(table, make, store):
+    for label in "abc":
+        table.replace(label, make((1, 1, label)))
+    for name in table.folder.names():
+        if name.endswith(("-a", "-b")):
+            (table.folder / name).move_to(store.folder / f"archive/{name}")
+    table.append("d", make((2, 1, "d")))
+    assert rows(table.read(), "text") == [("c",), ("d",)]
+
+
 def test_bad_requests_are_refused(store, table, make):
     with pytest.raises(ValueError, match="label"):
         table.append("../elsewhere", make())
