@@ -67,3 +67,8 @@ class ScratchFolder(Folder):
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Create the folder, and have it removed when the application ends."""
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)

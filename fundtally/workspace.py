@@ -1,7 +1,5 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtally.sources.file_system import ScratchFolder
@@ -10,17 +8,23 @@ from fundtally.sources.file_system import ScratchFolder
 def shared_dir(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Where that is unset, a new folder in the session's warehouse serves until the application ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="fundtally-"))
+        context.setCheckpointDir(configured or _warehouse_folder(spark).path)
     return context.getCheckpointDir()
 
 
+def _warehouse_folder(spark: SparkSession) -> ScratchFolder:
+    folder = ScratchFolder(spark, spark.conf.get("spark.sql.warehouse.dir"), "checkpoints")
+    if folder.uri.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    folder.remove_at_exit()
+    return folder
+
+
 def new_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
     """An unused folder on shared storage."""
     return ScratchFolder(spark, shared_dir(spark), purpose)
@@ -32,6 +36,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def save(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: compressed, and read again by column."""
+    return _written(rows, new_folder(rows.sparkSession, "table"))
+
+
 class LoopTable:
     """The state of an iterative job: each pass is written out and replaces the pass before.
 
@@ -44,10 +53,14 @@ class LoopTable:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return them as read back. What was saved before is gone afterwards."""
-        spark = rows.sparkSession
-        folder = new_folder(spark, "pass")
-        rows.write.parquet(folder.path)
+        folder = new_folder(rows.sparkSession, "pass")
+        saved = _written(rows, folder)
         if self._folder is not None:
             self._folder.remove()
         self._folder = folder
-        return spark.read.schema(rows.schema).parquet(folder.path)
+        return saved
+
+
+def _written(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
