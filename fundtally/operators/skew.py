@@ -13,6 +13,8 @@ DRAW_EVERY = 8192
 HOT_DRAWS = 4
 # The most cuts over all groups together, which bounds both broadcasts in with_running_total.
 MAX_CUTS = 65_535
+# The most rows of fixed width that broadcast_if_few sends to every executor.
+MAX_BROADCAST_ROWS = 500_000
 _COPIES_PER_PIECE = 10_000
 
 
@@ -26,11 +28,26 @@ def join_lookup(
     that. Adding the keys' hash as a join key gives the join a partitioning of its own. A lookup
     that Spark finds small enough is still broadcast.
     """
-    spread = F.xxhash64(*keys)
+    # Equal numbers of different types hash differently, so both sides use their common type.
+    common = rows.select(*keys).union(lookup.select(*keys)).schema
+    spread = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common])
     left, right = rows.withColumn("_spread", spread), lookup.withColumn("_spread", spread)
     return left.join(right, ["_spread", *keys], how).drop("_spread")
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Have a saved table of fixed-width keys broadcast if its count allows, and shuffled if not."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
+
+
+def repeat_rows(rows: DataFrame, times: ColumnOrName, name: str) -> DataFrame:
+    """Each row ``times`` times, numbered from 0 in ``name``. No large array is ever built."""
+    last = as_column(times) - 1
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(_COPIES_PER_PIECE)))
+    numbers = F.sequence(name, F.least(F.col(name) + _COPIES_PER_PIECE - 1, last))
+    return rows.withColumn(name, F.explode(starts)).withColumn(name, F.explode(numbers))
+
+
 def fetch_by_key(wanted: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join ``wanted`` to a far larger ``table``; both have each key at most once.
 
