@@ -17,13 +17,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.functions.columns import evaluated_once
-from fundtally.llm.expressions import named
 from fundtally.llm.shards import SHARD_BYTES, Columns, Shard, Shards, bucket_of, one_per_row
-from fundtally.llm.word_arrays import hash_bytes, offsets_of, ranges, run_starts
+from fundtally.llm.word_arrays import hash_bytes, offsets_of, run_starts
 
 # The pre-tokens of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,6 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_TOKENS = 1 << 20
 # The words that a task remembers. A bucket with more merges the rarest of them again.
 _REMEMBERED_WORDS = 250_000
+_ROWS_PER_JOIN = 1_000
 # No UTF-8 text has this byte, so it can separate words.
 _SEPARATOR = b"\xff"
 
@@ -91,36 +90,32 @@ def encode(
         )
     )
     assemble = partial(_assemble, pattern, buckets, id_type)
-    return one_per_row(shards.map_with(ids, assemble, "doc_id long, token_ids array<int>, rows long"))
+    encoded = shards.map_with(ids, assemble, "doc_id long, token_ids array<int>, rows long")
+    return one_per_row(encoded)
 
 
-def token_table(spark: SparkSession, ranks: Ranks) -> DataFrame:
+def token_table(ranks: Ranks) -> pa.Table:
     """Each ``token_id`` with its ``token`` bytes."""
     _check(ranks)
-    tokens = {"token_id": pa.array(ranks.values(), pa.int32()), "token": pa.array(list(ranks))}
-    return spark.createDataFrame(pa.table(tokens))
+    ids, tokens = pa.array(ranks.values(), pa.int32()), pa.array(list(ranks), pa.large_binary())
+    return pa.table({"token_id": ids, "token": tokens})
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
-    """The rows with ``token_ids`` replaced by the ``decoded`` bytes, empty for a null array.
+    """The rows with the bytes of their ``token_ids`` in ``decoded``, replacing any such column.
 
-    An id outside the vocabulary makes its row's result null. Nothing is shuffled: the token table
-    is broadcast, so a row's tokens leave the join together and in order.
+    A null array, or an id that is null or outside the vocabulary, gives null. The token table is
+    broadcast and joined to the exploded ids inside each task, so nothing is shuffled.
     """
-    others = [named(name) for name in encoded.drop("token_ids", "decoded").columns]
-    rest = evaluated_once(F.struct(*others, F.lit(0).alias("decoded")))
-    placed = encoded.select(rest.alias("rest"), "token_ids").select(
-        "rest", F.posexplode_outer("token_ids").alias("position", "token_id")
-    )
-    tokens = F.broadcast(token_table(encoded.sparkSession, ranks))
-    empty = F.col("position").isNull()
-    pieces = placed.join(tokens, "token_id", "left").select(
-        F.when(empty | (F.col("position") == 0), F.array("rest")).alias("rest"),
-        F.when(empty, F.lit(b"")).otherwise(F.col("token")).alias("decoded"),
-    )
-    joined = pieces.mapInArrow(_concatenate, pieces.schema)
-    row = F.col("rest")[0].withField("decoded", F.col("decoded"))
-    return joined.select(row.alias("row")).select("row.*")
+    tokens = encoded.sparkSession.sparkContext.broadcast(token_table(ranks))
+
+    @F.arrow_udf("binary")
+    def decoded(ids: pa.Array) -> pa.Array:
+        parts = (ids.slice(start, _ROWS_PER_JOIN) for start in range(0, len(ids), _ROWS_PER_JOIN))
+        joined = [_join_tokens(part, tokens.value) for part in parts]
+        return pa.chunked_array(joined, pa.binary()).combine_chunks()
+
+    return encoded.withColumn("decoded", decoded(F.col("token_ids").cast("array<int>")))
 
 
 class _Exploded:
@@ -214,25 +209,11 @@ def _assemble(
     return {"doc_id": shard.doc_ids, "token_ids": ids, "rows": shard.rows}
 
 
-def _concatenate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the pieces from each row that has ``rest`` up to the next, also across batches."""
-
-    def whole_rows(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rest, pieces = (column.combine_chunks() for column in pa.Table.from_batches(parts))
-        starts = pc.indices_nonzero(rest.is_valid()).to_numpy().astype(np.int64)
-        lists = pa.LargeListArray.from_arrays(np.append(starts, len(pieces)), pieces)
-        return pa.record_batch({"rest": rest.take(starts), "decoded": pc.binary_join(lists, b"")})
-
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        starts = pc.indices_nonzero(batch["rest"].is_valid())
-        if len(starts):
-            last = starts[-1].as_py()
-            yield whole_rows([*waiting, batch.slice(0, last)])
-            waiting, batch = [], batch.slice(last)
-        waiting.append(batch)
-    if waiting:
-        yield whole_rows(waiting)
+def _join_tokens(ids: pa.Array, tokens: pa.Table) -> pa.Array:
+    pieces = tokens["token"].take(pc.index_in(ids.flatten(), tokens["token_id"])).combine_chunks()
+    offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+    lists = pa.LargeListArray.from_arrays(offsets, pieces, mask=ids.is_null())
+    return pc.binary_join(lists, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
 
 
 def _check(ranks: Ranks) -> None:

@@ -70,23 +70,22 @@ def token_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of the bytes they decode to."""
     docs = read_table(spark, data_dir, "documents")
-    return encode_and_check(docs, vocabulary(tokenizer_dir), keep_ids=False)
+    return encode_and_check(docs, vocabulary(tokenizer_dir)).drop("token_ids")
 
 
-def encode_and_check(docs: DataFrame, ranks: bpe.Ranks, keep_ids: bool = True) -> DataFrame:
+def encode_and_check(docs: DataFrame, ranks: bpe.Ranks) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and ``token_ids``.
 
     The digests are of the ids in decimal, joined by spaces, and of the bytes that they decode to.
     """
     written = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    encoded = bpe.encode(docs, ranks).select(
-        "*",
+    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+        "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(written, 256).alias("ids_sha256"),
-        *([F.col("token_ids").alias("kept_ids")] if keep_ids else []),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
     )
-    checked = bpe.decode(encoded, ranks).withColumn("decoded", F.sha2("decoded", 256))
-    return checked.withColumnsRenamed({"kept_ids": "token_ids", "decoded": "decoded_sha256"})
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
