@@ -6,12 +6,13 @@ attack. See ``toxicity_grammar`` for the clauses.
 """
 
 import math
+import sys
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ _VERDICT = "score double, clauses array<struct<words: string, score: double>>"
 _STIFFNESS = 0.2
 _NEWTON_STEPS = 50
 
+Vocabulary = tuple[str, ...]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -49,7 +52,8 @@ class ToxicityModel:
         texts, labels = _without_near_copies(sample)
         if len(set(labels)) < 2:
             return self
-        grammar = replace(self.grammar, insults=_learn_insults(texts, labels, self.grammar.insults))
+        toxic, clean = (list(compress(texts, labels == label)) for label in (1, 0))
+        grammar = _with_learned_insults(self.grammar, toxic, clean)
         match = grammar.matcher()
         inputs = np.array([(1.0, _evidence(match(text))) for text in texts])
         start = curve = np.array([self.bias, self.slope])
@@ -110,27 +114,53 @@ def _without_near_copies(sample: Sample) -> Sample:
     return Sample(list(first.values()), np.array([label for _, label in first], np.int64))
 
 
-def _learn_insults(texts: list[str], labels: np.ndarray, known: frozenset[str]) -> frozenset[str]:
-    """The terms that mark toxic texts, and the ``known`` ones that clean texts do not outnumber."""
-    toxic, clean = Counter(), Counter()
-    for text in (text for text, label in zip(texts, labels) if label):
-        toxic.update(set(chain.from_iterable(map(terms_of, set(tokens_of(text))))))
-    share = labels.mean()
-    candidates = known | {term for term, n in toxic.items() if -n * math.log(share) >= MIN_SURPRISE}
+def _with_learned_insults(grammar: Grammar, toxic: list[str], clean: list[str]) -> Grammar:
+    """Add the terms that mark toxic texts, and drop known ones that mostly clean texts have.
+
+    Toxic texts that still score too little get a second search, for terms that they repeat. That
+    finds the stem of insults which are too many to learn one by one from few labels.
+    """
+    toxic_words, clean_words = (list(map(_distinct_words, texts)) for texts in (toxic, clean))
+    grammar = replace(grammar, insults=_marking_terms(toxic_words, clean_words, 1, grammar.insults))
+    match = grammar.matcher()
+    unexplained = (sum(score for _, score in match(text)) < 2 for text in toxic)
+    stems = _marking_terms(list(compress(toxic_words, unexplained)), clean_words, 2, frozenset())
+    return replace(grammar, insults=grammar.insults | stems)
+
 
-    @lru_cache(1 << 16)
-    def candidates_of(word: str) -> frozenset[str]:
-        return candidates.intersection(terms_of(word))
+def _distinct_words(text: str) -> Vocabulary:
+    return tuple(map(sys.intern, set(tokens_of(text))))
 
-    for text in (text for text, label in zip(texts, labels) if not label):
-        clean.update(set().union(*map(candidates_of, set(tokens_of(text)))))
+
+def _marking_terms(
+    toxic: list[Vocabulary], clean: list[Vocabulary], times: int, known: frozenset[str]
+) -> frozenset[str]:
+    """The terms that far more toxic than clean texts have in at least ``times`` words."""
+    if not toxic:
+        return known
+    share = len(toxic) / (len(toxic) + len(clean))
+    hits = _texts_per_term(toxic, terms_of, times)
+    candidates = known | {term for term, n in hits.items() if -n * math.log(share) >= MIN_SURPRISE}
+    misses = _texts_per_term(clean, lambda word: candidates.intersection(terms_of(word)), times)
 
     def marks_toxicity(term: str) -> bool:
-        hits, misses = toxic[term], clean[term]
+        hit, miss = hits[term], misses[term]
         if term in known:
-            return misses <= hits + 1
-        seen = ((hits, share), (misses, 1 - share))
-        surprise = sum(n * math.log(n / (hits + misses) / expected) for n, expected in seen if n)
-        return surprise >= MIN_SURPRISE and hits / share >= MIN_RATE_RATIO * misses / (1 - share)
+            return miss <= hit + 1
+        seen = ((hit, share), (miss, 1 - share))
+        surprise = sum(n * math.log(n / (hit + miss) / expected) for n, expected in seen if n)
+        return surprise >= MIN_SURPRISE and hit / len(toxic) >= MIN_RATE_RATIO * miss / len(clean)
 
     return frozenset(filter(marks_toxicity, candidates))
+
+
+def _texts_per_term(
+    texts: list[Vocabulary], terms: Callable[[str], Iterable[str]], times: int
+) -> Counter[str]:
+    """For each term, the number of texts in which at least ``times`` different words match it."""
+    terms_of_word = lru_cache(1 << 17)(lambda word: tuple(terms(word)))
+    totals: Counter[str] = Counter()
+    for words in texts:
+        counts = Counter(chain.from_iterable(map(terms_of_word, words)))
+        totals.update(term for term, count in counts.items() if count >= times)
+    return totals
