@@ -23,10 +23,11 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
     """Chances with the same two totals, of which at most ``LANDING_UNITS`` are open.
 
     Any three units have a direction that keeps both totals, so many triples move at once. Units
-    of like size move together, the largest first, which leaves small ones for the landing.
+    of like size move together, the smallest first. An outsized unit stays open to the end, and
+    this order leaves the landing other large units to offset it with.
     """
     chances = chances.astype(np.float64)
-    units = np.argsort(-sizes, kind="stable")
+    units = np.argsort(sizes, kind="stable")
     while len(units := units[is_open(chances[units])]) > LANDING_UNITS:
         count = max(1, (len(units) - LANDING_UNITS) // 3)
         triples = units[: 3 * count].reshape(count, 3)
