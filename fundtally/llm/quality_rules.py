@@ -70,7 +70,8 @@ def default_rules() -> dict[str, Column]:
     def per_char(count: str) -> Column:
         return F.try_divide(count, "word_chars")
 
-    small_words, sentences = per_word("n_small_words"), per_word("n_sentences")
+    small_words = per_word("n_small_words") - per_word("n_echoes") / 2
+    sentences = per_word("n_sentences")
     unusual = per_char("n_symbols") + per_char("n_capitals") + per_char("n_digits")
     return {
         "function_words": vote(good=small_words >= 0.12, bad=small_words < 0.04),
