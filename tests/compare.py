@@ -6,8 +6,6 @@ from pathlib import Path
 
 import duckdb
 
-from fundtally.schemas import INPUT_TABLES
-
 
 def statement_of(query):
     """The DuckDB statement that stands beside a query, or None."""
@@ -18,11 +16,9 @@ def statement_of(query):
 def run_sql(data_dir, statement):
     """The statement's result over a folder of input tables, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 
