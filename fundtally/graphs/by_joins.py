@@ -1,11 +1,9 @@
 """The graph algorithms as repeated joins, for units of any size. See ``units`` for their results.
 
-Rows are partitioned by step, never by unit. Every loop doubles its stride along chains, so a deep
-unit takes far fewer passes than it has levels. Once what is left of every unit has become small,
-it is finished in tasks.
+Rows are partitioned by step, never by unit. Loops double their stride along chains or settle whole
+blocks of steps at once, so a deep unit takes far fewer passes than it has levels.
 """
 
-import math
 from collections.abc import Callable
 from functools import reduce
 
@@ -16,28 +14,32 @@ from fundtally.functions.columns import all_present
 from fundtally.graphs import PARENT, START, STEP, UNIT, in_task
 from fundtally.operators.similarity import group_equal_sets
 from fundtally.operators.skew import join_lookup, with_running_total
-from fundtally.workspace import LoopTable, checkpoint
+from fundtally.workspace import GrowingTable, LoopTable, checkpoint, save
 
+_BLOCK = [UNIT, "block"]
 
-def longest_chains(links: DataFrame) -> DataFrame:
-    """Shorten chains until every step that can be reached hangs from the start alone.
 
-    Bypassing makes quick progress on wide layers and plain chains. Where it settles only a few
-    steps a pass, the unit is deep and tangled, and whole blocks are settled in between.
-    """
-    table, waiting = LoopTable(), math.inf
-    counts = F.count("*").alias("links"), F.count_distinct("step").alias("steps")
-    while True:
-        per_unit = links.where(_waits()).groupBy(UNIT).agg(*counts)
-        before, (largest, waiting) = waiting, per_unit.agg(F.max("links"), F.sum("steps")).first()
-        if (largest or 0) <= in_task.MAX_LINKS:
-            rest = in_task.solve_units(_of_open_steps(links, "left_semi"), in_task.longest_chains)
-            return _settled_lengths(_of_open_steps(links, "left_anti")).unionByName(rest)
-        if waiting == before:
-            return _settled_lengths(links)
-        if before - waiting < in_task.MAX_LINKS / 10:
-            links = table.save(_settle_within_blocks(links))
-        links = table.save(_bypass_simple_parents(links))
+def longest_chains(links: DataFrame) -> DataFrame:
+    """Bypass the steps that wait for at most one step, settle the others, then fill in the first."""
+    waits, weight = _waits(), F.col("weight")
+    simple = _followed(
+        links.groupBy(STEP)
+        .agg(
+            F.count_if(waits).alias("waits_for"),
+            F.max(F.when(~waits, weight)).alias("from_start"),
+            F.max(F.when(waits, F.col("parent"))).alias("parent"),
+            F.max(F.when(waits, weight)).alias("from_parent"),
+        )
+        .where(F.col("waits_for") <= 1)
+    )
+    junctions = join_lookup(links, simple, STEP, "left_anti")
+    lengths = _settle(save(_bypassed(junctions, simple)))
+    behind = F.col("length") + F.col("from_parent")
+    can_start = F.col("parent").isNull() | behind.isNotNull()
+    rest = join_lookup(simple, _of_parent(lengths), PARENT, "left").select(
+        *STEP, F.when(can_start, F.greatest(behind, "from_start")).alias("length")
+    )
+    return lengths.unionByName(rest)
 
 
 def cycle_groups(links: DataFrame) -> DataFrame:
@@ -101,67 +103,111 @@ def _waits() -> Column:
     return F.col("parent") != START
 
 
-def _settled_lengths(links: DataFrame) -> DataFrame:
-    return links.groupBy(STEP).agg(F.when(~F.bool_or(_waits()), F.max("weight")).alias("length"))
-
-
-def _of_open_steps(links: DataFrame, how: str) -> DataFrame:
-    """Keep or drop the links of the steps that still wait or are waited for."""
-    return join_lookup(links, _steps(links.where(_waits())), STEP, how)
-
-
-def _settle_within_blocks(links: DataFrame) -> DataFrame:
-    """Cut units into blocks of consecutive steps, and settle in tasks all that a block decides.
+def _followed(chains: DataFrame) -> DataFrame:
+    """Move each step's one ``parent`` up to the first that has no row here, or to null.
 
-    A settled step keeps one link, from the start. If steps are numbered roughly in the order in
-    which they run, a pass gets through a whole block, however many levels that is.
+    ``from_start`` and ``from_parent`` are the step's distances and are kept true. Strides double,
+    and every pass brings some step to its end unless only cycles are left. Steps on or behind those
+    keep a parent that has a row, and their distances stop growing with the loop.
     """
-    sizes = _of_open_steps(links, "left_semi").groupBy(STEP).count()
-    sizes = checkpoint(sizes.where(F.col("count") <= in_task.MAX_LINKS))
-    placed = with_running_total(sizes, "before", "count", [UNIT], ["step"])
-    block = F.floor(F.coalesce("before", F.lit(0)) / in_task.MAX_LINKS).alias("block")
-    in_blocks = join_lookup(links, placed.select(*STEP, block), STEP)
-    solved = in_task.solve_units(in_blocks, in_task.longest_chains, "block")
-    settled = checkpoint(solved.where(all_present("length")))
-    starts = settled.select(*STEP, F.lit(START).alias("parent"), F.col("length").alias("weight"))
-    return join_lookup(links, settled, STEP, "left_anti").unionByName(starts)
-
+    table, unfinished = LoopTable(), None
+    chains = table.save(chains)
+    while True:
+        onward = chains.select(
+            UNIT,
+            F.col("step").alias("parent"),
+            F.struct("from_start", "parent", "from_parent").alias("next"),
+        )
+        moved, so_far = F.col("next").isNotNull(), F.col("from_parent")
+        chains = table.save(
+            join_lookup(chains, onward, PARENT, "left").select(
+                *STEP,
+                F.greatest("from_start", so_far + F.col("next.from_start")).alias("from_start"),
+                F.when(moved, F.col("next.parent")).otherwise(F.col("parent")).alias("parent"),
+                (so_far + F.when(moved, F.col("next.from_parent")).otherwise(0)).alias("from_parent"),
+                F.col("next.parent").isNotNull().alias("unfinished"),
+            )
+        )
+        before, unfinished = unfinished, chains.where("unfinished").count()
+        if unfinished in (0, before):
+            return chains
 
-def _bypass_simple_parents(links: DataFrame) -> DataFrame:
-    """Replace each link to a parent that waits for at most one step by that parent's own links.
 
-    Chain lengths stay the same, and the number of links between steps never grows.
-    """
-    waits = _waits()
-    simple = (
-        links.groupBy(STEP)
-        .agg(
-            F.count_if(waits).alias("waits_for"),
-            F.max(F.when(~waits, F.col("weight"))).alias("from_start"),
-            F.max(F.when(waits, F.col("parent"))).alias("next"),
-            F.max(F.when(waits, F.col("weight"))).alias("from_next"),
-        )
-        .where(F.col("waits_for") <= 1)
-    )
+def _bypassed(links: DataFrame, chains: DataFrame) -> DataFrame:
+    """Replace each link to a step of ``chains`` by links to where that step's chain begins."""
 
-    def link(exists: Column, parent: Column, extra: Column) -> Column:
-        # Weights double without end on a cycle, where they are never read.
-        weight = F.try_add("weight", extra)
-        return F.when(exists, F.struct(parent.cast("long").alias("parent"), weight.alias("weight")))
+    def link(parent: Column, extra: Column) -> Column:
+        weight = F.col("weight") + extra
+        return F.when(weight.isNotNull(), F.struct(parent.alias("parent"), weight.alias("weight")))
 
+    beginnings = _of_parent(chains.withColumnRenamed("parent", "beginning"))
     replacements = F.array(
-        link(F.col("waits_for").isNull(), F.col("parent"), F.lit(0)),
-        link(all_present("from_start"), F.lit(START), F.col("from_start")),
-        link(all_present("next"), F.col("next"), F.col("from_next")),
+        link(F.col("parent"), F.when(F.col("unfinished").isNull(), 0)),
+        link(F.lit(START).cast("long"), F.col("from_start")),
+        link(F.col("beginning"), F.col("from_parent")),
     )
     return (
-        join_lookup(links, _of_parent(simple), PARENT, "left")
+        join_lookup(links, beginnings, PARENT, "left")
         .select(*STEP, F.inline(F.array_compact(replacements)))
         .groupBy(*STEP, "parent")
         .agg(F.max("weight").alias("weight"))
     )
 
 
+def _settle(links: DataFrame) -> DataFrame:
+    """Each step's ``length``, found by solving blocks of steps in tasks until none gets further.
+
+    The links are written once. A pass solves only the blocks that wait for a step which the pass
+    before settled, and writes only the steps that it settles itself.
+    """
+    if in_task.oversized_units(links).isEmpty():
+        return save(in_task.solve_units(links, in_task.longest_chains))
+    links, settled = save(_in_blocks(links)), GrowingTable()
+    due = links.withColumn("length", F.lit(None).cast("long"))
+    while True:
+        # A settled parent counts as the start. A step with too many parents for a task waits for
+        # itself in their place, for as long as any of them is open.
+        parent = F.when(all_present("length") | ~_waits(), START).when(F.col("heavy"), F.col("step"))
+        posed = due.groupBy(*STEP, "block", parent.otherwise(F.col("parent")).alias("parent")).agg(
+            F.max(F.col("weight") + F.coalesce("length", F.lit(0))).alias("weight")
+        )
+        solved = in_task.solve_units(posed, in_task.longest_chains, "block")
+        frontier = settled.add(solved.where(all_present("length")))
+        if frontier.isEmpty():
+            return save(links.select(STEP).distinct().join(settled.read(), STEP, "left"))
+        woken = join_lookup(links, _of_parent(frontier), PARENT, "left_semi")
+        blocks = join_lookup(woken, frontier, STEP, "left_anti").select(_BLOCK).distinct()
+        due = (
+            join_lookup(links, blocks, _BLOCK, "left_semi")
+            .transform(join_lookup, settled.read(), STEP, "left_anti")
+            .transform(join_lookup, _of_parent(settled.read()), PARENT, "left")
+        )
+
+
+def _in_blocks(links: DataFrame) -> DataFrame:
+    """Add each step's ``block``, of a size that a task can solve, and whether it is ``heavy``.
+
+    Blocks hold steps of about the same depth, so that a pass gets through many levels. Depth is
+    estimated along one parent per step: that with the fewest children, since a parent of many tends
+    to be a shortcut. A poor estimate costs only passes.
+    """
+    children = links.groupBy(PARENT).agg(F.count("*").alias("children"))
+    choice = F.when(_waits(), F.struct(-F.col("children"), "parent"))
+    steps = save(
+        join_lookup(links, children, PARENT)
+        .groupBy(STEP)
+        .agg(F.count("*").alias("size"), F.max(choice)["parent"].alias("parent"))
+    )
+    is_root, heavy = F.col("parent").isNull(), F.col("size") > in_task.MAX_LINKS
+    hops = {"from_start": F.when(is_root, 1).cast("long"), "from_parent": F.lit(1).cast("long")}
+    depths = _followed(steps.withColumns(hops)).select(*STEP, "from_start")
+    sized = save(steps.join(depths, STEP).withColumn("heavy", heavy))
+    size = F.when(heavy, 2).otherwise(F.col("size"))
+    placed = with_running_total(sized, "before", size, [UNIT], ["from_start", "step"])
+    block = F.floor(F.coalesce("before", F.lit(0)) / in_task.MAX_LINKS).alias("block")
+    return join_lookup(links, placed.select(*STEP, block, "heavy"), STEP)
+
+
 def _groups_by_labels(links: DataFrame) -> DataFrame:
     """Label each step with the first step above it and the first below it, itself included.
 

@@ -19,7 +19,7 @@ Links = list[tuple[int, ...]]
 Solver = Callable[[Links], Iterable[tuple]]
 
 # The largest unit that one task solves. Its bit masks stay under about 200 MB. Chain lengths need
-# no masks, and ``by_joins`` may hand over up to three times as many links for them.
+# no masks, and ``by_joins`` may hand over up to twice as many links for them.
 MAX_LINKS = 25_000
 _ROWS_PER_BATCH = 10_000
 

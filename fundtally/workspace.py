@@ -61,6 +61,25 @@ class LoopTable:
         return saved
 
 
+class GrowingTable:
+    """What the passes of an iterative job have found. A pass writes only its own rows."""
+
+    def __init__(self) -> None:
+        self._paths: list[str] = []
+        self._latest: DataFrame | None = None
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and return them as read back."""
+        folder = new_folder(rows.sparkSession, "part")
+        self._latest = _written(rows, folder)
+        self._paths.append(folder.path)
+        return self._latest
+
+    def read(self) -> DataFrame:
+        """The rows of all passes, of which there must have been one."""
+        return self._latest.sparkSession.read.schema(self._latest.schema).parquet(*self._paths)
+
+
 def _written(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
     rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

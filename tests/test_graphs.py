@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from fundtally.graphs import START, in_task, units
 from fundtally.graphs.components import connected_components
 from fundtally.operators import dependencies
-from fundtally.workspace import LoopTable
+from fundtally.workspace import GrowingTable, LoopTable
 from tests import tables
 from tests.compare import in_order, rows
 
@@ -107,8 +107,9 @@ def test_by_joins(spark, small_tasks, question):
 @pytest.fixture
 def passes(monkeypatch):
     """Grows by one entry for every pass of a loop."""
-    seen, save = [], LoopTable.save
-    monkeypatch.setattr(LoopTable, "save", lambda *given: seen.append(1) or save(*given))
+    seen, save, add = [], LoopTable.save, GrowingTable.add
+    monkeypatch.setattr(GrowingTable, "add", lambda *given: seen.append("settling") or add(*given))
+    monkeypatch.setattr(LoopTable, "save", lambda *given: seen.append("doubling") or save(*given))
     return seen
 
 
@@ -124,7 +125,28 @@ def test_a_deep_tangled_unit_is_settled_block_by_block(spark, monkeypatch, passe
     braid = {(1, step, max(step - back, 0), 1) for step in range(1, 601) for back in (1, 2, 3)}
     lengths = units.longest_chains(links_frame(spark, sorted(braid)))
     assert rows(lengths, "step", "length") == [(step, step) for step in range(1, 601)]
-    assert len(passes) <= 9
+    assert passes.count("settling") <= 9
+
+
+def test_a_deep_unit_with_a_cycle_shuffled_numbers_and_large_weights(spark, passes):
+    draw = random.Random(5)
+    numbers = draw.sample(range(1, 10**6), 12_501)
+    layers = [[START] * 3, *[numbers[start : start + 50] for start in range(0, 12_500, 50)]]
+    links = {
+        (step, parent): draw.randrange(10**12)
+        for above, layer in zip(layers, layers[1:])
+        for step in layer
+        for parent in draw.sample(above, 3)
+    }
+    links |= {(numbers[-1], numbers[-1]): 10**12, (layers[245][0], layers[248][0]): 10**12}
+    links |= {(layers[248][0], layers[245][0]): 10**12}
+    weighted = [(*link, weight) for link, weight in links.items()]
+    assert len(weighted) > in_task.MAX_LINKS
+    lengths = units.longest_chains(links_frame(spark, [(1, *link) for link in weighted]))
+    expected = in_order(in_task.longest_chains(weighted))
+    assert rows(lengths, "step", "length") == expected
+    assert 2 < sum(length is None for _, length in expected) < 300
+    assert passes.count("settling") <= 4 and len(passes) <= 18
 
 
 def test_a_small_cycle_in_a_large_unit(spark, small_tasks):
