@@ -24,13 +24,17 @@ class Folder:
         return self._system.makeQualified(self._path).toString()
 
     @property
-    def absolute_path(self) -> str:
-        """The absolute path without scheme and host."""
-        return self._system.makeQualified(self._path).toUri().getPath()
+    def escaped_uri(self) -> str:
+        """The ``uri`` with spaces and other special characters percent-encoded."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def create(self) -> None:
+        if not self._system.mkdirs(self._path):
+            raise OSError(f"could not create {self.path}")
+
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
@@ -70,5 +74,5 @@ class ScratchFolder(Folder):
 
     def remove_at_exit(self) -> None:
         """Create the folder, and have it removed when the application ends."""
-        self._system.mkdirs(self._path)
+        self.create()
         self._system.deleteOnExit(self._path)

@@ -8,7 +8,6 @@ A table takes one writer at a time, on a file system that renames folders atomic
 
 import re
 from collections.abc import Sequence
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -24,6 +23,8 @@ COMPACT_AFTER_CHANGES = 16
 COMPACT_AFTER_SHARE = 0.25
 
 _COMMIT_NAME = re.compile(r"commit=(\d{10})-(append|merge|full)-([\w.-]+)", re.ASCII)
+# A change that draws ids notes the highest id before it, in a subfolder that readers ignore.
+_EARLIER_IDS = "_ids-after-"
 
 
 class _Commit(NamedTuple):
@@ -78,24 +79,31 @@ class StoredTable:
         commits = self._commits()
         if before is not None:
             commits = commits[: [commit.label for commit in commits].index(before)]
-        base, pending = _base_and_pending(commits)
-        if not pending:
-            return self._scan(base).select(self.schema.names)
-
-        changes = self._scan(pending)
-        untouched = self._scan(base).join(changes.select(self.key), self.key, "left_anti")
-        if len(pending) > 1:
-            newest = F.max_by(F.struct(*changes.drop(*self.key).columns), "commit")
-            changes = changes.groupBy(self.key).agg(newest.alias("row")).select(*self.key, "row.*")
-        return untouched.unionByName(changes.where(~F.col("_deleted"))).select(self.schema.names)
+        commits = _current(commits)
+        merges = [commit for commit in commits if commit.kind == "merge"]
+        # Only rows older than the last merge can be outdated. The others are a plain scan.
+        last = commits.index(merges[-1]) if merges else 0
+        rows = self._scan(commits[last:])
+        if last:
+            older, changed = self._scan(commits[:last]), self._scan(merges)
+            same_key = [older[name].eqNullSafe(changed[name]) for name in self.key]
+            outdated = [*same_key, older["commit"] < changed["commit"]]
+            rows = older.join(changed, outdated, "left_anti").unionByName(rows)
+        return (rows.where(~F.col("_deleted")) if merges else rows).select(self.schema.names)
 
     def written(self, label: str) -> DataFrame:
         """The rows that one change added or replaced."""
         commits = [commit for commit in self._commits() if commit.label == label]
         return self._scan(commits).where(~F.col("_deleted")).select(self.schema.names)
 
+    def last_written(self) -> Folder:
+        """The Parquet files of the last change, which after ``replace`` are the whole table."""
+        if not (commits := self._commits()):
+            raise LookupError(f"nothing has been written to {self.folder.path}")
+        return self.folder / commits[-1].name
+
     def append(self, label: str, rows: DataFrame) -> None:
-        """Add rows."""
+        """Add rows, whose keys the table must not have."""
         self._commit("append", label, rows)
 
     def replace(self, label: str, rows: DataFrame) -> None:
@@ -112,9 +120,11 @@ class StoredTable:
         if not self.key:
             raise ValueError(f"{self.folder.path} has no key to merge by")
         self._commit("merge", label, self._no_rows() if rows is None else rows, removed)
-        base, pending = _base_and_pending(self._commits())
-        many = len(pending) >= COMPACT_AFTER_CHANGES
-        if many and self._size(pending) >= COMPACT_AFTER_SHARE * self._size(base):
+        current = _current(self._commits())
+        merges = [commit for commit in current if commit.kind == "merge"]
+        base = [commit for commit in current if commit.kind != "merge"]
+        many = len(merges) >= COMPACT_AFTER_CHANGES
+        if many and self._size(merges) >= COMPACT_AFTER_SHARE * self._size(base):
             self.replace(self.next_label("compacted"), self.read())
 
     def _size(self, commits: list[_Commit]) -> int:
@@ -152,22 +162,35 @@ class StoredTable:
             written = written.union(deleted.withColumn("_deleted", F.lit(True)))
         if self.partition_by:
             written = written.hint("rebalance", *self.partition_by)
+        highest = None
         if "id" in self.schema.names and "id" not in rows.columns:
             # Ids are drawn after the last shuffle, so a retried task renumbers only its own rows.
-            highest = self._scan(commits).agg(F.max("id")).first()[0] if commits else None
-            new_id = F.monotonically_increasing_id() + (highest or 0) + 1
+            highest = self._highest_id(commits)
+            new_id = F.monotonically_increasing_id() + highest + 1
             written = written.withColumn("id", F.coalesce("id", new_id))
-        writer = written.write.partitionBy(self.partition_by)
-        self.folder.stage(writer.parquet).move_to(self.folder / name)
+        staged = self.folder.stage(written.write.partitionBy(self.partition_by).parquet)
+        if highest is not None:
+            (staged / f"{_EARLIER_IDS}{highest}").create()
+        staged.move_to(self.folder / name)
+
+    def _highest_id(self, commits: list[_Commit]) -> int:
+        """The highest id ever used. Only the changes since ids were last drawn are read."""
+        recent, noted = [], []
+        for commit in reversed(commits):
+            recent.append(commit)
+            names = (self.folder / commit.name).names()
+            noted = [int(n.removeprefix(_EARLIER_IDS)) for n in names if n.startswith(_EARLIER_IDS)]
+            if noted:
+                break
+        scanned = self._scan(recent).agg(F.max("id")).first()[0] if recent else None
+        return max([scanned or 0, *noted])
 
 
 def _next_number(commits: list[_Commit]) -> int:
     return commits[-1].number + 1 if commits else 0
 
 
-def _base_and_pending(commits: list[_Commit]) -> tuple[list[_Commit], list[_Commit]]:
-    """The commits from the last full copy on, split at the first merge."""
+def _current(commits: list[_Commit]) -> list[_Commit]:
+    """The commits from the last full copy on."""
     full = [place for place, commit in enumerate(commits) if commit.kind == "full"]
-    current = commits[max(full, default=0) :]
-    base = list(takewhile(lambda commit: commit.kind != "merge", current))
-    return base, current[len(base) :]
+    return commits[max(full, default=0) :]

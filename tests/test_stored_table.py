@@ -1,9 +1,12 @@
+import re
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from fundtally.schemas import LONG, TEXT, schema
-from fundtally.sources import stored_table
-from tests.compare import rows
+from fundtally.sources import pruning, stored_table
+from tests.compare import plan_of, rows
 
 COLUMNS = schema(id=LONG, part=LONG, text=TEXT)
 
@@ -48,6 +51,36 @@ def test_omitted_columns_are_null_and_drawn_ids_are_never_reused(spark, table, m
     assert all(number > 50 and text is None for number, text in stored)
 
 
+def test_ids_are_drawn_without_reading_old_changes(spark, table):
+    for label in "ab":
+        table.append(label, spark.range(5).toDF("part"))
+    for file in Path(table.folder.path).glob("*-a/*/*.parquet"):
+        file.write_text("made unreadable for the test")
+    table.append("c", spark.range(5).toDF("part"))
+    assert rows(table.written("c"), "id")[0] > rows(table.written("b"), "id")[-1]
+
+
+def test_after_a_merge_filters_prune_and_later_appends_are_only_scanned(table, make):
+    table.append("first", make((1, 1, "one"), (2, 2, "two")))
+    table.merge("edit", make((1, 1, "new")))
+    table.append("later", make((3, 1, "three")))
+    wanted = table.read().where("part = 1")
+    assert rows(wanted, "text") == [("new",), ("three",)]
+    joined, plain = plan_of(wanted).split("\n   +- ")
+    assert "LeftAnti" in joined and "Join" not in plain and "Exchange" not in plain
+    assert all(re.search(r"PartitionFilters: \[isnotnull\(part#", side) for side in (joined, plain))
+
+
+@pytest.mark.parametrize(("listed", "parts"), [(3, [None, 2, 4]), (2, [None, 2, 3, 4])])
+def test_a_batch_reads_only_the_partitions_that_it_touches(table, make, monkeypatch, listed, parts):
+    monkeypatch.setattr(pruning, "MAX_LISTED", listed)
+    table.append("a", make(*[(part, part, "old") for part in (None, 1, 2, 3, 4, 5)]))
+    for file in Path(table.folder.path).glob("*/part=[15]/*.parquet"):
+        file.write_text("made unreadable for the test")
+    touched = pruning.touched_by(make((7, 2, ""), (8, 4, ""), (9, None, "")), "part")
+    assert rows(table.read().where(touched), "id") == list(zip(parts))
+
+
 def test_a_failed_write_leaves_the_old_table(spark, table, make):
     table.append("a", make((1, 1, "old")))
     text = F.when(F.col("id") == 7, F.raise_error("made-up failure")).otherwise("new")
