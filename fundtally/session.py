@@ -12,6 +12,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Parquet grows several times over in memory; this keeps Spark from broadcasting too much.
     "spark.sql.sources.fileCompressionFactor": "4",
+    # No quote or position is ever too late, so stream state only grows and must not fill the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the source line of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -26,6 +31,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("fundtally").config(conf=conf).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """The tasks for work whose cost is not in its input bytes, by which Spark would merge them."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, 2 * spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def temporary_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
     """Give a session setting another value for the length of a ``with`` block."""
