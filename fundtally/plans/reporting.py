@@ -12,7 +12,7 @@ from fundtally.plans import loading, rankings
 from fundtally.sources.file_system import Folder
 from fundtally.sources.report_export import ReportExport
 from fundtally.sources.store import Store
-from fundtally.workspace import checkpoint
+from fundtally.workspace import save
 
 
 def reconcile(
@@ -90,7 +90,7 @@ def _report(
     differences = reconcile(store, positions, feed, run_time, write)
     export = ReportExport(Folder(store.spark, output_dir), run_time)
     if not export.exists():
-        export.write(differences if write else checkpoint(differences))
+        export.write(differences if write else save(differences))
     rankings.deliver(store, run_stamp(run_time), positions)
 
 

@@ -20,7 +20,7 @@ from fundtally.queries.inputs import (
 )
 from fundtally.sources.file_system import Folder
 from fundtally.sources.report_export import ReportExport
-from fundtally.workspace import checkpoint, new_folder
+from fundtally.workspace import new_folder, save
 
 
 def reconcile_prices(
@@ -40,8 +40,8 @@ def export_reconciliation_reports(
 ) -> DataFrame:
     """Export one titled report per fund, asset class and instrument, and return the manifest."""
     export = ReportExport(Folder(spark, _output(spark, output_dir)), run_time)
-    export.write(checkpoint(reconcile_prices(spark, data_dir, run_time)))
-    return export.manifest()
+    export.write(save(reconcile_prices(spark, data_dir, run_time)))
+    return export.manifest().drop("parts")
 
 
 def run_reconciliation(

@@ -3,22 +3,25 @@
 A run's folder holds::
 
     reports/fund_folder=<fund>/asset_class=<Equities or Bonds>/part-*.csv
-    manifest/    one row per fund, asset class and instrument: its name, title and extent
+    manifest/    one row per fund, asset class and instrument: its name, title, extent and parts
 
-Within a fund and class, each instrument's rows stand together and in date order.
+Within a fund and class, the files in turn hold each instrument's rows together and in date order.
+Any report may continue in the next file, so that no task has to write all of it. Its ``parts`` in
+the manifest name its files in order, each with the number of the report's rows in it.
 """
 
+import math
 from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from fundtally.functions import labels
 from fundtally.functions.dates import parse_report_day, run_stamp
-from fundtally.operators.skew import join_lookup
 from fundtally.schemas import DATE, LONG, PRICE_DIFFERENCES, TEXT, schema
-from fundtally.session import temporary_setting
+from fundtally.session import task_count, temporary_setting
 from fundtally.sources.file_system import Folder
 
 MANIFEST = schema(
@@ -30,12 +33,14 @@ MANIFEST = schema(
     row_count=LONG,
     first_date=DATE,
     last_date=DATE,
+    parts=ArrayType(schema(part=LONG, file=TEXT, row_count=LONG)),
 )
 
-# A longer report may continue in the folder's next file, so that no task writes all of it.
-MAX_UNSPLIT_ROWS = 50_000
+# A file with line breaks in its cells is read by one task, and a spreadsheet holds little more.
+MAX_FILE_ROWS = 1_000_000
 
 _REPORT = ["fund", "security_type", "instrument_id"]
+_FILE_NUMBERS = r"/part-(\d+)-[^/]*[.-]c(\d+)\.csv$"
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _WRITE_OPTIONS = {
     **_DIALECT,
@@ -79,47 +84,55 @@ class ReportExport:
         return self.output.spark.read.schema(MANIFEST).parquet(f"{self.folder.path}/manifest")
 
     def _write(self, differences: DataFrame, path: str) -> None:
-        order = F.struct(parse_report_day("datetime"), "position_id")
-        long_reports = differences.groupBy(_REPORT).count().where(F.col("count") > MAX_UNSPLIT_ROWS)
-        order_if_long = F.when(F.col("count").isNotNull(), order)
         folders = {
             "fund_folder": labels.folder_name("fund"),
             "asset_class": labels.asset_class("security_type"),
         }
+        order = [*folders, "instrument_id", "day", "position_id"]
+        tasks = max(task_count(self.output.spark), math.ceil(differences.count() / MAX_FILE_ROWS))
         (
-            join_lookup(differences, long_reports, _REPORT, "left")
-            .repartitionByRange(self._writing_tasks(), *_REPORT, order_if_long)
-            .withColumns({**folders, "order": order})
-            .sortWithinPartitions(*folders, "instrument_id", "order")
+            differences.withColumns({**folders, "day": parse_report_day("datetime")})
+            .repartitionByRange(tasks, *order)
+            .sortWithinPartitions(*order)
             .select(*PRICE_DIFFERENCES.names, *folders)
             .write.partitionBy(*folders)
-            .options(**_WRITE_OPTIONS)
+            .options(maxRecordsPerFile=MAX_FILE_ROWS, **_WRITE_OPTIONS)
             .csv(f"{path}/reports")
         )
         self._manifest(self._read_rows(path)).write.parquet(f"{path}/manifest")
 
-    def _writing_tasks(self) -> int:
-        """Spark would merge small partitions by their bytes, but here the cost is in the files."""
-        spark = self.output.spark
-        shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return max(shuffle_partitions, 2 * spark.sparkContext.defaultParallelism)
-
     def _manifest(self, exported: DataFrame) -> DataFrame:
         """Made from the files as read back, so it shows what a reader will find."""
-        file = F.col("_metadata.file_name")
-        place = F.struct(F.length(file), file, F.monotonically_increasing_id())
+        day, line = parse_report_day("datetime"), F.monotonically_increasing_id()
+        parts = (
+            exported.withColumns({"day": day, "line": line, "uri": F.col("_metadata.file_path")})
+            .groupBy(*_REPORT, "uri")
+            .agg(
+                F.min_by("security_name", "line").alias("first_name"),
+                F.count("*").alias("rows"),
+                F.min("day").alias("first_date"),
+                F.max("day").alias("last_date"),
+            )
+        )
+        # Spark numbers a file by the task that wrote it, and then within that task.
+        turn = F.array(*[F.regexp_extract("uri", _FILE_NUMBERS, n).cast("long") for n in (1, 2)])
+        relative = F.replace(F.substring_index("uri", "/", -4), F.lit("+"), F.lit("%2B"))
+        part = F.struct(turn, F.url_decode(relative).alias("file"), "rows")
+        numbered = F.transform(
+            F.sort_array(F.collect_list(part)),
+            lambda part, place: F.struct(place + 1, part["file"], part["rows"]),
+        )
         name = labels.report_name("security_type", "fund", "instrument_id", self.run_time)
-        title = labels.report_title("security_type", F.min_by("security_name", "place"))
         return (
-            exported.withColumns({"day": parse_report_day("datetime"), "place": place})
-            .groupBy(_REPORT)
+            parts.groupBy(_REPORT)
             .agg(
                 labels.asset_class("security_type").alias("asset_class"),
                 name.alias("report_name"),
-                title.alias("title"),
-                F.count("*").alias("row_count"),
-                F.min("day").alias("first_date"),
-                F.max("day").alias("last_date"),
+                labels.report_title("security_type", F.min_by("first_name", turn)).alias("title"),
+                F.sum("rows").alias("row_count"),
+                F.min("first_date").alias("first_date"),
+                F.max("last_date").alias("last_date"),
+                numbered.cast(MANIFEST["parts"].dataType).alias("parts"),
             )
             .select(MANIFEST.names)
         )

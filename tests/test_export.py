@@ -32,13 +32,14 @@ def differences(spark, holdings, run_time=RUN):
 
 def files_of(export):
     """The (instrument, date) pairs of each exported file, in the order of the file names."""
-    contents = []
+    contents = {}
     for path in sorted(Path(export.folder.path).rglob("*.csv")):
         with path.open(newline="") as text:
             lines = list(csv.DictReader(text))
         assert list(lines[0]) == PRICE_DIFFERENCES.names
         days = [datetime.strptime(line["datetime"], "%Y-%b-%d") for line in lines]
-        contents.append([(line["instrument_id"], day) for line, day in zip(lines, days)])
+        name = str(path.relative_to(export.folder.path))
+        contents[name] = [(line["instrument_id"], day) for line, day in zip(lines, days)]
     return contents
 
 
@@ -59,23 +60,21 @@ def test_every_value_reads_back_unchanged(spark, output):
     assert titles == {text: f"Name: {text} (Equity)" for text in texts}
 
 
-def test_a_report_stays_in_one_file_in_date_order(spark, output):
+@pytest.mark.parametrize("file_rows", [report_export.MAX_FILE_ROWS, 7])
+def test_the_manifest_leads_to_the_parts_of_every_report(spark, output, monkeypatch, file_rows):
+    monkeypatch.setattr(report_export, "MAX_FILE_ROWS", file_rows)
+    symbols = [f"S{number:02}" for number in range(40)] + ["S20"] * 40
     export = ReportExport(output, RUN)
-    export.write(differences(spark, [("F", f"S{number:02}", "name") for number in range(40)]))
+    export.write(differences(spark, [("F+ 1%/a", symbol, "name") for symbol in symbols]))
     files = files_of(export)
-    lines = [line for file in files for line in file]
-    assert len(lines) == 200 and lines == sorted(lines)
-    assert sum(len({instrument for instrument, _ in file}) for file in files) == 40
-
-
-def test_a_long_report_is_shared_between_files_in_order(spark, output, monkeypatch):
-    monkeypatch.setattr(report_export, "MAX_UNSPLIT_ROWS", 10)
-    export = ReportExport(output, RUN)
-    export.write(differences(spark, [("F", "S", "name")] * 40))
-    files = files_of(export)
-    lines = [line for file in files for line in file]
-    assert len(lines) == 200 and lines == sorted(lines)
-    assert max(map(len, files)) < 100
+    lines = [line for file in files.values() for line in file]
+    assert len(lines) == 400 and lines == sorted(lines)
+    assert max(map(len, files.values())) <= min(file_rows, 99)
+
+    for symbol, parts in rows(export.manifest(), "instrument_id", "parts"):
+        counts = {name: sum(line[0] == symbol for line in file) for name, file in files.items()}
+        expected = enumerate(((name, count) for name, count in counts.items() if count), start=1)
+        assert [(part["part"], (part["file"], part["row_count"])) for part in parts] == [*expected]
 
 
 def test_a_rerun_replaces_only_its_own_output(spark, output):
