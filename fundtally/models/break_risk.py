@@ -25,7 +25,6 @@ from fundtally.workspace import checkpoint
 _LEVELS = {"fund": ["fund"], "instrument": INSTRUMENT, "holding": ["fund", *INSTRUMENT]}
 # A month counts this much of the month after it.
 _MEMORY = 0.6
-_FIT_MONTHS = 3
 # A record starts from this many imagined rows with this break rate.
 _PRIOR_ROWS, _PRIOR_RATE = 0.3, 0.1
 
@@ -70,21 +69,28 @@ def examples(positions: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def train(rows: DataFrame, cutoff: date) -> BreakModel:
-    """Learn from the ``examples`` dated before ``cutoff``."""
-    past = rows.where(F.col("datetime") < cutoff)
-    fit_from = F.add_months(F.lit(cutoff), -_FIT_MONTHS)
-    record_then = checkpoint(_record(past, fit_from))
-    recent = _with_rates(past.where(F.col("datetime") >= fit_from), record_then)
-    # Rows with nearly equal features are pooled, so the passes of the fit read little.
-    coarse = F.array(*[F.rint(feature * 4) / 4 for feature in _features()])
-    pooled = recent.groupBy("label", coarse.alias("features")).count()
+def train(rows: DataFrame, cutoff: date, fit_months: int = 3) -> BreakModel:
+    """Learn from the ``examples`` dated before ``cutoff``, all of which enter the record.
+
+    The regression is fitted on the last ``fit_months`` months that have examples, or on the later
+    half if that is less, with the record of the months before. A single month is halved by id.
+    """
+    past, month = rows.where(F.col("datetime") < cutoff), month_number("datetime")
+    months = sorted(past.agg(F.collect_set(month)).first()[0]) or [0]
+    if fitted := min(fit_months, len(months) // 2):
+        is_recent = month >= months[-fitted]
+    else:
+        is_recent = F.xxhash64("position_id") < 0
+    record_then = checkpoint(_record(past.where(~is_recent), months[-fitted - 1]))
+    recent = _with_rates(past.where(is_recent), record_then)
+    # Rows with equal features are pooled, so the passes of the fit read less.
+    pooled = recent.groupBy("label", F.array(*_features()).alias("features")).count()
     pooled = checkpoint(pooled.withColumn("features", array_to_vector("features")))
     # One blank row of each outcome keeps the fit defined when the past shows only one or none.
     blank = _vector([F.lit(0.0) for _ in _features()])
     blanks = rows.sparkSession.range(0, 2, 1, 1).select("id", blank, F.lit(1))
     fit = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4, maxIter=30)
-    return BreakModel(fit.fit(pooled.union(blanks)), _record(past, F.lit(cutoff)))
+    return BreakModel(fit.fit(pooled.union(blanks)), _record(past, months[-1]))
 
 
 def _judged_quotes(feed: DataFrame) -> DataFrame:
@@ -108,13 +114,11 @@ def _judged_quotes(feed: DataFrame) -> DataFrame:
     return months.withColumns(marks)
 
 
-def _record(rows: DataFrame, until: Column) -> DataFrame:
-    """Each holding's rows and breaks before a day, with older months counting for less."""
-    weight = F.pow(F.lit(_MEMORY), month_number(until) - month_number("datetime") - 1)
-    return (
-        rows.where(F.col("datetime") < until)
-        .groupBy(_LEVELS["holding"])
-        .agg(F.sum(weight).alias("rows"), F.sum(weight * F.col("label")).alias("breaks"))
+def _record(rows: DataFrame, last_month: int) -> DataFrame:
+    """Each holding's rows and breaks, with months before the last counting for less."""
+    weight = F.pow(F.lit(_MEMORY), last_month - month_number("datetime"))
+    return rows.groupBy(_LEVELS["holding"]).agg(
+        F.sum(weight).alias("rows"), F.sum(weight * F.col("label")).alias("breaks")
     )
 
 

@@ -25,22 +25,22 @@ def asset_mix(positions: DataFrame) -> DataFrame:
 
 
 def cluster_funds(positions: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
-    """The ``asset_mix`` with each fund's k-means ``cluster``, from the best of several starts.
-
-    The fit sees the funds pooled by whole percentage points. That leaves about 5,000 weighted
-    points at most, so its passes cost the same for any number of funds.
-    """
+    """The ``asset_mix`` with each fund's k-means ``cluster``, from the best of several starts."""
     mix = checkpoint(asset_mix(positions))
     pooled = checkpoint(
-        mix.groupBy(F.round("equity_share", 2), F.round("bond_share", 2))
-        .agg(F.array(*map(F.avg, _SHARES)).alias("mix"), F.count("*").alias("funds"))
+        mix.groupBy(F.array(*_SHARES).alias("mix"))
+        .agg(F.count("*").alias("funds"))
         .orderBy("mix")
         .select(array_to_vector("mix").alias("features"), "funds")
     )
     k = min(clusters, pooled.count())
     if k < 2:
         return mix.withColumn("cluster", F.lit(0))
-    k_means = KMeans(k=k, initSteps=k, maxIter=50, weightCol="funds", predictionCol="cluster")
+    # Centres have settled when they move little against the funds' own spread, however small.
+    spread = mix.agg(F.sqrt(sum(map(F.var_pop, _SHARES)))).first()[0]
+    k_means = KMeans(
+        k=k, initSteps=k, maxIter=50, tol=spread / 1000, weightCol="funds", predictionCol="cluster"
+    )
     models = [k_means.setSeed(seed).fit(pooled) for seed in range(starts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     points = mix.withColumn("features", array_to_vector(F.array(*_SHARES)))

@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fundtally.models import break_risk, price_estimates
+from fundtally.models import break_risk, fund_styles, price_estimates
 from fundtally.models.unusual_reports import score_reports
 from fundtally.queries import estimates, estimates_sql
 from fundtally.queries.inputs import read_feed, read_positions
 from fundtally.schemas import CASH, EQUITIES
+from fundtally.workspace import save
 from tests import tables
 from tests.compare import assert_matches_sql, rows, run_sql, tuples
 
@@ -143,6 +144,27 @@ def test_fund_styles_are_tight_clusters(spark, sample_dir):
     assert ((points - centres[clusters]) ** 2).sum() <= 0.2 * ((points - points.mean(0)) ** 2).sum()
 
 
+def test_tightly_packed_fund_mixes_are_still_told_apart(spark):
+    cash = {f"{group} {n}": 1 + 10 * group + n / 100 for group in range(4) for n in range(50)}
+    values = [(fund, *row) for fund in cash for row in [(EQUITIES, 1e4), (CASH, cash[fund])]]
+    held = [(*row, date(2024, 1, 31)) for row in values]
+    positions = tables.positions(spark, "fund financial_type market_value datetime", held)
+    found = rows(fund_styles.cluster_funds(positions), "fund", "cluster")
+    pairs = {(fund[0], cluster) for fund, cluster in found}
+    assert sorted(cluster for _, cluster in pairs) == [0, 1, 2, 3]
+
+
+@pytest.mark.parametrize("gap_from", [date(2024, 8, 1), date(2024, 2, 1)])
+def test_break_risk_beats_fund_rates_after_months_without_reports(spark, sample_dir, gap_from):
+    cutoff, day = date(2024, 11, 1), F.col("datetime")
+    positions = read_positions(spark, sample_dir).where((day < gap_from) | (day >= cutoff))
+    examples = save(break_risk.examples(positions, read_feed(spark, sample_dir)))
+    past = examples.where(day < cutoff).toPandas()
+    scored = break_risk.train(examples, cutoff).score(examples.where(day >= cutoff)).toPandas()
+    rates = scored.fund.map(past.groupby("fund").label.mean()).fillna(past.label.mean())
+    assert ((scored.probability - scored.label) ** 2).mean() < ((rates - scored.label) ** 2).mean()
+
+
 def test_planted_faults_are_the_only_unusual_reports(spark):
     faults = {
         "LOADED THRICE": ({"lines": 60}, "log_positions"),
