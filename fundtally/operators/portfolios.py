@@ -12,7 +12,12 @@ from fundtally.operators.positions import (
     is_known_security,
     latest_reports,
 )
-from fundtally.operators.similarity import group_equal_sets, pairs_near_the_best, similar_pairs
+from fundtally.operators.similarity import (
+    group_equal_sets,
+    pairs_near_the_best,
+    pairs_of_owners,
+    similar_pairs,
+)
 from fundtally.operators.skew import join_lookup
 from fundtally.schemas import BONDS, CASH, EQUITIES
 from fundtally.workspace import checkpoint
@@ -115,10 +120,7 @@ def fund_overlap(positions: DataFrame, threshold: float = 0.5, min_shared: int =
         F.col("size").alias("shared"),
         F.lit(1.0).alias("similarity"),
     )
-    pairs = similar_pairs(members, threshold, min_shared).unionByName(equal)
-    for side, fund in (("left", "one"), ("right", "other")):
-        owners = funds.select(F.col("first_owner").alias(side), F.col("owner").alias(fund))
-        pairs = join_lookup(pairs, owners, [side])
+    pairs = pairs_of_owners(similar_pairs(members, threshold, min_shared).unionByName(equal), funds)
     return pairs.where((F.col("left") != F.col("right")) | (F.col("one") < F.col("other"))).select(
         F.least("one", "other").alias("fund_a"),
         F.greatest("one", "other").alias("fund_b"),

@@ -10,14 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.operators.skew import join_lookup, with_row_number
+from fundtally.session import task_count
 from fundtally.workspace import checkpoint
 
 _OWNERS_PER_SALT = 1000
 _MAX_SALTS = 1000
 # Keeps floating point error from pruning a pair that lies exactly on the threshold.
 _SLACK = 1e-9
-# Sets that are nine tenths alike share at least one of these MinHash bands 99 times in 100.
-_BANDS, _HASHES_PER_BAND = 5, 4
+# The hashes in each MinHash band. Long bands find near copies, and short ones looser crowds.
+_BANDS = (4,) * 5 + (1,) * 8
+_OWNERS_PER_BLOCK = 500
 
 
 def group_equal_sets(members: DataFrame) -> DataFrame:
@@ -42,31 +44,73 @@ def similar_pairs(members: DataFrame, threshold: float, min_shared: int = 1) ->
     """
     if "side" not in members.columns:
         members = members.withColumns({"side": F.lit(True), "meets": F.lit([True])})
-    members = checkpoint(members)
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
-    frequencies = members.groupBy("token").agg(F.count("*").alias("frequency"))
-    shareable = join_lookup(members, frequencies.where(F.col("frequency") > 1), ["token"])
-    shareable = checkpoint(join_lookup(shareable, sizes, ["owner"]))
-    pairs = _compared(_candidates(shareable, threshold, min_shared), shareable)
-    return pairs.where((F.col("similarity") >= threshold) & (F.col("shared") >= min_shared))
+    search = F.struct(F.lit(threshold).alias("threshold"), "side", "meets")
+    return _search(members, F.array(search), min_shared).where(F.col("similarity") >= threshold)
 
 
 def pairs_near_the_best(members: DataFrame, threshold: float, tolerance: float) -> DataFrame:
     """Enough of the ``similar_pairs`` to give each set a partner within ``tolerance`` of its best.
 
-    A crowd of near copies has very many similar pairs. So each set is first compared with the
-    first set of its MinHash buckets. A match within ``tolerance`` of 1 cannot be much bettered, and
-    the full search leaves out the pairs of two sets that both have one.
+    A crowd of like sets has very many similar pairs. So each set is first compared with the first
+    set of its MinHash buckets. It then searches only for partners that better this match by about
+    the tolerance, and the prefix filter keeps the rest of its crowd out of that search.
     """
+    if tolerance <= 0:
+        return similar_pairs(members, threshold)
     members = checkpoint(members)
-    near_copies = _compared(_bucket_leaders(members), members)
-    near_copies = checkpoint(near_copies.where(F.col("similarity") > max(1 - tolerance, threshold)))
-    matched = near_copies.select(F.explode(F.array("left", "right")).alias("owner")).distinct()
-    sides = join_lookup(members, matched.withColumn("matched", F.lit(True)), ["owner"], "left")
-    searching = F.col("matched").isNull()
-    meets = F.when(searching, F.lit([True, False])).otherwise(F.lit([True]))
-    rest = similar_pairs(sides.withColumns({"side": searching, "meets": meets}), threshold)
-    return near_copies.unionByName(rest)
+    firsts = _compared(_bucket_leaders(members), members)
+    firsts = checkpoint(firsts.where(F.col("similarity") >= threshold))
+    # There is one search per level. A set seeks at its own, and can be found at all lower ones.
+    step = tolerance / 2
+    level = F.floor((F.max("similarity") - threshold) / step - _SLACK) + 2
+    levels = (
+        firsts.withColumn("owner", F.explode(F.array("left", "right")))
+        .groupBy("owner")
+        .agg(level.alias("level"))
+    )
+    own = F.coalesce("level", F.lit(0))
+    searches = F.transform(
+        F.sequence(F.lit(0), own),
+        lambda level: F.struct(
+            (threshold + level * step).alias("threshold"),
+            (level == own).alias("side"),
+            F.when(level == own, F.lit([True, False])).otherwise(F.lit([True])).alias("meets"),
+        ),
+    )
+    better = _search(join_lookup(members, levels, ["owner"], "left"), searches, min_shared=1)
+    return firsts.unionByName(better.where(F.col("similarity") >= threshold))
+
+
+def pairs_of_owners(pairs: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Add to pairs of sets each owner of the ``left`` as ``one`` and of the ``right`` as ``other``.
+
+    ``grouped`` comes from ``group_equal_sets``. Owners are gathered in blocks of bounded size, and
+    the pairs of blocks are dealt over all tasks before they are spelled out.
+    """
+    counts = grouped.groupBy("first_owner").count()
+    block = F.pmod(F.xxhash64("owner"), F.ceil(F.col("count") / _OWNERS_PER_BLOCK))
+    blocks = checkpoint(
+        join_lookup(grouped, counts, ["first_owner"])
+        .groupBy("first_owner", block)
+        .agg(F.sort_array(F.collect_list("owner")).alias("owners"))
+    )
+    tasks = task_count(pairs.sparkSession)
+    for side, owner in (("left", "one"), ("right", "other")):
+        owners = blocks.select(F.col("first_owner").alias(side), F.col("owners").alias(owner))
+        pairs = join_lookup(pairs, owners, [side])
+        pairs = pairs.repartition(tasks, "right", F.col("one")[0], F.col(owner)[0])
+    return pairs.withColumn("one", F.explode("one")).withColumn("other", F.explode("other"))
+
+
+def _search(members: DataFrame, searches: Column, min_shared: int) -> DataFrame:
+    """Compare the candidates of each set's ``searches``: ``threshold``, ``side`` and ``meets``."""
+    members = checkpoint(members)
+    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
+    frequencies = members.groupBy("token").agg(F.count("*").alias("frequency"))
+    shareable = join_lookup(members, frequencies.where(F.col("frequency") > 1), ["token"])
+    shareable = checkpoint(join_lookup(shareable, sizes, ["owner"]))
+    pairs = _compared(_candidates(shareable, searches, min_shared), shareable)
+    return pairs.where(F.col("shared") >= min_shared)
 
 
 def _hash(seed: int) -> Column:
@@ -99,8 +143,8 @@ def _as_pairs(rows: DataFrame) -> DataFrame:
 def _bucket_leaders(members: DataFrame) -> DataFrame:
     """Each set paired with the first set of each of its buckets."""
     bands = [
-        F.xxhash64(*[F.min(_hash(band + _BANDS * place)) for place in range(_HASHES_PER_BAND)])
-        for band in range(_BANDS)
+        F.xxhash64(*[F.min(_hash(band + len(_BANDS) * place)) for place in range(hashes)])
+        for band, hashes in enumerate(_BANDS)
     ]
     buckets = (
         members.groupBy("owner")
@@ -111,10 +155,12 @@ def _bucket_leaders(members: DataFrame) -> DataFrame:
     return _as_pairs(join_lookup(buckets, leaders, ["bucket"]).where(F.col("a") != F.col("b")))
 
 
-def _candidates(shareable: DataFrame, threshold: float, min_shared: int) -> DataFrame:
-    """Pairs of a smaller ``left`` and a larger ``right`` set that may reach the threshold."""
+def _candidates(shareable: DataFrame, searches: Column, min_shared: int) -> DataFrame:
+    """Pairs of a smaller ``left`` and a larger ``right`` set that may reach a search's threshold."""
     # If a token is the rarest that two sets share, they share at most it and the commoner ones.
     ranked = with_row_number(shareable, "at_most", ["owner"], [-F.col("frequency"), "token"])
+    ranked, threshold = ranked.withColumn("search", F.explode(searches)), F.col("threshold")
+    ranked = ranked.select("owner", "size", "token", "frequency", "at_most", "search.*")
 
     def enough(shared: Column, sizes: Column) -> Column:
         return (shared >= min_shared) & (shared >= sizes * (threshold / (1 + threshold) - _SLACK))
@@ -126,11 +172,13 @@ def _candidates(shareable: DataFrame, threshold: float, min_shared: int) -> Data
     smaller = (
         ranked.where(enough(at_most, size * 2))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        .select("token", "salt", F.explode("meets").alias("side"), entry.alias("a"))
+        .select("threshold", "token", "salt", F.explode("meets").alias("side"), entry.alias("a"))
     )
-    larger = ranked.where(enough(at_most, size * (1 + threshold))).select(
-        "token", F.pmod(F.xxhash64("owner"), salts).alias("salt"), "side", entry.alias("b")
+    larger = (
+        ranked.where(enough(at_most, size * (1 + threshold)))
+        .withColumn("salt", F.pmod(F.xxhash64("owner"), salts))
+        .select("threshold", "token", "salt", "side", entry.alias("b"))
     )
     a, b = F.col("a"), F.col("b")
     possible = (a < b) & enough(F.least(a["at_most"], b["at_most"]), a["size"] + b["size"])
-    return _as_pairs(smaller.join(larger, ["token", "salt", "side"]).where(possible))
+    return _as_pairs(smaller.join(larger, ["threshold", "token", "salt", "side"]).where(possible))

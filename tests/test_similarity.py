@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from fundtally.operators import similarity
 from fundtally.operators.securities import match_unpriced_equities
@@ -50,6 +51,24 @@ def test_a_crowd_of_near_copies_gives_few_pairs_and_everyone_a_good_partner(spar
         assert best < 0.5 or best - 0.1 <= max(offered) <= best
 
 
+def test_a_loose_crowd_gives_few_pairs_and_close_partners_are_still_found(spark):
+    sets = {owner: {*range(30), *range(100 * owner, 100 * owner + 10)} for owner in range(1, 401)}
+    sets[0] = sets[400] - {0}
+    found = rows(similarity.pairs_near_the_best(members_of(spark, sets), 0.5, 0.1))
+    assert len(found) < 10 * len(sets)
+    assert {owner for pair in found for owner in pair[:2]} == set(sets)
+    assert any({left, right} == {0, 400} for left, right, _, _ in found)
+
+
+def test_the_pairs_of_many_equal_sets_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_OWNERS_PER_BLOCK", 20)
+    grouped = spark.range(300).selectExpr("id AS owner", "0L AS first_owner")
+    pairs = similarity.pairs_of_owners(spark.sql("SELECT 0L AS left, 0L AS right"), grouped)
+    per_task = [count for _, count in rows(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == pairs.distinct().count() == 300 * 300
+    assert max(per_task) < sum(per_task) / 4
+
+
 def test_a_large_family_of_like_names_is_matched_to_its_first_ticker(spark):
     symbols = [f"S{number:05}" for number in range(20_000)]
     names = {symbol: f"Made Up Global Index Note Series {symbol}" for symbol in symbols}
