@@ -3,17 +3,18 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-_SPLITTABLE_TYPES = ("int", "bigint", "date", "timestamp")
+_TIME_TYPES = ("date", "timestamp")
+_SPLITTABLE_TYPES = ("int", "bigint", "double", "float", "decimal", *_TIME_TYPES)
 
 
 @dataclass(frozen=True)
 class Source:
     """What to read: the name of a table or view, or a query in parentheses with an alias.
 
-    ``split_by`` names an integer, date or timestamp column by whose ranges the read is shared
+    ``split_by`` names a number, date or timestamp column by whose ranges the read is shared
     between tasks. By default it is the first such column; with none, one task reads everything.
     """
 
@@ -41,9 +42,10 @@ class Database:
         """The source's rows, with column names in lower case. Filters are pushed down."""
         reader = spark.read.format("jdbc").options(**self._options(source.relation))
         rows = reader.load()
-        splittable = (name for name, kind in rows.dtypes if kind in _SPLITTABLE_TYPES)
+        splittable = (name for name, kind in rows.dtypes if kind.split("(")[0] in _SPLITTABLE_TYPES)
         if column := source.split_by or next(splittable, None):
-            low, high = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+            column = rows.schema.names[list(map(str.lower, rows.columns)).index(column.lower())]
+            low, high = self._bounds(spark, source.relation, column)
             if low is not None:
                 rows = reader.load(partitionColumn=column, lowerBound=low, upperBound=high)
         return rows.toDF(*map(str.lower, rows.columns))
@@ -52,6 +54,15 @@ class Database:
         """Add rows to a table, which is created if it is absent. Each task is one transaction."""
         rows.write.format("jdbc").options(**self._options(table)).mode("append").save()
 
+    def _bounds(self, spark: SparkSession, relation: str, column: str) -> Row:
+        """A column's least and greatest value, worked out by the database."""
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        name = dialect.quoteIdentifier(column)
+        query = Source.query(f"SELECT MIN({name}) AS low, MAX({name}) AS high FROM {relation}")
+        ends = spark.read.format("jdbc").options(**self._options(query.relation)).load()
+        whole = [F.col(end) if kind in _TIME_TYPES else F.floor(end) for end, kind in ends.dtypes]
+        return ends.select([end.cast("string") for end in whole]).first()
+
     def _options(self, relation: str) -> dict[str, object]:
         return {
             "url": self.url,
