@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fundtally.operators import skew
+from fundtally.operators import dependencies, skew
 from fundtally.operators.reconciliation import match_prices
 from fundtally.queries.catalog import QUERIES
 from fundtally.session import temporary_setting
@@ -103,3 +103,10 @@ def test_filters_and_columns_reach_the_scan(spark, odd_dir):
 def test_top_rows_are_picked_before_the_shuffle(spark, odd_dir):
     plan = plan_of(QUERIES["largest_breaks"](spark, odd_dir))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
+
+
+def test_lookups_match_keys_of_different_types(spark):
+    narrow = spark.sql("SELECT 1 AS id, 1 AS unit_nbr, 1 AS rule_id, 5 AS step_seq_id")
+    rules, names = narrow.selectExpr("*", "0 step_dep_id"), narrow.selectExpr("*", "'a' step_prog_name")
+    assert rows(dependencies.levels(rules, names), "step_prog_name", "level") == [("a", 1)]
+    assert skew.join_lookup(spark.range(3), narrow, ["id"]).count() == 1
