@@ -8,6 +8,7 @@ from fundtally.operators import prices, reconciliation
 from fundtally.operators.prices import INSTRUMENT_MONTH
 from fundtally.operators.skew import fetch_by_key
 from fundtally.schemas import DATE, DOUBLE, LONG, MONTH_END_PRICES, TEXT, schema
+from fundtally.sources.pruning import touched_by
 from fundtally.sources.store import Store
 from fundtally.workspace import checkpoint
 
@@ -27,12 +28,14 @@ _RESULTS = schema(
 class MatchTracker:
     """Remembers positions and month-end prices, and tells which matches a batch changes.
 
-    Positions are kept by month, so a batch reads back only the months whose prices it changes.
+    Both are kept by month, so a batch reads back only the months that it touches.
     """
 
     def __init__(self, store: Store, name: str):
         self._held = store.table(f"{name}_positions", _SECURITIES, partition_by=["month_start"])
-        self._prices = store.table(f"{name}_prices", MONTH_END_PRICES, key=INSTRUMENT_MONTH)
+        self._prices = store.table(
+            f"{name}_prices", MONTH_END_PRICES, key=INSTRUMENT_MONTH, partition_by=["month_start"]
+        )
 
     def advance(self, label: str, positions: DataFrame, feed: DataFrame) -> DataFrame:
         """Take in a batch of new positions and feed rows, and return the matches that it changes.
@@ -42,19 +45,22 @@ class MatchTracker:
         """
         self._held.append(label, reconciliation.reconcilable(positions))
         self._prices.merge(label, self._better_prices(feed))
-        revised = self._prices.written(label)
-        months = revised.agg(F.collect_set("month_start")).first()[0]
-        earlier = self._held.read(before=label).where(F.col("month_start").isin(months))
+        revised, added = self._prices.written(label), self._held.written(label)
+        earlier = self._held.read(before=label).where(touched_by(revised, "month_start"))
         repriced = reconciliation.join_month_prices(earlier, revised)
-        new = reconciliation.join_month_prices(self._held.written(label), self._prices.read())
+        new = reconciliation.join_month_prices(added, self._prices_for(added))
         return new.withColumn("earlier", F.lit(False)).unionByName(
             repriced.withColumn("earlier", F.lit(True))
         )
 
+    def _prices_for(self, batch: DataFrame) -> DataFrame:
+        return self._prices.read().where(touched_by(batch, "month_start"))
+
     def _better_prices(self, feed: DataFrame) -> DataFrame:
         quote = F.struct("ref_date", "ref_price")
-        known = self._prices.read().select(*INSTRUMENT_MONTH, quote.alias("known"))
-        offered = fetch_by_key(checkpoint(prices.month_end_prices(feed)), known, INSTRUMENT_MONTH)
+        offered = checkpoint(prices.month_end_prices(feed))
+        known = self._prices_for(offered).select(*INSTRUMENT_MONTH, quote.alias("known"))
+        offered = fetch_by_key(offered, known, INSTRUMENT_MONTH)
         return offered.where(F.col("known").isNull() | (quote > F.col("known")))
 
 

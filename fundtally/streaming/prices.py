@@ -13,9 +13,11 @@ from fundtally.operators import prices
 from fundtally.operators.breaks import is_break
 from fundtally.plans.incremental import MatchTracker
 from fundtally.schemas import DATE, DOUBLE, FEED_ROWS, LONG, MONTH_END_PRICES, TEXT, schema
+from fundtally.sources.pruning import touched_by
 from fundtally.sources.store import Store
 from fundtally.sources.stored_table import StoredTable
 from fundtally.streaming import batches
+from fundtally.workspace import checkpoint
 
 
 def track_month_ends(store: Store, feed: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -50,9 +52,10 @@ def track_breaks(
         def side(name: str) -> DataFrame:
             return arrived.where(all_present(name)).select(f"{name}.*")
 
-        changed = tracker.advance(label, side("position"), side("quote"))
+        changed = checkpoint(tracker.advance(label, side("position"), side("quote")))
         resolved = changed.where(F.col("earlier") & ~is_break().eqNullSafe(True))
-        withdrawn = breaks.read().join(resolved, "position_id", "left_semi")
+        raised = breaks.read().where(touched_by(resolved, "position_id"))
+        withdrawn = raised.join(resolved, "position_id", "left_semi")
         breaks.merge(label, changed.where(is_break()), withdrawn)
 
     needed = ["id", "fund", "financial_type", "symbol", "price", "datetime"]
@@ -114,9 +117,8 @@ def feed_arrivals(store: Store) -> StoredTable:
 
 def _unseen_rows(arrived: DataFrame, seen: DataFrame) -> DataFrame:
     """The distinct new rows. Of the old rows, only the batch's own days of arrival are read."""
-    first, last = arrived.agg(F.min("received_date"), F.max("received_date")).first()
     whole_row = F.struct(*seen.columns).alias("row")
-    known = seen.where(F.col("received_date").between(first, last)).select(whole_row)
+    known = seen.where(touched_by(arrived, "received_date")).select(whole_row)
     return arrived.distinct().select(whole_row).join(known, "row", "left_anti").select("row.*")
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fundtally.graphs import PARENT, STEP
+from fundtally.graphs import PARENT, STEP, UNIT
 from fundtally.operators import dependencies, step_runs
 from fundtally.operators.skew import join_lookup
 from fundtally.schemas import LONG, TIMESTAMP, schema
+from fundtally.sources.pruning import touched_by
 from fundtally.sources.store import Store
 from fundtally.sources.stored_table import StoredTable
 from fundtally.streaming import batches
@@ -17,19 +18,20 @@ def release_steps(
 ) -> StreamingQuery:
     """Enter a step in ``step_releases`` once all its parents are done.
 
-    A batch looks only at the children of the steps that it reports done. An earlier finish that is
-    logged late moves a release back.
+    A batch reads only its own units, and there looks only at the children of the steps that it
+    reports done. An earlier finish that is logged late moves a release back.
     """
     columns = schema(unit_nbr=LONG, step=LONG, done_at=TIMESTAMP)
     done = store.table("done_steps", columns, key=STEP)
-    links = dependencies.usable_rules(rules).select(*STEP, "parent")
 
     def handle(label: str, finished: DataFrame) -> None:
         batches.merge_aggregates(done, label, finished)
         parents = done.written(label).withColumnRenamed("step", "parent")
+        same_units = touched_by(parents, UNIT)
+        links = dependencies.usable_rules(rules.where(same_units)).select(*STEP, "parent")
         children = join_lookup(links, parents, PARENT, "left_semi").select(STEP).distinct()
         affected = join_lookup(links, children, STEP, "left_semi").distinct()
-        released = step_runs.releases(affected, done.read())
+        released = step_runs.releases(affected, done.read().where(same_units))
         step_releases(store).merge(label, dependencies.with_table_names(released))
 
     return batches.start(store, "step-releases", step_runs.done_times(attempts), handle, every)
