@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,6 @@ from fundtally.queries.catalog import QUERIES
 from fundtally.queries.inputs import read_feed, stream_feed
 from fundtally.session import build_session
 from fundtally.sources.database import Database, Source
-from fundtally.sources.report_folder import read_report_folder, stream_report_folder
 from fundtally.sources.store import Store
 from fundtally.sources.tables import read_table, stream_table
 from fundtally.streaming import prices, reports, steps
@@ -42,6 +41,8 @@ _ARGUMENTS = {
     "--positions": {"type": Source.query, "help": "SQL in place of the table funds_report"},
     "--equity-prices": {"type": Source.query, "help": "SQL in place of the table equity_prices"},
     "--bond-prices": {"type": Source.query, "help": "SQL in place of the table bond_prices"},
+    "--set": {"action": "append", "default": [], "help": "a query's parameter, as in fund=ASH"},
+    "database": {"help": "database of Spark's catalog"},
     "statement": {"help": "Spark SQL"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "see the command 'list'"},
     "table": {"choices": _STREAMS},
@@ -52,23 +53,30 @@ def set_up(spark: SparkSession, given: argparse.Namespace) -> None:
     """Create the working tables, fill the dependency tables and load the inbox."""
     needed = "prog_name", "dependency_rule", "fund_list"
     names, rules, fund_list = (read_table(spark, given.data, name) for name in needed)
-    files = read_report_folder(spark, given.inbox)
-    _show(loading.set_up(Store(spark, given.store), names, rules, files, fund_list))
+    store = Store(spark, given.store)
+    files = loading.waiting_files(store, given.inbox, fund_list)
+    _show(loading.set_up(store, names, rules, files, fund_list))
 
 
 def load(spark: SparkSession, given: argparse.Namespace) -> None:
     """Load the new report files of the inbox and show the latest in quarantine."""
-    store, files = Store(spark, given.store), read_report_folder(spark, given.inbox)
+    store, fund_list = Store(spark, given.store), read_table(spark, given.data, "fund_list")
     job = loading.restate_reports if given.restate else loading.load_reports
-    job(store, files, read_table(spark, given.data, "fund_list"))
+    job(store, loading.waiting_files(store, given.inbox, fund_list, given.restate), fund_list)
     _show(store.rejected_files.read().orderBy(F.desc("modified_at")))
 
 
+def load_database(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Load the new report files of the inbox, and append their rows to a database's funds_report."""
+    store, fund_list = Store(spark, given.store), read_table(spark, given.data, "fund_list")
+    positions = loading.load_report_folder(store, given.inbox, fund_list)
+    database_run.append_positions(_database(given), positions)
+
+
 def watch(spark: SparkSession, given: argparse.Namespace) -> None:
     """Load report files as a stream, which never opens a loaded file again."""
-    store, files = Store(spark, given.store), stream_report_folder(spark, given.inbox)
-    fund_list = read_table(spark, given.data, "fund_list")
-    finish(reports.load_reports(store, files, fund_list, every=given.every))
+    store, fund_list = Store(spark, given.store), read_table(spark, given.data, "fund_list")
+    finish(reports.watch_folder(store, given.inbox, fund_list, every=given.every))
 
 
 def edit(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -91,17 +99,21 @@ def reconcile(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def close(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run the month-end close, from the inbox to the rankings, and show its control totals."""
-    store, files = Store(spark, given.store), read_report_folder(spark, given.inbox)
-    fund_list, feed = read_table(spark, given.data, "fund_list"), read_feed(spark, given.data)
+    store, fund_list = Store(spark, given.store), read_table(spark, given.data, "fund_list")
+    files, feed = loading.waiting_files(store, given.inbox, fund_list), read_feed(spark, given.data)
     run_time = _run_time(given)
     totals = reporting.month_end_close(store, files, fund_list, feed, run_time, given.output)
     _show(totals.orderBy(F.desc("datetime")))
 
 
+def publish(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Offer the last run's two rankings as views in a database of Spark's catalog."""
+    rankings.publish_in_catalog(Store(spark, given.store), given.database)
+
+
 def reconcile_database(spark: SparkSession, given: argparse.Namespace) -> None:
     """Reconcile the tables of a relational database into its price_difference table."""
-    lines = given.options.read_text().splitlines() if given.options else []
-    database = Database(given.url, dict(line.split("=", 1) for line in lines if line.strip()))
+    database = _database(given)
     named = {name: getattr(given, name) for name in ("positions", "equity_prices", "bond_prices")}
     sources = {name: source for name, source in named.items() if source}
     recorded = database_run.reconcile_in_database(spark, database, _run_time(given), **sources)
@@ -136,7 +148,8 @@ def stream(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or save them all."""
-    _show_or_save(QUERIES[given.name](spark, given.data), given.save)
+    chosen = QUERIES[given.name]
+    _show_or_save(chosen(spark, given.data, **_parameters(chosen, given.set)), given.save)
 
 
 def sql(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -150,13 +163,15 @@ def sql(spark: SparkSession, given: argparse.Namespace) -> None:
 _COMMANDS: dict[Callable, str] = {
     set_up: "--data --store --inbox",
     load: "--data --store --inbox --restate",
+    load_database: "--data --store --inbox --url --options",
     watch: "--data --store --inbox --every",
     edit: "--data --store",
     reconcile: "--data --store --output --run-time --write",
     close: "--data --store --inbox --output --run-time",
+    publish: "database --store",
     reconcile_database: "--url --options --positions --equity-prices --bond-prices --run-time",
     stream: "table --data --store --every",
-    query: "name --data --save",
+    query: "name --data --set --save",
     sql: "statement --store --save",
 }
 
@@ -184,6 +199,34 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _database(given: argparse.Namespace) -> Database:
+    lines = given.options.read_text().splitlines() if given.options else []
+    return Database(given.url, dict(line.split("=", 1) for line in lines if line.strip()))
+
+
+def _parameters(function: Callable, settings: Sequence[str]) -> dict[str, object]:
+    """Keyword arguments from ``name=value`` texts, each read as the type of its default."""
+    optional = list(inspect.signature(function).parameters.values())[2:]
+    defaults = {parameter.name: parameter.default for parameter in optional}
+    texts = dict(setting.partition("=")[::2] for setting in settings)
+    if unknown := set(texts) - set(defaults):
+        raise SystemExit(f"{function.__name__} takes {sorted(defaults)}, not {sorted(unknown)}")
+    return {name: _read_like(defaults[name], text) for name, text in texts.items()}
+
+
+def _read_like(example: object, text: str) -> object:
+    match example:
+        case tuple():
+            return tuple(_read_like(example[0], part) for part in text.split(","))
+        case bool():
+            return {"true": True, "false": False}[text.lower()]
+        case date():
+            return example.fromisoformat(text)
+        case int() | float():
+            return type(example)(text)
+    return text
+
+
 def _run_time(given: argparse.Namespace) -> datetime:
     run_time = given.run_time or datetime.now(timezone.utc)
     print(f"Run time: {run_time:%Y-%m-%dT%H:%M:%S}")

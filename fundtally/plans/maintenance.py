@@ -1,25 +1,34 @@
-"""Jobs that change stored tables. Each change is atomic, and a label is applied only once."""
+"""Jobs that change stored tables. Each change is atomic and applied only once.
 
+A change is known by its ``label`` and by what it asks for, so a restarted job does not repeat it.
+To make the same change twice, give it two labels. Using one label for two requests is an error.
+"""
+
+import hashlib
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fundtally.functions.columns import all_of, all_present
 from fundtally.operators import edits as edit_rules
 from fundtally.operators.quality import repeated_positions
+from fundtally.operators.skew import join_lookup
 from fundtally.schemas import LONG, POSITION_EDITS, POSITIONS, TEXT, schema
+from fundtally.sources.pruning import touched_by
 from fundtally.sources.store import Store
 from fundtally.sources.stored_table import StoredTable
 from fundtally.workspace import checkpoint
 
 
-def insert_rows(table: StoredTable, label: str, requests: DataFrame) -> DataFrame:
+def insert_rows(table: StoredTable, label: str | None, requests: DataFrame) -> DataFrame:
     """Insert rows under ids that the requests choose, and return the table.
 
     ``requests`` has ``edit_id``, ``id`` and any other columns of the table. Requests for a missing
     or taken id go to ``rejected_inserts``. To have ids drawn instead, use ``table.append``.
     """
+    content = requests.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")))
+    label = _change_name(table, label, "insert", content.first()[0])
     if not table.has(label):
         judged = checkpoint(edit_rules.judge_inserts(requests, table.read()))
         rejected_inserts(table).append(label, judged.where(all_present("reason")))
@@ -34,7 +43,10 @@ def rejected_inserts(table: StoredTable) -> StoredTable:
 
 
 def update_rows(
-    table: StoredTable, label: str, conditions: Sequence[Column], assignments: Mapping[str, Column]
+    table: StoredTable,
+    label: str | None,
+    conditions: Sequence[Column],
+    assignments: Mapping[str, Column],
 ) -> DataFrame:
     """Set columns in the rows for which all conditions hold, and return the table.
 
@@ -44,46 +56,46 @@ def update_rows(
     unassignable = set(assignments) - (set(table.schema.names) - set(table.key))
     if unassignable:
         raise ValueError(f"cannot assign to keys or unknown columns: {sorted(unassignable)}")
+    label = _change_name(table, label, "update", list(conditions), sorted(assignments.items()))
     table.merge(label, table.read().where(all_of(*conditions)).withColumns(dict(assignments)))
     return table.read()
 
 
-def delete_rows(table: StoredTable, label: str, conditions: Sequence[Column]) -> DataFrame:
+def delete_rows(table: StoredTable, label: str | None, conditions: Sequence[Column]) -> DataFrame:
     """Remove the rows for which all conditions hold, as in SQL, and return the table."""
+    label = _change_name(table, label, "delete", list(conditions))
     table.merge(label, removed=table.read().where(all_of(*conditions)))
     return table.read()
 
 
 def merge_edits(store: Store, edits: DataFrame) -> DataFrame:
-    """Apply the edits not seen before to the positions, in ``edit_id`` order; return the table.
+    """Bring the positions to where all edits so far lead in ``edit_id`` order; return the table.
 
-    The edits are first entered in the ``edit_log`` with their verdicts and then posted from there,
-    so a restart or a longer log applies none of them twice.
+    New edits are first recorded as received and then posted from there, so a restart or a longer
+    log applies none twice. An edit that belongs before one already posted has its position worked
+    out afresh, from the row as it was before its first edit. That undoes what other jobs have done
+    to this row since.
     """
-    positions, log = store.positions, edit_log(store)
-
-    def post_logged_edits() -> None:
-        for label in positions.missing(log.labels()):
-            rows = edit_rules.edited_rows(log.written(label), positions.read())
-            merge_edited_rows(positions, label, rows.where("changed"))
-
-    post_logged_edits()
-    new = edits.join(log.read().select("edit_id"), "edit_id", "left_anti")
-    if not new.isEmpty():
-        log.append(log.next_label("edits"), edit_rules.judge_edits(new, positions.read()))
-        post_logged_edits()
-    return positions.read()
+    received = received_edits(store)
+    if received.labels():
+        known = received.read().where(touched_by(edits, "edit_id"))
+        edits = edits.join(known, "edit_id", "left_anti")
+    if not edits.isEmpty():
+        received.append(received.next_label("edits"), edits)
+    for label in store.positions.missing(received.labels()):
+        _post_edits(store, label)
+    return store.positions.read()
 
 
-def merge_edited_rows(positions: StoredTable, label: str, rows: DataFrame) -> None:
-    """Store the output of ``edits.edited_rows``: keep the present rows and delete the others."""
-    rows = checkpoint(rows)
-    positions.merge(label, rows.where("present"), rows.where(~F.col("present")))
+def received_edits(store: Store) -> StoredTable:
+    """The edits that ``merge_edits`` has been given, in the pieces in which they came."""
+    return store.table("received_edits", POSITION_EDITS)
 
 
 def edit_log(store: Store) -> StoredTable:
-    """Every edit that ``merge_edits`` has seen. Rejected edits lie apart, by their ``reason``."""
-    return store.table("edit_log", schema(POSITION_EDITS, reason=TEXT), partition_by=["reason"])
+    """Every posted edit with its present verdict. Rejected ones lie apart, by their ``reason``."""
+    columns = schema(POSITION_EDITS, reason=TEXT)
+    return store.table("edit_log", columns, key=["edit_id"], partition_by=["reason"])
 
 
 def rejected_edits(store: Store) -> DataFrame:
@@ -91,15 +103,18 @@ def rejected_edits(store: Store) -> DataFrame:
     return edit_log(store).read().where(all_present("reason"))
 
 
-def remove_repeats(store: Store, label: str) -> DataFrame:
+def remove_repeats(store: Store, label: str | None = None) -> DataFrame:
     """Keep the first of each set of equal positions, and return the table with the sets' sizes.
 
-    Each removed id is recorded in ``removed_positions`` with the id that was kept.
+    Each removed id is recorded in ``removed_positions`` with the id that was kept. Without a
+    ``label``, every call looks for repeats afresh.
     """
     positions, record = store.positions, removed_positions(store)
-    record.append(label, repeated_positions(positions.read()))
-    removed = record.written(label)
-    positions.merge(label, removed=removed)
+    unposted = positions.missing(record.labels())
+    for name in unposted or [label or record.next_label("repeats")]:
+        record.append(name, repeated_positions(positions.read()))
+        positions.merge(name, removed=record.written(name))
+    removed = record.read()
     sizes = removed.groupBy(F.col("kept_id").alias("id")).agg((F.count("*") + 1).alias("copies"))
     return positions.read().select(POSITIONS.names).join(sizes, "id", "left").fillna({"copies": 1})
 
@@ -107,3 +122,41 @@ def remove_repeats(store: Store, label: str) -> DataFrame:
 def removed_positions(store: Store) -> StoredTable:
     """The ids that ``remove_repeats`` has removed, each with the id of the copy that stayed."""
     return store.table("removed_positions", schema(id=LONG, kept_id=LONG))
+
+
+def _change_name(table: StoredTable, label: str | None, *request: object) -> str:
+    """The label with a digest of the request."""
+    digest = hashlib.sha256(repr(request).encode()).hexdigest()[:16]
+    if label is None:
+        return digest
+    name = f"{label}.{digest}"
+    if any(made.rpartition(".")[0] == label and made != name for made in table.labels()):
+        raise ValueError(f"the label {label!r} has been used for another request")
+    return name
+
+
+def _post_edits(store: Store, label: str) -> None:
+    positions, received, log = store.positions, received_edits(store), edit_log(store)
+    originals = store.table("unedited_positions", positions.schema)
+    edits = received.written(label)
+    firsts = _ids_of(edits).agg(F.min("edit_id").alias("first_new"))
+    earlier = received.read(before=label).where(touched_by(edits, "position_id"))
+    lasts = _ids_of(earlier).agg(F.max("edit_id").alias("last_posted"))
+    touched = checkpoint(firsts.join(lasts, "id", "left"))
+    stored = positions.read().where(touched_by(touched, "id"))
+    rows = checkpoint(stored.join(touched, "id", "left_semi"))
+    originals.append(label, rows.join(touched.where(F.isnull("last_posted")), "id", "left_semi"))
+
+    late = touched.where(F.col("first_new") < F.col("last_posted"))
+    if not late.isEmpty():
+        late_positions = late.select(F.col("id").alias("position_id"))
+        edits = edits.unionByName(join_lookup(earlier, late_positions, ["position_id"], "left_semi"))
+        unedited = originals.read().where(touched_by(late, "id")).join(late, "id", "left_semi")
+        rows = rows.join(late, "id", "left_anti").unionByName(unedited)
+    log.merge(label, edit_rules.judge_edits(edits, rows))
+    final = checkpoint(edit_rules.edited_rows(log.written(label), rows))
+    positions.merge(label, final.where("present"), final.where(~F.col("present")))
+
+
+def _ids_of(edits: DataFrame) -> GroupedData:
+    return edits.where(edit_rules.is_well_formed()).groupBy(F.col("position_id").alias("id"))

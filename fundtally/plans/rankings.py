@@ -25,6 +25,18 @@ def deliver(store: Store, label: str, positions: DataFrame) -> None:
     all_time_table(store).replace(label, store.spark.table(ALL_TIME_VIEW))
 
 
+def publish_in_catalog(store: Store, database: str) -> None:
+    """Point two lasting views of a catalog database at the rankings that were last delivered.
+
+    Every session that shares the catalog can query them, without this library.
+    """
+    for view, table in (MONTHLY_VIEW, monthly_table(store)), (ALL_TIME_VIEW, all_time_table(store)):
+        files = table.last_written().uri.replace("`", "``")
+        name = f"`{database.replace('`', '``')}`.{view}"
+        columns = ", ".join(table.schema.names)
+        store.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{files}`")
+
+
 def monthly_table(store: Store) -> StoredTable:
     """The best equity fund of each report date, as of the last run."""
     columns = schema(rank=LONG, datetime=DATE, fund=TEXT, total_pl=DOUBLE)

@@ -1,4 +1,7 @@
-"""Queries that change a stored copy of the positions and return it as read back."""
+"""Queries that change a stored copy of the positions and return it as read back.
+
+In a given ``store_dir``, each different request applies once. A new ``label`` applies it again.
+"""
 
 from datetime import date
 
@@ -13,11 +16,13 @@ from fundtally.schemas import CASH, POSITIONS
 from fundtally.sources.tables import read_table
 
 
-def insert_positions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def insert_positions(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, label: str | None = None
+) -> DataFrame:
     """Carry out the insert requests of the edit log, keeping ids unique."""
     table = store_with_positions(spark, data_dir, store_dir).positions
     requests = insert_requests(read_table(spark, data_dir, "position_edits"))
-    return maintenance.insert_rows(table, "requests", requests).select(POSITIONS.names)
+    return maintenance.insert_rows(table, label, requests).select(POSITIONS.names)
 
 
 def update_positions(
@@ -25,15 +30,16 @@ def update_positions(
     data_dir: str,
     symbol: str = "QUVANZ",
     effective: date = date(2024, 7, 1),
-    ratio: float = 2,
+    ratio: float = 2.0,
     store_dir: str | None = None,
+    label: str | None = None,
 ) -> DataFrame:
     """Adjust the holdings of one equity for a share split."""
     price, quantity = F.col("price"), F.col("quantity")
     conditions = [is_equity(), F.col("symbol") == symbol, F.col("datetime") >= effective, price > 0]
     split = {"price": price / ratio, "market_value": price * quantity, "quantity": quantity * ratio}
     table = store_with_positions(spark, data_dir, store_dir).positions
-    return maintenance.update_rows(table, "share-split", conditions, split).select(POSITIONS.names)
+    return maintenance.update_rows(table, label, conditions, split).select(POSITIONS.names)
 
 
 def delete_positions(
@@ -42,6 +48,7 @@ def delete_positions(
     fund: str = "ORROWMERE",
     before: date = date(2024, 7, 1),
     store_dir: str | None = None,
+    label: str | None = None,
 ) -> DataFrame:
     """Remove one fund's old rows, except its cash."""
     conditions = [
@@ -50,7 +57,7 @@ def delete_positions(
         F.col("financial_type") != CASH,
     ]
     table = store_with_positions(spark, data_dir, store_dir).positions
-    return maintenance.delete_rows(table, "old-securities", conditions).select(POSITIONS.names)
+    return maintenance.delete_rows(table, label, conditions).select(POSITIONS.names)
 
 
 def merge_position_edits(
@@ -73,4 +80,4 @@ def remove_repeated_positions(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Keep one copy of each row of reports that were loaded more than once."""
-    return maintenance.remove_repeats(store_with_positions(spark, data_dir, store_dir), "repeats")
+    return maintenance.remove_repeats(store_with_positions(spark, data_dir, store_dir))

@@ -25,16 +25,20 @@ def start(
     With ``every``, such as ``"5 minutes"``, the query keeps running. Without it, the query takes
     what has arrived and ends. Its checkpoint is kept in the store, beside the tables it feeds.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.folder.path}/_checkpoints/{name}")
         .foreachBatch(lambda rows, number: handle(f"{name}-{number}", rows))
-        .trigger(**trigger)
+        .trigger(**trigger(every))
         .start()
     )
 
 
+def trigger(every: str | None) -> dict[str, object]:
+    """The arguments of a stream's trigger; see ``start``."""
+    return {"processingTime": every} if every else {"availableNow": True}
+
+
 def merge_aggregates(table: StoredTable, label: str, updated: DataFrame) -> None:
     """Merge the rows that a streaming aggregation has updated, reading them exactly once.
 

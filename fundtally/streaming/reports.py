@@ -7,12 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from fundtally.functions.money import EXACT_AMOUNT
 from fundtally.operators import edits as edit_rules
 from fundtally.operators import performance
-from fundtally.operators.skew import fetch_by_key, join_lookup
+from fundtally.operators.skew import fetch_by_key
 from fundtally.plans import loading, maintenance
-from fundtally.schemas import DATE, DOUBLE, LONG, POSITION_EDITS, POSITION_VALUES, TEXT, schema
+from fundtally.schemas import DATE, DOUBLE, LONG, POSITION_VALUES, TEXT, schema
+from fundtally.sources.pruning import touched_by
 from fundtally.sources.store import Store
 from fundtally.sources.stored_table import StoredTable
 from fundtally.streaming import batches
+from fundtally.workspace import new_folder
 
 
 def load_reports(
@@ -29,6 +31,23 @@ def load_reports(
     return batches.start(store, "report-files", files, handle, every)
 
 
+def watch_folder(
+    store: Store, folder: str, fund_list: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Load or quarantine each CSV file that arrives under ``folder``, as the batch loader does.
+
+    Spark's file stream would pass over empty files and hidden names. This stream only gives the
+    beat, and needs no checkpoint to resume from: the store knows which files it has.
+    """
+
+    def handle(_beat: DataFrame, _number: int) -> None:
+        loading.load_report_folder(store, folder, fund_list)
+
+    beats = store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    writer = beats.writeStream.foreachBatch(handle).trigger(**batches.trigger(every))
+    return writer.start(checkpointLocation=new_folder(store.spark, "watch").path)
+
+
 def rank_funds(
     store: Store, positions: DataFrame, places: int = 3, every: str | None = None
 ) -> StreamingQuery:
@@ -38,13 +57,11 @@ def rank_funds(
     touches are ranked again.
     """
     columns = schema(datetime=DATE, fund=TEXT, total_pl=EXACT_AMOUNT)
-    totals = store.table("equity_totals", columns, key=["datetime", "fund"])
+    totals = store.table("equity_totals", columns, ["datetime", "fund"], partition_by=["datetime"])
 
     def handle(label: str, updated: DataFrame) -> None:
         batches.merge_aggregates(totals, label, updated)
-        # One row per date, so the calendar bounds the broadcast.
-        dates = F.broadcast(totals.written(label).select("datetime").distinct())
-        contenders = totals.read().join(dates, "datetime", "left_semi")
+        contenders = totals.read().where(touched_by(totals.written(label), "datetime"))
         leaderboard(store).merge(label, performance.leaders(contenders, places))
 
     return batches.start(store, "top-funds", performance.equity_totals(positions), handle, every)
@@ -59,40 +76,18 @@ def leaderboard(store: Store) -> StoredTable:
 def apply_edits(store: Store, edits: DataFrame, every: str | None = None) -> StreamingQuery:
     """Merge arriving edits into the positions table as if all had come once and in order.
 
-    A late edit may belong before those already applied. So all edits are kept, with each edited
-    row as it first was, and a position that gets a new edit is worked out afresh from them. This
-    stream must therefore be the only job that edits the store's positions.
+    Edits are known by their ids, so this stream and ``maintenance.merge_edits`` can take turns.
     """
-    positions, received = store.positions, _received_edits(store)
-    originals = store.table("unedited_positions", positions.schema)
-
-    def handle(label: str, arrived: DataFrame) -> None:
-        if positions.has(label):
-            return
-        received.append(label, arrived)
-        touched = _edited_ids(received.written(label))
-        first_touched = touched.join(_edited_ids(received.read(before=label)), "id", "left_anti")
-        originals.append(label, positions.read().join(first_touched, "id", "left_semi"))
-        ids = touched.withColumnRenamed("id", "position_id")
-        history = join_lookup(received.read(), ids, ["position_id"], "left_semi")
-        judged = edit_rules.judge_edits(history, originals.read())
-        rows = edit_rules.edited_rows(judged, originals.read())
-        maintenance.merge_edited_rows(positions, label, rows)
-
-    well_formed = edits.where(edit_rules.is_well_formed())
-    return batches.start(store, "position-edits", well_formed, handle, every)
+
+    def handle(_label: str, arrived: DataFrame) -> None:
+        maintenance.merge_edits(store, arrived)
+
+    return batches.start(store, "position-edits", edits, handle, every)
 
 
 def edited_positions(store: Store) -> DataFrame:
-    """Every position that ``apply_edits`` got an edit for: whether it is ``present``, and how."""
-    ids = _edited_ids(_received_edits(store).read())
+    """Every position that a well-formed edit has named: whether it is ``present``, and how."""
+    edits = maintenance.received_edits(store).read().where(edit_rules.is_well_formed())
+    ids = edits.select(F.col("position_id").alias("id")).distinct()
     edited = fetch_by_key(ids, store.positions.read().withColumn("present", F.lit(True)), ["id"])
     return edited.fillna({"present": False}).select("id", "present", *POSITION_VALUES.names)
-
-
-def _received_edits(store: Store) -> StoredTable:
-    return store.table("received_edits", POSITION_EDITS)
-
-
-def _edited_ids(edits: DataFrame) -> DataFrame:
-    return edits.select(F.col("position_id").alias("id")).distinct()

@@ -1,9 +1,13 @@
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from fundtally.plans import maintenance
 from fundtally.queries.inputs import read_positions
+from fundtally.queries.maintenance import delete_positions, insert_positions, update_positions
 from fundtally.queries.maintenance_sql import MERGE_POSITION_EDITS, PREVIEW_REJECTED_EDITS
+from fundtally.schemas import EQUITIES
 from fundtally.sources.tables import read_table
 from tests import tables
 from tests.compare import assert_matches_sql, rows
@@ -66,9 +70,43 @@ def test_a_growing_log_applies_each_edit_once(spark, store, odd_dir, with_stops,
     assert_matches_sql(rejected, odd_dir, PREVIEW_REJECTED_EDITS)
 
 
+def test_a_log_that_comes_in_shuffled_pieces_equals_one_run(spark, store, odd_dir):
+    store.positions.append("opening", read_positions(spark, odd_dir))
+    edits = read_table(spark, odd_dir, "position_edits")
+    for piece in (2, 0, 1):
+        merged = maintenance.merge_edits(store, edits.where(F.col("edit_id") % 3 == piece))
+    assert_matches_sql(merged.drop("source_file"), odd_dir, MERGE_POSITION_EDITS)
+    rejected = maintenance.rejected_edits(store).drop("new_values")
+    assert_matches_sql(rejected, odd_dir, PREVIEW_REJECTED_EDITS)
+
+
+def test_a_label_cannot_name_two_requests(table):
+    maintenance.delete_rows(table, "clean-up", [F.col("price") == 1])
+    with pytest.raises(ValueError, match="another request"):
+        maintenance.delete_rows(table, "clean-up", [F.col("price") == 2])
+
+
+def test_different_requests_on_one_store_all_apply_once(spark, tmp_path):
+    day, store_dir = date(2024, 8, 31), str(tmp_path / "store")
+    alike = {"financial_type": EQUITIES, "price": 8.0, "datetime": day}
+    held = [{"id": n, "fund": name, "symbol": name, **alike} for n, name in enumerate("ABCD")]
+    for new_id in (10, 11):
+        insert = {"edit_id": new_id, "edit_kind": "insert", "position_id": new_id}
+        data_dir = tables.write_tables(tmp_path, {"funds_report": held, "position_edits": [insert]})
+        insert_positions(spark, data_dir, store_dir)
+    for symbol in "ABA":
+        update_positions(spark, data_dir, symbol, store_dir=store_dir)
+    for fund in "CD":
+        left = delete_positions(spark, data_dir, fund, date(2025, 1, 1), store_dir)
+    assert rows(left, "id", "price") == [(0, 4.0), (1, 4.0), (10, None), (11, None)]
+
+
 def test_removed_repeats_are_recorded_with_the_id_kept(spark, store, with_stops):
     held = [("A", None), (None, "A"), ("A", None), ("a", None), ("A", None)]
     store.positions.append("opening", tables.positions(spark, "sedol isin", held))
     repaired = with_stops(lambda: maintenance.remove_repeats(store, "repair"))
     assert rows(repaired, "id", "copies") == [(1, 3), (2, 1), (4, 1)]
     assert rows(maintenance.removed_positions(store).read()) == [(3, 1), (5, 1)]
+
+    store.positions.append("more", tables.frame(spark, "funds_report", "id sedol", [(6, "a")]))
+    assert rows(maintenance.remove_repeats(store), "id", "copies") == [(1, 3), (2, 1), (4, 2)]
