@@ -13,7 +13,7 @@ from fundtally.workspace import LoopTable
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row that the grammar rejects, after fitting it to the folder's labelled documents."""
+    """Drop each row that the grammar rejects, after fitting it to the folder's labels."""
     model = toxicity.ToxicityModel().fit(queries.training_sample(spark, sf_dir, "toxic"))
     return toxicity.drop_toxic(docs, model, queries.TOXIC_FROM)
 

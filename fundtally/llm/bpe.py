@@ -8,6 +8,7 @@ the table of token bytes.
 
 import base64
 import heapq
+import math
 from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache, partial
 from itertools import chain
@@ -75,11 +76,12 @@ def encode(
     """
     _check(ranks)
     spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     id_type = np.dtype("<u2" if max(ranks.values()) < 0xFFFF else "<u4")
     shared_ranks = spark.sparkContext.broadcast(dict(ranks))
 
     shards = Shards.of(docs, shard_bytes)
+    # A corpus's distinct words grow about as the square root of its size.
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * math.isqrt(shards.count))
     words = shards.map(partial(_ask, pattern, buckets), "shard int, bucket int, words binary")
     ids = (
         words.repartition(buckets, "bucket")

@@ -169,7 +169,7 @@ class JaccardJoin:
         return F.ceil(F.sum(weight) / self.tile_weight)
 
     def _tiles(self, members: DataFrame, tilings: int) -> DataFrame:
-        """Cells in which a tile meets itself. A second tiling ties the first one's tiles together."""
+        """Cells in which a tile meets itself. A second tiling ties the tiles together."""
         tiling = F.explode(F.sequence(F.lit(1), F.least(F.col("tiles"), F.lit(tilings))))
         tile = F.pmod(F.xxhash64("node", "tiling"), F.col("tiles"))
         return members.withColumn("tiling", tiling).select(

@@ -20,7 +20,7 @@ class Sample(NamedTuple):
 
 
 def held_out() -> Column:
-    """True for the fifth of all ids that is kept out of fits, to measure accuracy on."""
+    """True for the fifth of all ids that is kept to measure accuracy on; null without an id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
 
 

@@ -4,6 +4,10 @@ Shuffling a row per word costs many times the size of the text. Here a shard red
 distinct keys and sends them, packed into one row per bucket, to the task that owns the bucket. The
 answers come back the same way. A key that is in every document thus travels once per shard.
 
+With very many shards, those rows would be tiny and a common key's bucket huge. The keys then pass
+through relays, each of which combines a range of buckets for a group of shards. No task then deals
+with more than about the square root of the number of shards. Results are the same either way.
+
 A document's shard depends only on its id and text, and a shard puts its documents in a fixed order.
 So any task can be run again, on rows in any order, and gives the same result.
 """
@@ -17,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,6 +33,11 @@ from fundtally.operators.skew import repeat_rows
 # The mean text of a shard. Working on a shard takes about 25 times as much memory.
 SHARD_BYTES = 4 << 20
 _LEAST_SHARD_BYTES = 256 << 10
+# The most shards that send to their buckets directly.
+MAX_DIRECT_SHARDS = 16_384
+
+_ASKED = "shard int, bucket int, size int, keys binary, counts binary"
+_ANSWERED = "shard int, bucket int, frequencies binary"
 
 Columns = dict[str, object]
 
@@ -73,6 +82,16 @@ class Shards:
 
         return cls(texts.mapInArrow(pack, schema), count)
 
+    @property
+    def fan_out(self) -> int:
+        """The buckets that a shard deals to. If these are fewer than ``count``, relays follow."""
+        return self.count if self.count <= MAX_DIRECT_SHARDS else math.isqrt(self.count)
+
+    def by_relay(self, dealt: DataFrame) -> GroupedData:
+        """Group rows that were dealt to ``fan_out`` buckets by the number of their ``relay``."""
+        first_shard = F.col("shard") - F.col("shard") % self.fan_out
+        return dealt.withColumn("relay", first_shard + F.col("bucket")).groupBy("relay")
+
     def map(self, work: Callable[[Shard], Columns], schema: str) -> DataFrame:
         """The rows that ``work`` makes of each shard."""
         layout = arrow_schema(schema)
@@ -95,23 +114,34 @@ class Shards:
         Keys are told apart by their bucket and 32 more bits. So a few look more common than they
         are, equally so to all shards, and none looks rarer.
         """
-        buckets = self.count
+        buckets, fan_out = self.count, self.fan_out
 
         def ask(shard: Shard) -> Columns:
             keys = np.sort(keys_of(shard))
             starts = run_starts(keys)
-            counts = np.minimum(np.diff(starts, append=len(keys)), 255).astype(np.uint8)
-            keys = keys[starts]
-            return deal(shard, bucket_of(keys, buckets), keys=keys.astype("<u4"), counts=counts)
+            counts = np.diff(starts, append=len(keys))
+            return _ask(shard.number, keys[starts], counts, fan_out, final=fan_out == buckets)
 
-        asked = self.map(ask, "shard int, bucket int, size int, keys binary, counts binary")
-        return asked.groupBy("bucket").applyInArrow(
-            _answer_frequencies, "shard int, bucket int, frequencies binary"
-        )
+        def ask_onward(asked: pa.Table) -> pa.Table:
+            keys, places = np.unique(gather(asked["keys"], "<u8"), return_inverse=True)
+            counts = np.bincount(places, gather(asked["counts"], np.uint8))
+            return pa.table(_ask(asked["relay"][0].as_py(), keys, counts, buckets, final=True))
+
+        def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+            return _reply(asked, read_frequencies(answers, gather(asked["keys"], "<u8")))
+
+        def answered(asked: DataFrame) -> DataFrame:
+            return asked.groupBy("bucket").applyInArrow(_count_bucket, _ANSWERED)
+
+        if fan_out == buckets:
+            return answered(self.map(ask, _ASKED))
+        relays = self.by_relay(self.map(ask, _ASKED))
+        answers = answered(relays.applyInArrow(ask_onward, _ASKED))
+        return relays.cogroup(answers.groupBy("shard")).applyInArrow(pass_back, _ANSWERED)
 
 
 def read_frequencies(messages: pa.Table, keys: np.ndarray) -> np.ndarray:
-    """For each of the keys that a shard gave, a byte that grows with its count: 0 if it is alone."""
+    """For each key that a shard gave, a byte that grows with its count: 0 if it is alone."""
     frequencies = gather(messages.sort_by("bucket")["frequencies"], np.uint8)
     return frequencies[np.unique(keys, return_inverse=True)[1]]
 
@@ -126,12 +156,12 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
 
 
-def deal(shard: Shard, buckets: np.ndarray, **arrays: np.ndarray) -> Columns:
+def deal(sender: int, buckets: np.ndarray, **arrays: np.ndarray) -> Columns:
     """A row per run of the sorted ``buckets``, with its ``size`` and its bytes of each array."""
     starts = run_starts(buckets)
     sizes = np.diff(starts, append=len(buckets)).astype(np.int32)
     return {
-        "shard": np.full(len(starts), shard.number, np.int32),
+        "shard": np.full(len(starts), sender, np.int32),
         "bucket": buckets[starts],
         "size": sizes,
         **{name: cut(values, sizes) for name, values in arrays.items()},
@@ -158,17 +188,30 @@ def _pack(batch: pa.RecordBatch, shards: int) -> Columns:
     compress = zstandard.ZstdCompressor(level=1).compress
     packed = (compress(text.as_buffer()) for text in batch["text"])
     rows = Counter(zip(batch["doc_id"].to_pylist(), packed))
+    draws = (xxhash.xxh3_64_intdigest(text, seed=(key or 0) % 2**64) for key, text in rows)
     return {
-        "shard": [xxhash.xxh3_64_intdigest(text, (key or 0) % 2**64) % shards for key, text in rows],
+        "shard": [draw % shards for draw in draws],
         "doc_id": [key for key, _ in rows],
         "packed": [text for _, text in rows],
         "rows": list(rows.values()),
     }
 
 
-def _answer_frequencies(asked: pa.Table) -> pa.Table:
-    _, keys = np.unique(gather(asked["keys"], "<u4"), return_inverse=True)
-    totals = np.bincount(keys, gather(asked["counts"], np.uint8))
-    frequencies = np.minimum(np.ceil(8 * np.log2(totals)), 255).astype(np.uint8)
-    answers = cut(frequencies[keys], asked["size"].to_numpy())
+def _ask(sender: int, keys: np.ndarray, counts: np.ndarray, buckets: int, final: bool) -> Columns:
+    return deal(
+        sender,
+        bucket_of(keys, buckets),
+        keys=keys.astype("<u4" if final else "<u8"),
+        counts=np.minimum(counts, 255).astype(np.uint8),
+    )
+
+
+def _count_bucket(asked: pa.Table) -> pa.Table:
+    _, places = np.unique(gather(asked["keys"], "<u4"), return_inverse=True)
+    totals = np.bincount(places, gather(asked["counts"], np.uint8))
+    return _reply(asked, np.minimum(np.ceil(8 * np.log2(totals)), 255).astype(np.uint8)[places])
+
+
+def _reply(asked: pa.Table, frequencies: np.ndarray) -> pa.Table:
+    answers = cut(frequencies, asked["size"].to_numpy())
     return asked.select(["shard", "bucket"]).append_column("frequencies", answers)

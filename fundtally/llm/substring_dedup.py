@@ -51,6 +51,11 @@ MIN_WORDS = 13
 # The windows that start in one reference block.
 BLOCK_WORDS = 128
 
+# An entry of the index: a window's hash, and the document, shard and block that have it.
+_ENTRY = {"hashes": "<u8", "doc_ids": "<i8", "shards": "<i4", "blocks": "<i4"}
+_ENTRIES = "shard int, bucket int, size int, " + ", ".join(f"{name} binary" for name in _ENTRY)
+_WANTED = "reader int, shard int, block int"
+
 
 def remove_repeated_passages(
     docs: DataFrame, min_words: int = MIN_WORDS, shard_bytes: int = SHARD_BYTES
@@ -67,15 +72,8 @@ def remove_repeated_passages(
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     shards = Shards.of(docs, shard_bytes)
-    anchors = shards.frequencies(lambda shard: distinct(_Windows(shard, min_words).anchors()))
-    index = shards.map_with(
-        anchors,
-        partial(_index_entries, min_words, shards.count),
-        "shard int, bucket int, size int, hashes binary, doc_ids binary, blocks binary",
-    )
-    wanted = index.groupBy("bucket").applyInArrow(_look_up, "reader int, shard int, block int")
-    # Both uses below must need the same columns, or the index would be searched twice.
-    wanted = wanted.distinct()
+    wanted = _wanted_blocks(shards, min_words)
+    # Counting the readers makes both uses of ``wanted`` alike, so the index is searched only once.
     blocks = shards.map_with(
         wanted.groupBy("shard", "block").agg(F.count("reader")),
         partial(_cut_blocks, min_words),
@@ -131,6 +129,20 @@ class _Windows:
         return scramble(least[self.starts])
 
 
+def _wanted_blocks(shards: Shards, min_words: int) -> DataFrame:
+    """The ``shard`` and ``block`` of all the reference that each ``reader`` needs from others."""
+    anchors = shards.frequencies(lambda shard: distinct(_Windows(shard, min_words).anchors()))
+    entries = shards.map_with(anchors, partial(_index_entries, min_words, shards.fan_out), _ENTRIES)
+    buckets = shards.count
+    if shards.fan_out == buckets:
+        return entries.groupBy("bucket").applyInArrow(_look_up, _WANTED).distinct()
+    # Any earlier block will do, so only the entries that a relay cannot serve itself go on.
+    relays = shards.by_relay(entries)
+    onward = relays.applyInArrow(lambda rows: _earliest_entries(rows, buckets), _ENTRIES)
+    served_later = onward.groupBy("bucket").applyInArrow(_look_up, _WANTED)
+    return relays.applyInArrow(_look_up, _WANTED).union(served_later).distinct()
+
+
 def _index_entries(min_words: int, buckets: int, shard: Shard, messages: pa.Table) -> Columns:
     """The first block of the shard for each window that another shard may have too.
 
@@ -147,32 +159,46 @@ def _index_entries(min_words: int, buckets: int, shard: Shard, messages: pa.Tabl
     starts, hashes = starts[firsts], hashes[firsts]
     owners = windows.words.owners[starts]
     return deal(
-        shard,
+        shard.number,
         bucket_of(hashes, buckets),
         hashes=hashes.astype("<u8"),
         doc_ids=windows.doc_ids[owners].astype("<i8"),
+        shards=np.full(len(starts), shard.number, "<i4"),
         blocks=(starts - (starts - windows.words.offsets[owners]) % BLOCK_WORDS).astype("<i4"),
     )
 
 
-def _look_up(entries: pa.Table) -> pa.Table:
-    """The ``shard`` and ``block`` that each ``reader`` needs for the windows of one bucket."""
-    entries = entries.sort_by("shard")
-    doc_ids = gather(entries["doc_ids"], "<i8")
-    order = np.argsort(doc_ids, kind="stable")
-    earliest = order[first_equal(gather(entries["hashes"], "<u8")[order])]
-    later = doc_ids[earliest] < doc_ids[order]
-    shards = np.repeat(entries["shard"].to_numpy(), entries["size"].to_numpy())
+def _read_entries(rows: pa.Table) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The fields of the entries, and for each the place of the earliest with its hash."""
+    rows = rows.sort_by("shard")
+    entries = {name: gather(rows[name], kind) for name, kind in _ENTRY.items()}
+    order = np.argsort(entries["doc_ids"], kind="stable")
+    earliest = np.empty_like(order)
+    earliest[order] = order[first_equal(entries["hashes"][order])]
+    return entries, earliest
+
+
+def _look_up(rows: pa.Table) -> pa.Table:
+    entries, earliest = _read_entries(rows)
+    later = entries["doc_ids"][earliest] < entries["doc_ids"]
     wanted = pa.table(
         {
-            "reader": shards[order[later]],
-            "shard": shards[earliest[later]],
-            "block": gather(entries["blocks"], "<i4")[earliest[later]],
+            "reader": entries["shards"][later],
+            "shard": entries["shards"][earliest[later]],
+            "block": entries["blocks"][earliest[later]],
         }
     )
     return wanted.group_by(wanted.column_names, use_threads=False).aggregate([])
 
 
+def _earliest_entries(rows: pa.Table, buckets: int) -> pa.Table:
+    entries, earliest = _read_entries(rows)
+    firsts = np.flatnonzero(entries["doc_ids"][earliest] == entries["doc_ids"])
+    firsts = firsts[np.argsort(entries["hashes"][firsts], kind="stable")]
+    fields = {name: values[firsts] for name, values in entries.items()}
+    return pa.table(deal(rows["relay"][0].as_py(), bucket_of(fields["hashes"], buckets), **fields))
+
+
 def _cut_blocks(min_words: int, shard: Shard, wanted: pa.Table) -> Columns:
     words = Words(shard.texts)
     starts = wanted["block"].to_numpy()

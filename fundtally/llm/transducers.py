@@ -11,7 +11,7 @@ Arc = tuple[Hashable, int, float]
 
 @dataclass(frozen=True)
 class Transducer:
-    """``arcs[state][symbol]`` gives the next state, the output and a weight. State 0 is the start."""
+    """``arcs[state][symbol]`` is the next state, the output and a weight. State 0 is the start."""
 
     arcs: tuple[tuple[Arc, ...], ...]
 

@@ -49,9 +49,12 @@ def parse_archive(content: bytes) -> Iterator[dict]:
         if not version.startswith(b"WARC/"):
             raise ValueError(f"a record starts with {version[:40]!r}")
         fields = _read_fields(stream)
-        size = int(dict(fields).get("content-length", "-1"))
-        if size < 0 or len(block := stream.read(size)) < size:
-            raise ValueError("a record is cut short or has no length")
+        headers = dict(fields)
+        size = int(headers.get("content-length", "-1"))
+        if size < 0 or "warc-record-id" not in headers:
+            raise ValueError("a record has no length or no id")
+        if len(block := stream.read(size)) < size:
+            raise ValueError("a record is cut short")
         yield _describe(fields, block)
 
 

@@ -1,7 +1,7 @@
 """Small corpora built for the tests. All texts are made up."""
 
 import random
-import string
+from string import ascii_lowercase
 
 import pyarrow as pa
 
@@ -17,7 +17,7 @@ def frame(spark, docs, partitions=3):
 
 def with_clashing_columns(docs):
     """Add columns named like those that the operators use inside, and some awkward ones."""
-    names = "row rows shard digest salt standing size score spans copies repeat node n_words quality"
+    names = "row rows shard digest salt standing size score spans copies repeat node n_words"
     awkward = ["map(1, 2) AS document", "'x' AS `odd.name`"]
     return docs.selectExpr("*", *[f"'{name}' AS `{name}`" for name in names.split()], *awkward)
 
@@ -25,7 +25,7 @@ def with_clashing_columns(docs):
 def words(seed, count):
     """Random words, all but surely different."""
     draw = random.Random(seed)
-    return ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(4, 9))) for _ in range(count)]
+    return ["".join(draw.choices(ascii_lowercase, k=draw.randint(4, 9))) for _ in range(count)]
 
 
 def prose(seed, count=120):

@@ -11,7 +11,7 @@ from tests.llm import corpora
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 AWKWARD = [
-    "it's we'll 'S  two   spaces \n\n x\t y   　z é é  ",
+    "it's we'll 'S  two   spaces \n\n x\t y \u00a0 \u3000z é é  ",
     " 123 4.5e6 ½ ١٢ <|endoftext|> ?! ' s",
     " ",
     "a" * 20_001,
@@ -63,7 +63,8 @@ def test_only_empty_texts(spark):
 def test_unknown_and_missing_ids_decode_to_null(spark):
     encoded = [(1, [104, 105]), (2, [104, 999]), (3, None), (4, []), (5, [None]), (6, [195])]
     found = bpe.decode(spark.createDataFrame(encoded, "n int, token_ids array<long>"), BYTES)
-    assert [text for _, text in rows(found, "n", "decoded")] == [b"hi", None, None, b"", None, b"\xc3"]
+    decoded = [text for _, text in rows(found, "n", "decoded")]
+    assert decoded == [b"hi", None, None, b"", None, b"\xc3"]
 
 
 def test_a_vocabulary_without_all_bytes_is_refused():

@@ -76,7 +76,7 @@ def test_all_links_equal_brute_force_across_tiles(spark):
     assert len(sets) == len({brute_force.shingles_of(text, 3) for _, text in docs})
     ids = sorted(sets)
     expected = brute_force.jaccard_links([sets[n] for n in ids], Fraction(4, 5))
-    assert rows(links) == [(ids[one], ids[other], value) for (one, other), value in expected.items()]
+    assert rows(links) == [(ids[a], ids[b], value) for (a, b), value in expected.items()]
 
 
 def test_the_threshold_itself_links_and_the_smallest_id_stays(spark, monkeypatch):

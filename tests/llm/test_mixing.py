@@ -68,7 +68,8 @@ def test_words_and_documents_meet_their_targets_through_many_cells(spark):
 def test_the_mix_repeats_unchanged_rows_as_planned(spark):
     docs, mixture = corpora.odd_documents(), Mixture(in_turn(1, 2, 3))
     given = corpora.with_clashing_columns(corpora.frame(spark, docs))
-    plan, mixed = rows(mixture.plan(given), "doc_id", "size", "source", "copies"), mixture.mix(given)
+    plan = rows(mixture.plan(given), "doc_id", "size", "source", "copies")
+    mixed = mixture.mix(given)
 
     def sized(docs):
         return [(n, len(brute_force.words_of(text)), source) for n, text, source in docs]

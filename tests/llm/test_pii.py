@@ -35,7 +35,8 @@ def test_checksums_and_context_decide_what_is_masked(spark):
         "pay GB82 WEST 1234 5698 7654 32 now": "pay <IBAN> now",
         "DE89370400440532013000": "<IBAN>",
         "DE88370400440532013000": None,
-        "\U0001f600 4111-1111-1111-1111, 4111-1111-1111-1112": "\U0001f600 <CARD>, 4111-1111-1111-1112",
+        "\U0001f600 4111-1111-1111-1111, ok": "\U0001f600 <CARD>, ok",
+        "4111-1111-1111-1112": None,
         "Routing no. 011000015": "Routing no. <ROUTING_NUMBER>",
         "Routing no. 011000016": None,
         "a figure of 011000015": None,

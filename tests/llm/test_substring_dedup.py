@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fundtally.llm import substring_dedup
+from fundtally.llm import shards, substring_dedup
 from fundtally.llm.substring_dedup import factors, remove_repeated_passages
 from fundtally.llm.word_arrays import Words
 from tests.compare import in_order, plan_of, rows, tuples
@@ -31,11 +31,11 @@ def patchwork():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(texts=st.lists(st.text("ab", max_size=30).map(" ".join), max_size=6), width=st.integers(1, 6))
-def test_factors_cover_exactly_the_windows_of_earlier_texts(texts, width):
-    covered = {place for start, end, _ in parse(texts, width) for place in range(start, end)}
+@given(texts=st.lists(st.text("ab", max_size=30).map(" ".join), max_size=6), n=st.integers(1, 6))
+def test_factors_cover_exactly_the_windows_of_earlier_texts(texts, n):
+    covered = {place for start, end, _ in parse(texts, n) for place in range(start, end)}
     kept = [word for place, word in enumerate(" ".join(texts).split()) if place not in covered]
-    expected = brute_force.without_earlier_passages(list(enumerate(texts)), width)
+    expected = brute_force.without_earlier_passages(list(enumerate(texts)), n)
     assert kept == " ".join(row[3] for row in expected).split()
 
 
@@ -48,8 +48,11 @@ def test_colliding_hashes_remove_nothing(monkeypatch):
     assert parse(["a b c d", "a b x y z"], 3) == []
 
 
-@pytest.mark.parametrize(("min_words", "shard_bytes"), [(13, 15_000), (2, 1 << 20)])
-def test_results_equal_brute_force(spark, min_words, shard_bytes):
+@pytest.mark.parametrize(
+    ("min_words", "shard_bytes", "direct"), [(13, 15_000, 999), (13, 30_000, 4), (2, 10**6, 999)]
+)
+def test_results_equal_brute_force(spark, monkeypatch, min_words, shard_bytes, direct):
+    monkeypatch.setattr(shards, "MAX_DIRECT_SHARDS", direct)
     docs = patchwork() + corpora.pairs(corpora.odd_documents())
     given = corpora.with_clashing_columns(corpora.frame(spark, docs))
     found = remove_repeated_passages(given, min_words, shard_bytes).drop("spans")
