@@ -67,7 +67,7 @@ def load(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 def load_database(spark: SparkSession, given: argparse.Namespace) -> None:
-    """Load the new report files of the inbox, and append their rows to a database's funds_report."""
+    """Load the inbox's new report files, and append their rows to a database's funds_report."""
     store, fund_list = Store(spark, given.store), read_table(spark, given.data, "fund_list")
     positions = loading.load_report_folder(store, given.inbox, fund_list)
     database_run.append_positions(_database(given), positions)

@@ -20,7 +20,7 @@ _BLOCK = [UNIT, "block"]
 
 
 def longest_chains(links: DataFrame) -> DataFrame:
-    """Bypass the steps that wait for at most one step, settle the others, then fill in the first."""
+    """Bypass the steps that wait for at most one step, settle the others, then fill them in."""
     waits, weight = _waits(), F.col("weight")
     simple = _followed(
         links.groupBy(STEP)
@@ -119,12 +119,13 @@ def _followed(chains: DataFrame) -> DataFrame:
             F.struct("from_start", "parent", "from_parent").alias("next"),
         )
         moved, so_far = F.col("next").isNotNull(), F.col("from_parent")
+        further = so_far + F.when(moved, F.col("next.from_parent")).otherwise(0)
         chains = table.save(
             join_lookup(chains, onward, PARENT, "left").select(
                 *STEP,
                 F.greatest("from_start", so_far + F.col("next.from_start")).alias("from_start"),
                 F.when(moved, F.col("next.parent")).otherwise(F.col("parent")).alias("parent"),
-                (so_far + F.when(moved, F.col("next.from_parent")).otherwise(0)).alias("from_parent"),
+                further.alias("from_parent"),
                 F.col("next.parent").isNotNull().alias("unfinished"),
             )
         )
@@ -167,7 +168,8 @@ def _settle(links: DataFrame) -> DataFrame:
     while True:
         # A settled parent counts as the start. A step with too many parents for a task waits for
         # itself in their place, for as long as any of them is open.
-        parent = F.when(all_present("length") | ~_waits(), START).when(F.col("heavy"), F.col("step"))
+        is_known = all_present("length") | ~_waits()
+        parent = F.when(is_known, START).when(F.col("heavy"), F.col("step"))
         posed = due.groupBy(*STEP, "block", parent.otherwise(F.col("parent")).alias("parent")).agg(
             F.max(F.col("weight") + F.coalesce("length", F.lit(0))).alias("weight")
         )

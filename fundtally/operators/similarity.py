@@ -156,7 +156,7 @@ def _bucket_leaders(members: DataFrame) -> DataFrame:
 
 
 def _candidates(shareable: DataFrame, searches: Column, min_shared: int) -> DataFrame:
-    """Pairs of a smaller ``left`` and a larger ``right`` set that may reach a search's threshold."""
+    """Pairs of a smaller ``left`` and a larger ``right`` set that may reach their threshold."""
     # If a token is the rarest that two sets share, they share at most it and the commoner ones.
     ranked = with_row_number(shareable, "at_most", ["owner"], [-F.col("frequency"), "token"])
     ranked, threshold = ranked.withColumn("search", F.explode(searches)), F.col("threshold")

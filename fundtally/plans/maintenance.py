@@ -149,8 +149,8 @@ def _post_edits(store: Store, label: str) -> None:
 
     late = touched.where(F.col("first_new") < F.col("last_posted"))
     if not late.isEmpty():
-        late_positions = late.select(F.col("id").alias("position_id"))
-        edits = edits.unionByName(join_lookup(earlier, late_positions, ["position_id"], "left_semi"))
+        late_ids = late.select(F.col("id").alias("position_id"))
+        edits = edits.unionByName(join_lookup(earlier, late_ids, ["position_id"], "left_semi"))
         unedited = originals.read().where(touched_by(late, "id")).join(late, "id", "left_semi")
         rows = rows.join(late, "id", "left_anti").unionByName(unedited)
     log.merge(label, edit_rules.judge_edits(edits, rows))

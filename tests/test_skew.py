@@ -107,6 +107,7 @@ def test_top_rows_are_picked_before_the_shuffle(spark, odd_dir):
 
 def test_lookups_match_keys_of_different_types(spark):
     narrow = spark.sql("SELECT 1 AS id, 1 AS unit_nbr, 1 AS rule_id, 5 AS step_seq_id")
-    rules, names = narrow.selectExpr("*", "0 step_dep_id"), narrow.selectExpr("*", "'a' step_prog_name")
+    rules = narrow.selectExpr("*", "0 AS step_dep_id")
+    names = narrow.selectExpr("*", "'a' AS step_prog_name")
     assert rows(dependencies.levels(rules, names), "step_prog_name", "level") == [("a", 1)]
     assert skew.join_lookup(spark.range(3), narrow, ["id"]).count() == 1

@@ -39,10 +39,11 @@ def run(spark, tmp_path):
 
 @pytest.fixture
 def january():
-    """Against a reference price of 10: breaks worth 6, -8 and 6, one without a quantity, and more."""
+    """Against a reference price of 10: breaks worth 6, -8, 6 and nothing, then no breaks."""
     lots = [(12, 3, 36), (9, 8, 72), (13, 2, 26), (11, None, 5), (10, 1, 10), (None, 4, None)]
+    lots.append((1, 1, 100, CASH))
     return {
-        "funds_report": held("price quantity market_value financial_type", *lots, (1, 1, 100, CASH)),
+        "funds_report": held("price quantity market_value financial_type", *lots),
         "equity_prices": table(QUOTES, ("1/30/2024", "A", 10), ("1/2/2024", "A", 12)),
     }
 
@@ -108,7 +109,8 @@ def test_holding_changes(run):
     before = [(JAN, "A", 1), (JAN, "A", 2), (JAN, "B", 5), (JAN, "C", 1), (JAN, "D", 2)]
     after = [(APR, "A", 4), (APR, "B", None), (APR, "C", 1.0005), (APR, "E", 7)]
     changes = [("A", "increased", 3, 4), ("B", "reduced", 5, 0), ("D", "closed", 2, None)]
-    assert run("holding_changes", funds_report=held("datetime symbol quantity", *before, *after)) == [
+    positions = held("datetime symbol quantity", *before, *after)
+    assert run("holding_changes", funds_report=positions) == [
         ("F", APR, EQUITIES, symbol, JAN, *change)
         for symbol, *change in [*changes, ("E", "opened", None, 7)]
     ]
@@ -116,13 +118,15 @@ def test_holding_changes(run):
 
 def test_asset_allocation(run):
     lines = [(EQUITIES, 50), (EQUITIES, -25), (BONDS, 25), (CASH, 9), (None, 1), (CASH, 3, FEB)]
-    found = run("asset_allocation", funds_report=held("financial_type market_value datetime", *lines))
+    positions = held("financial_type market_value datetime", *lines)
+    found = run("asset_allocation", funds_report=positions)
     assert found == [("F", JAN, 25, 25, 9, 1, 0.75, 0.625), ("F", FEB, 0, 0, 3, 0, None, None)]
 
 
 def test_instrument_exposure(run):
     lots = [("F", 1, 30), ("F", 2, 30), ("G", None, 40), ("H", -1, 40), ("H", 99, 99, first(JAN))]
-    found = run("instrument_exposure", funds_report=held("fund quantity market_value datetime", *lots))
+    positions = held("fund quantity market_value datetime", *lots)
+    found = run("instrument_exposure", funds_report=positions)
     assert found == [(first(JAN), EQUITIES, "A", 3, 2, 140, "G")]
 
 
@@ -147,7 +151,8 @@ def test_fund_monthly_returns(run):
 
 def test_pl_contributors(run):
     lots = zip("AABCDEEG", [1, 2, 5, 3, 1, 4, -4, -0.125])
-    places = [("gain", 1, "B", 5), ("gain", 2, "A", 3), ("gain", 3, "C", 3), ("loss", 1, "G", -0.13)]
+    places = [("gain", 1, "B", 5), ("gain", 2, "A", 3), ("gain", 3, "C", 3)]
+    places.append(("loss", 1, "G", -0.13))
     found = run("pl_contributors", funds_report=held("symbol realised_pl", *lots))
     assert found == [("F", JAN, *place) for place in places]
 
@@ -179,7 +184,8 @@ def test_security_master(run):
 
 def test_missing_reports(run):
     positions = held("fund datetime", ("F", JAN), ("F", APR), ("G", FEB), ("UNLISTED", FEB))
-    assert run("missing_reports", funds_report=positions, fund_list=table("fund_name", *"fFgh")) == [
+    listed = table("fund_name", *"fFgh")
+    assert run("missing_reports", funds_report=positions, fund_list=listed) == [
         ("F", first(FEB), "gap"),
         ("G", first(JAN), "before_first"),
         ("G", first(APR), "after_last"),
