@@ -157,6 +157,8 @@ def _chunks(texts: pa.Array, at_spaces: bool) -> tuple[pa.Array, np.ndarray]:
         data = np.frombuffer(content, np.uint8, ends[-1])
         visible = (data > 0x20) & (data < 0x7F)
         cuts[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+    # A text's last byte must not be judged by the first of the next text.
+    cuts[ends - 1] = False
     cuts[ends] = True
     places = np.flatnonzero(cuts)
     buffers = [None, pa.py_buffer(places), content]
