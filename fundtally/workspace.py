@@ -1,9 +1,15 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtally.sources.file_system import ScratchFolder
 
+_SAVED_IN_BLOCK: ContextVar[list[ScratchFolder]] = ContextVar("saved_in_block")
+
 
 def shared_dir(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -38,7 +44,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def save(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: compressed, and read again by column."""
-    return _written(rows, new_folder(rows.sparkSession, "table"))
+    return _written(rows, _table_folder(rows.sparkSession))
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """At the end of a ``with`` block, remove what ``save`` and ``GrowingTable`` wrote in it."""
+    folders: list[ScratchFolder] = []
+    outer = _SAVED_IN_BLOCK.set(folders)
+    try:
+        yield
+    finally:
+        _SAVED_IN_BLOCK.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 class LoopTable:
@@ -70,7 +89,7 @@ class GrowingTable:
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return them as read back."""
-        folder = new_folder(rows.sparkSession, "part")
+        folder = _table_folder(rows.sparkSession)
         self._latest = _written(rows, folder)
         self._paths.append(folder.path)
         return self._latest
@@ -80,6 +99,12 @@ class GrowingTable:
         return self._latest.sparkSession.read.schema(self._latest.schema).parquet(*self._paths)
 
 
+def _table_folder(spark: SparkSession) -> ScratchFolder:
+    folder = new_folder(spark, "table")
+    _SAVED_IN_BLOCK.get([]).append(folder)
+    return folder
+
+
 def _written(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
     rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
