@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundtally.llm import exact_dedup, queries, toxicity
 from fundtally.llm.jaccard_join import JaccardJoin
-from fundtally.workspace import LoopTable
+from fundtally.workspace import LoopTable, temporary_tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,5 +51,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, writing each result to shared storage."""
     docs, table = queries.read_table(spark, sf_dir, "documents"), LoopTable()
     for _, stage in STAGES:
-        docs = table.save(stage(spark, docs, sf_dir))
+        with temporary_tables():
+            docs = table.save(stage(spark, docs, sf_dir))
     return docs
