@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 _TIME_TYPES = ("date", "timestamp")
-_SPLITTABLE_TYPES = ("int", "bigint", "double", "float", "decimal", *_TIME_TYPES)
+# The types by which a read can be split. Keys and times spread more evenly than amounts.
+_SPLITTABLE_TYPES = [("int", "bigint", *_TIME_TYPES), ("double", "float", "decimal")]
 
 
 @dataclass(frozen=True)
@@ -15,7 +16,7 @@ class Source:
     """What to read: the name of a table or view, or a query in parentheses with an alias.
 
     ``split_by`` names a number, date or timestamp column by whose ranges the read is shared
-    between tasks. By default it is the first such column; with none, one task reads everything.
+    between tasks. By default one is chosen; if all columns are text, one task reads everything.
     """
 
     relation: str
@@ -42,7 +43,8 @@ class Database:
         """The source's rows, with column names in lower case. Filters are pushed down."""
         reader = spark.read.format("jdbc").options(**self._options(source.relation))
         rows = reader.load()
-        splittable = (name for name, kind in rows.dtypes if kind.split("(")[0] in _SPLITTABLE_TYPES)
+        types = [(name, kind.partition("(")[0]) for name, kind in rows.dtypes]
+        splittable = (name for best in _SPLITTABLE_TYPES for name, kind in types if kind in best)
         if column := source.split_by or next(splittable, None):
             column = rows.schema.names[list(map(str.lower, rows.columns)).index(column.lower())]
             low, high = self._bounds(spark, source.relation, column)
