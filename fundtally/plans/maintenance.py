@@ -153,7 +153,8 @@ def _post_edits(store: Store, label: str) -> None:
         edits = edits.unionByName(join_lookup(earlier, late_ids, ["position_id"], "left_semi"))
         unedited = originals.read().where(touched_by(late, "id")).join(late, "id", "left_semi")
         rows = rows.join(late, "id", "left_anti").unionByName(unedited)
-    log.merge(label, edit_rules.judge_edits(edits, rows))
+    if not log.has(label):
+        log.merge(label, edit_rules.judge_edits(edits, rows))
     final = checkpoint(edit_rules.edited_rows(log.written(label), rows))
     positions.merge(label, final.where("present"), final.where(~F.col("present")))
 
