@@ -11,7 +11,6 @@ import heapq
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache, partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_TOKENS = 1 << 20
 # The words that a task remembers. A bucket with more merges the rarest of them again.
 _REMEMBERED_WORDS = 250_000
-_ROWS_PER_JOIN = 1_000
+_ROWS_PER_JOIN = 500
 # No UTF-8 text has this byte, so it can separate words.
 _SEPARATOR = b"\xff"
 
@@ -72,7 +71,8 @@ def encode(
     """Per row: ``doc_id`` and the ``token_ids`` of its whole text, none if it is null or empty.
 
     Each match of ``pattern``, which must have no capturing group, is encoded on its own. There are
-    no special tokens. Bytes that are not UTF-8 are read as the replacement character.
+    no special tokens. Bytes that are not UTF-8 are read as the replacement character. What counts
+    as a letter or digit follows the Unicode version of the installed ``regex``.
     """
     _check(ranks)
     spark = docs.sparkSession
@@ -129,34 +129,34 @@ class _Exploded:
     """
 
     def __init__(self, shard: Shard, pattern: str, buckets: int):
-        chunks, self.text_offsets = _chunks(shard.texts, at_spaces=pattern == SPLIT_PATTERN)
+        chunks, self.text_offsets = _chunks(shard.texts, pattern)
         chunks = chunks.dictionary_encode()
         self.chunks = chunks.indices.to_numpy()
+        words, self.chunk_offsets = _split(chunks.dictionary, pattern)
+        words = words.dictionary_encode()
 
-        split = regex.compile(pattern).findall
-        parts = [split(chunk.decode(errors="replace")) for chunk in chunks.dictionary.to_pylist()]
-        self.chunk_offsets = offsets_of(np.fromiter(map(len, parts), np.int64))
-        words = pa.array(list(chain.from_iterable(parts)), pa.large_binary()).dictionary_encode()
-
-        owners = bucket_of(hash_bytes(words.dictionary.to_pylist()), buckets)
+        owners = bucket_of(hash_bytes(words.dictionary.to_numpy(zero_copy_only=False)), buckets)
         order = pc.sort_indices(words.dictionary).to_numpy()
         order = order[np.argsort(owners[order], kind="stable")]
         self.words, self.buckets = words.dictionary.take(order), owners[order]
         self.chunk_words = np.argsort(order)[words.indices.to_numpy()]
 
 
-def _chunks(texts: pa.Array, at_spaces: bool) -> tuple[pa.Array, np.ndarray]:
+def _chunks(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray]:
     """The texts' bytes in chunks, and the offsets of each text's chunks.
 
-    ``SPLIT_PATTERN`` always splits before a space that has a visible ASCII character beside it.
+    ``SPLIT_PATTERN`` always splits before a space that has a visible ASCII character beside it, and
+    between an ASCII letter and a following ASCII character that is none.
     """
     _, offsets, content = texts.buffers()
     ends = np.frombuffer(offsets, np.int64, len(texts) + 1)
     cuts = np.zeros(ends[-1] + 1, bool)
-    if at_spaces:
+    if pattern == SPLIT_PATTERN:
         data = np.frombuffer(content, np.uint8, ends[-1])
         visible = (data > 0x20) & (data < 0x7F)
+        letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
         cuts[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+        cuts[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     # A text's last byte must not be judged by the first of the next text.
     cuts[ends - 1] = False
     cuts[ends] = True
@@ -166,6 +166,20 @@ def _chunks(texts: pa.Array, at_spaces: bool) -> tuple[pa.Array, np.ndarray]:
     return chunks, places.searchsorted(ends)
 
 
+def _split(chunks: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray]:
+    """The pattern's matches in all chunks, and the offsets of each chunk's matches."""
+    find, keeps_letters = regex.compile(pattern).findall, pattern == SPLIT_PATTERN
+    words, offsets = [], [0]
+    for chunk in chunks.to_numpy(zero_copy_only=False):
+        text = chunk.decode("utf-8", "replace")
+        if keeps_letters and text.removeprefix(" ").isalpha():
+            words.append(chunk)
+        else:
+            words += map(str.encode, find(text))
+        offsets.append(len(words))
+    return pa.array(words, pa.large_binary()), np.array(offsets)
+
+
 def _ask(pattern: str, buckets: int, shard: Shard) -> Columns:
     exploded = _Exploded(shard, pattern, buckets)
     starts = run_starts(exploded.buckets)

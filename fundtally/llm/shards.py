@@ -96,7 +96,7 @@ class Shards:
         """The rows that ``work`` makes of each shard."""
         layout = arrow_schema(schema)
         groups = self.packed.groupBy("shard")
-        return groups.applyInArrow(lambda rows: pa.table(work(Shard(rows)), layout), schema)
+        return groups.applyInArrow(lambda rows: _result(work(Shard(rows)), layout), schema)
 
     def map_with(
         self, messages: DataFrame, work: Callable[[Shard, pa.Table], Columns], schema: str
@@ -105,7 +105,7 @@ class Shards:
         layout = arrow_schema(schema)
         groups = self.packed.groupBy("shard").cogroup(messages.groupBy("shard"))
         return groups.applyInArrow(
-            lambda rows, received: pa.table(work(Shard(rows), received), layout), schema
+            lambda rows, received: _result(work(Shard(rows), received), layout), schema
         )
 
     def frequencies(self, keys_of: Callable[[Shard], np.ndarray]) -> DataFrame:
@@ -184,6 +184,12 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def _result(columns: Columns, layout: pa.Schema) -> pa.Table:
+    # Workers outlive their tasks, and would each hold on to the most memory they ever needed.
+    pa.default_memory_pool().release_unused()
+    return pa.table(columns, layout)
+
+
 def _pack(batch: pa.RecordBatch, shards: int) -> Columns:
     compress = zstandard.ZstdCompressor(level=1).compress
     packed = (compress(text.as_buffer()) for text in batch["text"])

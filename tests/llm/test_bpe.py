@@ -1,6 +1,8 @@
 import os
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -40,6 +42,15 @@ def test_merges_agree_with_tiktoken_for_any_vocabulary(merged, word):
     assert bpe.encode_word(word.encode(), ranks) == library(ranks, "[ab]+").encode_ordinary(word)
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(texts=st.lists(st.text("  'stlA1.\n\u00a0\u00e9\u00bd\x1c@[", max_size=12), min_size=1))
+def test_splitting_chunks_equals_splitting_whole_texts(texts):
+    chunks, _ = bpe._chunks(pa.array(texts, pa.large_string()), bpe.SPLIT_PATTERN)
+    words, _ = bpe._split(chunks, bpe.SPLIT_PATTERN)
+    expected = [word.encode() for text in texts for word in regex.findall(bpe.SPLIT_PATTERN, text)]
+    assert words.to_pylist() == expected
+
+
 def test_ids_equal_tiktoken_and_decode_to_the_text(spark, ranks):
     docs = corpora.pairs(corpora.odd_documents()) + list(enumerate(AWKWARD, start=50))
     given = corpora.with_clashing_columns(corpora.frame(spark, docs))
