@@ -1,6 +1,6 @@
 """What the funds hold: allocation, trading, total exposure and likeness between funds."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.functions.columns import all_present
@@ -11,6 +11,7 @@ from fundtally.operators.positions import (
     in_reports,
     is_known_security,
     latest_reports,
+    report_calendar,
 )
 from fundtally.operators.similarity import (
     group_equal_sets,
@@ -52,21 +53,14 @@ def asset_allocation(positions: DataFrame) -> DataFrame:
 
 def holding_changes(positions: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """What each fund opened, closed, increased or reduced from one report to its next."""
-    dated = in_reports(positions)
-    by_date = Window.partitionBy("fund").orderBy("datetime")
-    neighbours = {
-        "before": F.lag("datetime").over(by_date),
-        "after": F.lead("datetime").over(by_date),
-    }
-    calendar = dated.select(REPORT).distinct().withColumns(neighbours)
-
+    securities = in_reports(positions).where(is_known_security())
     # A position is the new side of one comparison and the old side of the next.
     amount, absent = F.coalesce("quantity", F.lit(0.0)), F.lit(None).cast("double")
     sides = F.stack(
         F.lit(2), "datetime", "before", absent, amount, "after", "datetime", amount, absent
     ).alias("datetime", "previous_date", "old", "new")
     compared = (
-        join_lookup(dated.where(is_known_security()), calendar, REPORT)
+        join_lookup(securities, report_calendar(positions), REPORT)
         .select("fund", *SECURITY, sides)
         .where(all_present("datetime", "previous_date"))
         .groupBy(*REPORT, *SECURITY, "previous_date")

@@ -3,7 +3,7 @@
 A *position* is one row of the positions table. A *report* is all rows of one fund and date.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtally.functions.columns import all_present
@@ -35,6 +35,15 @@ def in_reports(positions: DataFrame) -> DataFrame:
     return positions.where(all_present(*REPORT)).withColumn("month_start", month_start("datetime"))
 
 
+def report_calendar(positions: DataFrame) -> DataFrame:
+    """Each report's number of ``positions``, and its fund's dates ``before`` and ``after`` it."""
+    by_date = Window.partitionBy("fund").orderBy("datetime")
+    reports = in_reports(positions).groupBy(REPORT).agg(F.count("*").alias("positions"))
+    return reports.withColumns(
+        {"before": F.lag("datetime").over(by_date), "after": F.lead("datetime").over(by_date)}
+    )
+
+
 def latest_reports(positions: DataFrame, per_month: bool = False) -> DataFrame:
     """The rows of each fund's latest report, overall or in every month."""
     dated = in_reports(positions)

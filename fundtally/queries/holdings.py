@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtally.operators import portfolios, positions
-from fundtally.queries.inputs import read_positions
+from fundtally.operators import portfolios, positions, valuation
+from fundtally.queries.inputs import read_feed, read_positions
 from fundtally.sources.tables import read_table
 
 
@@ -36,3 +36,13 @@ def instrument_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def fund_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of funds whose latest portfolios are at least half the same."""
     return portfolios.fund_overlap(read_positions(spark, data_dir))
+
+
+def daily_fund_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund's value on every weekday between its reports, at the latest reference prices."""
+    return valuation.daily_values(read_positions(spark, data_dir), read_feed(spark, data_dir))
+
+
+def explain_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund's change in value between reports, split into price moves, trading and cash."""
+    return valuation.value_changes(read_positions(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of the queries on holdings, stated in DuckDB SQL."""
 
-from fundtally.queries.inputs_sql import IN_REPORT, IS_SECURITY
+from fundtally.queries.inputs_sql import FEED, IN_REPORT, IS_SECURITY
 
 # Every two funds that share an instrument, in both orders.
 PORTFOLIO_PAIRS = f"""
@@ -87,3 +87,56 @@ FUND_OVERLAP = f"""
 WITH {PORTFOLIO_PAIRS}
 SELECT * FROM pairs WHERE fund_a < fund_b AND shared >= 5 AND similarity >= 0.5
 """
+
+DAILY_FUND_VALUES = f"""
+WITH {FEED}, day_prices AS (
+    SELECT security_type, instrument_id, ref_date, max(ref_price) AS ref_price
+    FROM quotes WHERE ref_price IS NOT NULL GROUP BY ALL
+), reports AS (
+    SELECT fund, datetime, least(last_day(datetime + INTERVAL 1 MONTH),
+        lead(datetime) OVER (PARTITION BY fund ORDER BY datetime) - 1) AS last_date
+    FROM funds_report WHERE {IN_REPORT} GROUP BY fund, datetime
+), held_days AS (
+    SELECT *, unnest(generate_series(datetime, last_date, INTERVAL 1 DAY))::DATE AS value_date
+    FROM reports JOIN funds_report USING (fund, datetime)
+)
+SELECT fund, value_date, datetime AS report_date, count(quantity * ref_price) AS priced,
+    count(*) - count(quantity * ref_price) AS unpriced,
+    sum(coalesce(quantity * ref_price, market_value, 0)) AS fund_value
+FROM held_days ASOF LEFT JOIN day_prices
+    ON security_type = financial_type AND instrument_id = symbol AND value_date >= ref_date
+WHERE isodow(value_date) <= 5 GROUP BY ALL
+"""
+
+EXPLAIN_VALUE_CHANGES = f"""
+WITH lines AS (
+    SELECT *, coalesce(market_value, 0)::VARCHAR::DECIMAL(37, 10) AS amount,
+        CASE WHEN {IS_SECURITY} AND symbol IS NOT NULL THEN 'held'
+            WHEN financial_type = 'CASH' THEN 'cash' ELSE 'other' END AS part
+    FROM funds_report WHERE {IN_REPORT}
+), reports AS (
+    SELECT fund, datetime, lag(datetime) OVER (PARTITION BY fund ORDER BY datetime) AS before,
+        sum(amount) AS total, sum(if(part = 'held', amount, 0)) AS held,
+        sum(if(part = 'cash', amount, 0)) AS cash, sum(if(part = 'other', amount, 0)) AS other
+    FROM lines GROUP BY fund, datetime
+), holdings AS (
+    SELECT fund, datetime, financial_type, symbol, max(price)::VARCHAR::DECIMAL(37, 10) AS price,
+        sum(quantity::VARCHAR::DECIMAL(38, 10))::VARCHAR::DOUBLE AS quantity
+    FROM lines WHERE part = 'held' GROUP BY ALL
+), moves AS (
+    SELECT r.fund, r.datetime,
+        sum((e.quantity * (l.price - e.price)::VARCHAR::DOUBLE)::VARCHAR::DECIMAL(38, 10)) AS moved
+    FROM reports r JOIN holdings l USING (fund, datetime) JOIN holdings e
+        ON e.fund = r.fund AND e.datetime = r.before
+        AND e.financial_type = l.financial_type AND e.symbol = l.symbol
+    GROUP BY ALL
+)
+SELECT l.fund, l.datetime, l.before AS previous_date,
+    round(l.total - e.total, 2)::DOUBLE AS value_change,
+    round(coalesce(moved, 0), 2)::DOUBLE AS price_effect,
+    round(l.held - e.held - coalesce(moved, 0), 2)::DOUBLE AS trade_effect,
+    round(l.cash - e.cash, 2)::DOUBLE AS cash_effect,
+    round(l.other - e.other, 2)::DOUBLE AS other_effect
+FROM reports l LEFT JOIN moves USING (fund, datetime)
+JOIN reports e ON e.fund = l.fund AND e.datetime = l.before
+"""
