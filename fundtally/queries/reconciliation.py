@@ -39,9 +39,21 @@ def export_reconciliation_reports(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, output_dir: str | None = None
 ) -> DataFrame:
     """Export one titled report per fund, asset class and instrument, and return the manifest."""
-    export = ReportExport(Folder(spark, _output(spark, output_dir)), run_time)
-    export.write(save(reconcile_prices(spark, data_dir, run_time)))
-    return export.manifest().drop("parts")
+    return _exported(spark, data_dir, run_time, output_dir).manifest().drop("parts")
+
+
+def read_exported_reports(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    output_dir: str | None = None,
+    fund: str | None = None,
+    asset_class: str | None = None,
+    instrument: str | None = None,
+) -> DataFrame:
+    """Export a run, and read its reports back through the manifest, whole and in order."""
+    export = _exported(spark, data_dir, run_time, output_dir)
+    return export.read_reports(fund, asset_class, instrument)
 
 
 def run_reconciliation(
@@ -132,3 +144,11 @@ def revalue_funds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _output(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "reports").path
+
+
+def _exported(
+    spark: SparkSession, data_dir: str, run_time: datetime, output_dir: str | None
+) -> ReportExport:
+    export = ReportExport(Folder(spark, _output(spark, output_dir)), run_time)
+    export.write(save(reconcile_prices(spark, data_dir, run_time)))
+    return export

@@ -39,6 +39,18 @@ SELECT fund, if(security_type = 'Equities', 'Equities', 'Bonds') AS asset_class,
 FROM matched GROUP BY fund, security_type, instrument_id
 """
 
+READ_EXPORTED_REPORTS = f"""
+SELECT fund, asset_class, instrument_id,
+    row_number() OVER (PARTITION BY fund, asset_class, instrument_id
+        ORDER BY strptime(datetime, '%Y-%b-%d'), position_id) AS line_no,
+    report_name, title, security_type, security_name, ref_price, ref_datetime, price, datetime,
+    price_diff, last_updated
+FROM (
+    SELECT *, if(security_type = 'Equities', 'Equities', 'Bonds') AS asset_class
+    FROM ({RECONCILE_PRICES}))
+JOIN ({EXPORT_RECONCILIATION_REPORTS}) USING (fund, asset_class, instrument_id)
+"""
+
 RUN_RECONCILIATION = f"""
 WITH {MATCHED}, funds AS (
     SELECT fund,

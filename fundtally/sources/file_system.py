@@ -1,8 +1,10 @@
 """The few folder operations that jobs need, on any file system that Spark can reach."""
 
+import re
 from collections.abc import Callable
 from uuid import uuid4
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +30,10 @@ class Folder:
         """The ``uri`` with spaces and other special characters percent-encoded."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
+    def for_tasks(self) -> tuple[fs.FileSystem, str]:
+        """The PyArrow file system and path through which Python tasks can open the folder."""
+        return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", self.escaped_uri))
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

@@ -14,11 +14,17 @@ import math
 from datetime import datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from fundtally.functions import labels
+from fundtally.functions.columns import all_of
 from fundtally.functions.dates import parse_report_day, run_stamp
 from fundtally.schemas import DATE, LONG, PRICE_DIFFERENCES, TEXT, schema
 from fundtally.session import task_count, temporary_setting
@@ -35,6 +41,7 @@ MANIFEST = schema(
     last_date=DATE,
     parts=ArrayType(schema(part=LONG, file=TEXT, row_count=LONG)),
 )
+_LINE_LABELS = schema(asset_class=TEXT, report_name=TEXT, title=TEXT)
 
 # A file with line breaks in its cells is read by one task, and a spreadsheet holds little more.
 MAX_FILE_ROWS = 1_000_000
@@ -83,6 +90,65 @@ class ReportExport:
     def manifest(self) -> DataFrame:
         return self.output.spark.read.schema(MANIFEST).parquet(f"{self.folder.path}/manifest")
 
+    def read_reports(
+        self, fund: str | None = None, asset_class: str | None = None, instrument: str | None = None
+    ) -> DataFrame:
+        """The rows of the chosen reports, by default all, with name, title and ``line_no``.
+
+        Only the manifest and the files that it lists for those reports are opened, by tasks. A
+        missing file, or a number of rows unlike the manifest's, is an error that names the report.
+        """
+        choices = {"fund": fund, "asset_class": asset_class, "instrument_id": instrument}
+        chosen = [F.col(name) == value for name, value in choices.items() if value is not None]
+        through = F.sum("row_count").over(Window.partitionBy(*choices).orderBy("part"))
+        parts = (
+            self.manifest()
+            .where(all_of(*chosen))
+            .select(*choices, "report_name", "title", F.inline("parts"))
+            .withColumn("last_line", through)
+        )
+        values = [name for name in PRICE_DIFFERENCES.names if name not in choices]
+        return self._read_parts(parts).select(*choices, "line_no", "report_name", "title", *values)
+
+    def _read_parts(self, parts: DataFrame) -> DataFrame:
+        """The numbered lines of these parts. Each file is read once, for all parts in it."""
+        system, root = self.folder.for_tasks()
+        types, labels_of_line = to_arrow_schema(PRICE_DIFFERENCES), _LINE_LABELS.names
+
+        def read_file(file: str) -> pa.Table:
+            cells = csv.ConvertOptions(
+                column_types=types,
+                null_values=[""],
+                strings_can_be_null=True,
+                quoted_strings_can_be_null=False,
+            )
+            records = csv.ParseOptions(newlines_in_values=True)
+            with system.open_input_stream(f"{root}/{file}", compression=None) as stream:
+                return csv.read_csv(stream, csv.ReadOptions(use_threads=False), records, cells)
+
+        def lines_of(wanted: pa.Table) -> pa.Table:
+            file, names = wanted["file"][0].as_py(), wanted["report_name"]
+            try:
+                lines = read_file(file)
+            except (FileNotFoundError, pa.ArrowInvalid) as error:
+                raise OSError(f"cannot read {file} for {names.to_pylist()}") from error
+            owners = pc.index_in(lines["instrument_id"], wanted["instrument_id"])
+            order = pc.sort_indices(owners)[: len(owners) - owners.null_count]
+            lines, owners = lines.take(order), owners.take(order).to_numpy()
+            found = np.bincount(owners, minlength=len(wanted))
+            if wrong := names.filter(found != wanted["row_count"].to_numpy()).to_pylist():
+                raise ValueError(f"{file} and the manifest differ in the rows of {wrong}")
+            shifts = wanted["last_line"].to_numpy() - found.cumsum()
+            numbers = pa.array(np.arange(1, len(lines) + 1) + shifts[owners])
+            labelled = wanted.select(labels_of_line).take(owners)
+            return pa.table(
+                [*lines.columns, *labelled.columns, numbers],
+                names=[*lines.column_names, *labels_of_line, "line_no"],
+            )
+
+        by_file = parts.repartition(task_count(self.output.spark), "file").groupBy("file")
+        return by_file.applyInArrow(lines_of, schema(PRICE_DIFFERENCES, _LINE_LABELS, line_no=LONG))
+
     def _write(self, differences: DataFrame, path: str) -> None:
         folders = {
             "fund_folder": labels.folder_name("fund"),

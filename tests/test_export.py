@@ -55,6 +55,8 @@ def test_every_value_reads_back_unchanged(spark, output):
     export = ReportExport(output, RUN)
     export.write(written)
     assert rows(export.rows(), *PRICE_DIFFERENCES.names) == rows(written, *PRICE_DIFFERENCES.names)
+    looked_up = export.read_reports()
+    assert rows(looked_up, *PRICE_DIFFERENCES.names) == rows(written, *PRICE_DIFFERENCES.names)
     titles = dict(rows(export.manifest(), "fund", "title"))
     assert titles.pop("F") == "Name: None (Equity)"
     assert titles == {text: f"Name: {text} (Equity)" for text in texts}
@@ -84,3 +86,24 @@ def test_a_rerun_replaces_only_its_own_output(spark, output):
     first.write(differences(spark, [("NEW", "S", "name")]))
     assert set(rows(first.rows(), "fund")) == {("NEW",)}
     assert set(rows(second.rows(), "fund")) == {("OTHER",)}
+
+
+def test_a_lookup_reads_only_its_files_and_names_a_damaged_report(spark, output, monkeypatch):
+    monkeypatch.setattr(report_export, "MAX_FILE_ROWS", 3)
+    export = ReportExport(output, RUN)
+    holdings = [("F", "S", "first lot"), ("F", "S", "second lot"), ("F", "R", ""), ("G", "S", "")]
+    export.write(differences(spark, holdings))
+    folder = Path(export.folder.path)
+    next(folder.glob("reports/fund_folder=G/*/*.csv")).unlink()
+
+    lines = rows(export.read_reports("F", "Equities", "S"), "line_no", "price", "security_name")
+    lots = [(0.1 * month, f"{lot} lot") for month in sorted(MONTHS) for lot in ("first", "second")]
+    assert lines == [(number, *lot) for number, lot in enumerate(lots, start=1)]
+    assert export.read_reports(asset_class="Bonds").isEmpty()
+    with pytest.raises(Exception, match=r"cannot read .*\[Equity\]G_S_"):
+        rows(export.read_reports(instrument="S"))
+
+    shortened = min(folder.glob("reports/fund_folder=F/*/*.csv"))
+    shortened.write_text(shortened.read_text().splitlines(keepends=True)[0])
+    with pytest.raises(Exception, match=r"differ in the rows .*\[Equity\]F_R_"):
+        rows(export.read_reports("F"))
