@@ -46,7 +46,7 @@ class Database:
         types = [(name, kind.partition("(")[0]) for name, kind in rows.dtypes]
         splittable = (name for best in _SPLITTABLE_TYPES for name, kind in types if kind in best)
         if column := source.split_by or next(splittable, None):
-            column = rows.schema.names[list(map(str.lower, rows.columns)).index(column.lower())]
+            column = _as_spelled(rows, column)
             low, high = self._bounds(spark, source.relation, column)
             if low is not None:
                 rows = reader.load(partitionColumn=column, lowerBound=low, upperBound=high)
@@ -56,6 +56,11 @@ class Database:
         """Add rows to a table, which is created if it is absent. Each task is one transaction."""
         rows.write.format("jdbc").options(**self._options(table)).mode("append").save()
 
+    def highest(self, spark: SparkSession, table: str, column: str) -> int:
+        """The greatest value of a whole-number column, found by the database; 0 if it has none."""
+        rows = spark.read.format("jdbc").options(**self._options(table)).load()
+        return int(self._bounds(spark, table, _as_spelled(rows, column))[1] or 0)
+
     def _bounds(self, spark: SparkSession, relation: str, column: str) -> Row:
         """A column's least and greatest value, worked out by the database."""
         dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
@@ -74,3 +79,8 @@ class Database:
             "batchsize": self.rows_per_call,
             **self.options,
         }
+
+
+def _as_spelled(rows: DataFrame, column: str) -> str:
+    """A column's name in the case that the database gives it."""
+    return rows.columns[list(map(str.lower, rows.columns)).index(column.lower())]
