@@ -15,6 +15,8 @@ from fundtally.queries.catalog import QUERIES
 from fundtally.queries.inputs import read_feed, stream_feed
 from fundtally.session import build_session
 from fundtally.sources.database import Database, Source
+from fundtally.sources.file_system import Folder
+from fundtally.sources.report_export import ReportExport
 from fundtally.sources.store import Store
 from fundtally.sources.tables import read_table, stream_table
 from fundtally.streaming import prices, reports, steps
@@ -42,6 +44,11 @@ _ARGUMENTS = {
     "--equity-prices": {"type": Source.query, "help": "SQL in place of the table equity_prices"},
     "--bond-prices": {"type": Source.query, "help": "SQL in place of the table bond_prices"},
     "--set": {"action": "append", "default": [], "help": "a query's parameter, as in fund=ASH"},
+    "--fund": {"help": "only this fund's reports"},
+    "--asset-class": {"choices": ["Equities", "Bonds"], "help": "only reports of this class"},
+    "--instrument": {"help": "only reports on this ticker or ISIN"},
+    "exported_at": {"type": datetime.fromisoformat, "help": "the run time of the export"},
+    "positions_table": {"help": "table of Spark's catalog"},
     "database": {"help": "database of Spark's catalog"},
     "statement": {"help": "Spark SQL"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "see the command 'list'"},
@@ -69,8 +76,8 @@ def load(spark: SparkSession, given: argparse.Namespace) -> None:
 def load_database(spark: SparkSession, given: argparse.Namespace) -> None:
     """Load the inbox's new report files, and append their rows to a database's funds_report."""
     store, fund_list = Store(spark, given.store), read_table(spark, given.data, "fund_list")
-    positions = loading.load_report_folder(store, given.inbox, fund_list)
-    database_run.append_positions(_database(given), positions)
+    database_run.load_folder_into_database(store, given.inbox, fund_list, _database(given))
+    _show(store.rejected_files.read().orderBy(F.desc("modified_at")))
 
 
 def watch(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -111,6 +118,18 @@ def publish(spark: SparkSession, given: argparse.Namespace) -> None:
     rankings.publish_in_catalog(Store(spark, given.store), given.database)
 
 
+def publish_table(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Offer both rankings as views that follow a positions table of Spark's catalog."""
+    rankings.publish_over_table(spark, given.positions_table, given.database)
+
+
+def report(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Look up reports of an exported run, and show their first lines or save them all."""
+    export = ReportExport(Folder(spark, given.output), given.exported_at)
+    lines = export.read_reports(given.fund, given.asset_class, given.instrument)
+    _show_or_save(lines.orderBy("fund", "asset_class", "instrument_id", "line_no"), given.save)
+
+
 def reconcile_database(spark: SparkSession, given: argparse.Namespace) -> None:
     """Reconcile the tables of a relational database into its price_difference table."""
     database = _database(given)
@@ -169,6 +188,8 @@ _COMMANDS: dict[Callable, str] = {
     reconcile: "--data --store --output --run-time --write",
     close: "--data --store --inbox --output --run-time",
     publish: "database --store",
+    publish_table: "positions_table database",
+    report: "exported_at --output --fund --asset-class --instrument --save",
     reconcile_database: "--url --options --positions --equity-prices --bond-prices --run-time",
     stream: "table --data --store --every",
     query: "name --data --set --save",

@@ -1,9 +1,10 @@
 """The two fund rankings, as views for SQL users and as stored results."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from fundtally.functions.money import EXACT_AMOUNT
 from fundtally.operators import performance
-from fundtally.schemas import DATE, DOUBLE, LONG, TEXT, schema
+from fundtally.schemas import DATE, DOUBLE, EQUITIES, LONG, TEXT, schema
 from fundtally.sources.store import Store
 from fundtally.sources.stored_table import StoredTable
 
@@ -11,6 +12,22 @@ from fundtally.sources.stored_table import StoredTable
 MONTHLY_VIEW = "TopPerformingFundsMonthly"
 ALL_TIME_VIEW = "AllTimeTopPerformingFund"
 
+# A catalog keeps a view as SQL text, so these restate ``monthly_winners`` and ``most_wins``.
+_MONTHLY_WINNERS = f"""
+WITH totals AS (
+    SELECT datetime, fund, sum(CAST(realised_pl AS {EXACT_AMOUNT.simpleString()})) AS total
+    FROM {{positions}}
+    WHERE financial_type = '{EQUITIES}' AND fund IS NOT NULL AND datetime IS NOT NULL
+    GROUP BY datetime, fund
+)
+SELECT count(*) AS rank, datetime, min_by(fund, struct(total IS NULL, -total, fund)) AS fund,
+    CAST(round(max(total), 2) AS DOUBLE) AS total_pl
+FROM totals GROUP BY datetime
+"""
+_MOST_WINS = """
+SELECT fund, count(*) AS ranking FROM {winners} GROUP BY fund ORDER BY ranking DESC, fund LIMIT 1
+"""
+
 
 def publish_views(positions: DataFrame) -> None:
     """Register both rankings as views of the session, computed from ``positions`` on each query."""
@@ -31,10 +48,24 @@ def publish_in_catalog(store: Store, database: str) -> None:
     Every session that shares the catalog can query them, without this library.
     """
     for view, table in (MONTHLY_VIEW, monthly_table(store)), (ALL_TIME_VIEW, all_time_table(store)):
-        files = table.last_written().uri.replace("`", "``")
-        name = f"`{database.replace('`', '``')}`.{view}"
+        name, files = _quoted(database, view), _quoted("parquet", table.last_written().uri)
         columns = ", ".join(table.schema.names)
-        store.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{files}`")
+        store.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {files}")
+
+
+def publish_over_table(spark: SparkSession, positions_table: str, database: str) -> None:
+    """Define, or replace, both rankings as lasting views over a catalog table of positions.
+
+    The views lie in ``database`` and follow the table's content. As for any table of files, a
+    session that has read them sees another session's appends after ``REFRESH TABLE`` on a view.
+    """
+    table = spark.catalog.getTable(positions_table)
+    if table.isTemporary:
+        raise ValueError(f"{positions_table} would not outlive this session")
+    positions = _quoted(table.catalog, *table.namespace, table.name)
+    monthly, all_time = _quoted(database, MONTHLY_VIEW), _quoted(database, ALL_TIME_VIEW)
+    spark.sql(f"CREATE OR REPLACE VIEW {monthly} AS {_MONTHLY_WINNERS.format(positions=positions)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {all_time} AS {_MOST_WINS.format(winners=monthly)}")
 
 
 def monthly_table(store: Store) -> StoredTable:
@@ -48,6 +79,10 @@ def all_time_table(store: Store) -> StoredTable:
     return store.table("top_fund_all_time", schema(fund=TEXT, ranking=LONG))
 
 
+def _quoted(*parts: str) -> str:
+    return ".".join(f"`{part.replace('`', '``')}`" for part in parts)
+
+
 def _winners(positions: DataFrame) -> DataFrame:
     return performance.monthly_winners(performance.equity_totals(positions))
 
