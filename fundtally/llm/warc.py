@@ -6,7 +6,9 @@ in different files, so they are assembled by joins on those identifiers.
 """
 
 import base64
+import gzip
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -15,18 +17,20 @@ from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally.llm import warc_records
 from fundtally.llm.shards import arrow_schema
-from fundtally.llm.warc_records import format_record
+from fundtally.llm.warc_records import format_record, parse_archive
 from fundtally.operators.skew import broadcast_if_few, join_lookup
 from fundtally.sources.file_system import Folder
 from fundtally.workspace import save
 
-# A reading task holds one compressed file at a time.
 CAPTURES_PER_FILE = 2_000
+# Spark hands a file to its task whole. The task opens a larger one itself and reads it in pieces.
+MAX_WHOLE_FILE_BYTES = 64 << 20
 
 _ROWS_PER_BATCH = 500
 _MAIN_TYPES = ("response", "revisit", "resource")
@@ -73,29 +77,39 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     """The records of all ``.warc`` and ``.warc.gz`` files under a folder; see ``warc_records``.
 
     Without ``payloads``, responses are still read and digested, but their bytes are left behind.
+    A file may have any size, but one above ``MAX_WHOLE_FILE_BYTES`` must lie on a file system that
+    PyArrow has.
     """
     layout = arrow_schema(warc_records.RECORD)
 
-    def records(path: str, content: bytes) -> Iterator[dict]:
+    def streamed(uri: str) -> Iterator[dict]:
+        system, path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+        with system.open_input_file(path) as file:
+            yield from parse_archive(file)
+
+    def records(uri: str, content: bytes | None) -> Iterator[dict]:
         try:
-            for record in warc_records.parse_archive(content):
+            for record in streamed(uri) if content is None else parse_archive(content):
                 if not payloads and record["record_type"] in _MAIN_TYPES:
                     record["payload"] = None
                 yield record
-        except (ValueError, OSError, EOFError, zlib.error) as error:
-            raise ValueError(f"{path} is damaged: {error}") from error
+        except (ValueError, gzip.BadGzipFile, EOFError, zlib.error) as error:
+            raise ValueError(f"{uri} is damaged: {error}") from error
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                found = records(path.as_py(), content.as_py())
+            for uri, content in zip(batch["uri"], batch["content"]):
+                found = records(uri.as_py(), content.as_py())
                 while some := list(islice(found, _ROWS_PER_BATCH)):
                     yield pa.RecordBatch.from_pylist(some, layout)
 
     files = spark.read.format("binaryFile").load(
         folder, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     )
-    return files.select("path", "content").mapInArrow(parse, warc_records.RECORD)
+    uri, size = F.col("_metadata.file_path").alias("uri"), F.col("length")
+    small = files.where(size <= MAX_WHOLE_FILE_BYTES).select(uri, "content")
+    large = files.where(size > MAX_WHOLE_FILE_BYTES).select(uri)
+    return small.unionByName(large, allowMissingColumns=True).mapInArrow(parse, warc_records.RECORD)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:

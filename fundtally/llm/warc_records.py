@@ -18,6 +18,7 @@ RECORD = (
 )
 
 _GZIP_MAGIC = b"\x1f\x8b"
+_BYTES_PER_READ = 1 << 20
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n|\Z")
 
 
@@ -33,15 +34,16 @@ def format_record(headers: Mapping[str, str], block: bytes) -> bytes:
     return gzip.compress(head.encode() + block + b"\r\n\r\n", compresslevel=1, mtime=0)
 
 
-def parse_archive(content: bytes) -> Iterator[dict]:
-    """The records of a plain or gzipped archive, with the fields of ``RECORD``.
+def parse_archive(content: bytes | BinaryIO) -> Iterator[dict]:
+    """The fields of ``RECORD`` for each record in the plain or gzipped bytes or open file.
 
     The payload is what follows the HTTP head, as it was sent, or else the whole block. Its digest
     is computed here, and ``intact`` is false if the record states another SHA-1. A revisit keeps
     the digest that it states. An archive that is cut short or is no WARC raises ``ValueError``.
     """
-    stream = io.BytesIO(content)
-    if content.startswith(_GZIP_MAGIC):
+    file = io.BytesIO(content) if isinstance(content, bytes) else content
+    stream = io.BufferedReader(file, _BYTES_PER_READ)
+    if stream.peek().startswith(_GZIP_MAGIC):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
     while version := stream.readline():
         if not version.strip():

@@ -9,6 +9,7 @@ import pytest
 from fundtally.llm import warc
 from fundtally.llm.warc_records import format_record, parse_archive, payload_digest
 from fundtally.operators import skew
+from fundtally.session import temporary_setting
 from tests.compare import in_order, rows
 from tests.llm import corpora
 
@@ -96,3 +97,17 @@ def test_damaged_archives_are_refused_by_name(spark, tmp_path):
     (tmp_path / "cut.warc.gz").write_bytes(format_record({"WARC-Type": "resource"}, b"abc")[:-12])
     with pytest.raises(Exception, match="cut.warc.gz is damaged"):
         warc.read_records(spark, str(tmp_path)).count()
+
+
+def test_large_files_are_streamed_to_the_same_records(spark, tmp_path, monkeypatch):
+    blocks = [b"%d " % number * 500 for number in range(1200)]
+    archive = b"".join(record("resource", n, block=block) for n, block in enumerate(blocks))
+    (tmp_path / "plain 100%+.warc").write_bytes(archive)
+    (tmp_path / "packed.warc.gz").write_bytes(gzip.compress(archive))
+    (tmp_path / "small.warc").write_bytes(record("resource", "small"))
+    columns = "record_id", "payload_bytes", "payload_digest"
+    whole = rows(warc.read_records(spark, str(tmp_path)), *columns)
+    monkeypatch.setattr(warc, "MAX_WHOLE_FILE_BYTES", 1000)
+    with temporary_setting(spark, "spark.sql.sources.binaryFile.maxLength", 1000):
+        assert rows(warc.read_records(spark, str(tmp_path)), *columns) == whole
+    assert len(whole) == 2 * len(blocks) + 1
