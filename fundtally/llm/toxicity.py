@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 
 from fundtally.llm.expressions import doc_id, whole_text
 from fundtally.llm.labelled import Sample
-from fundtally.llm.toxicity_grammar import Grammar, terms_of, tokens_of
+from fundtally.llm.toxicity_grammar import Grammar, stems_of, terms_of, tokens_of
 
 # A term is learned if toxic documents have it this many times as often as clean ones, and if the
 # log-likelihood ratio against chance is this large.
 MIN_RATE_RATIO = 40
 MIN_SURPRISE = 9.0
+# A stem gives way to a longer term that accounts for this share of its uses in toxic documents.
+NARROWER_FROM = 0.8
 
 _VERDICT = "score double, clauses array<struct<words: string, score: double>>"
 # How firmly the curve's two numbers are held to their defaults.
@@ -151,7 +153,24 @@ def _marking_terms(
         surprise = sum(n * math.log(n / (hit + miss) / expected) for n, expected in seen if n)
         return surprise >= MIN_SURPRISE and hit / len(toxic) >= MIN_RATE_RATIO * miss / len(clean)
 
-    return frozenset(filter(marks_toxicity, candidates))
+    marking = frozenset(filter(marks_toxicity, candidates))
+    return _narrowest(marking, toxic) | (marking & known)
+
+
+def _narrowest(terms: frozenset[str], toxic: list[Vocabulary]) -> frozenset[str]:
+    """The terms without stems that owe their evidence to one longer term.
+
+    A small sample may have no clean word that starts like "pathetic", yet "path" is no insult.
+    """
+    uses: Counter[str] = Counter()
+    for word, texts in Counter(chain.from_iterable(toxic)).items():
+        uses.update(dict.fromkeys(terms.intersection(terms_of(word)), texts))
+    return terms - {
+        stem
+        for term in terms
+        for stem in stems_of(term.removesuffix("*"))
+        if stem != term and uses[term] >= NARROWER_FROM * uses[stem] > 0
+    }
 
 
 def _texts_per_term(

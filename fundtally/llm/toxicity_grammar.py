@@ -64,9 +64,14 @@ def tokens_of(text: str) -> list[str]:
     return _TOKEN.findall(text.lower().replace("’", "'"))
 
 
+def stems_of(word: str) -> list[str]:
+    """The word's beginnings, written as ``stem*``."""
+    return [word[:length] + "*" for length in STEM_LENGTHS if length <= len(word)]
+
+
 def terms_of(word: str) -> list[str]:
-    """The lexicon entries that would match a word: itself, and its stems written as ``stem*``."""
-    return [word, *[word[:length] + "*" for length in STEM_LENGTHS if length <= len(word)]]
+    """The lexicon entries that would match a word: itself and its stems."""
+    return [word, *stems_of(word)]
 
 
 @dataclass(frozen=True)

@@ -56,10 +56,10 @@ def test_composition_equals_running_the_parts_in_turn(symbols):
     assert list(COMPOSED.run(symbols)) == list(zip(outputs, weights))
 
 
-def labelled(seeds):
+def labelled(seeds, insults=INVENTED_INSULTS):
     def text(seed):
         draw, words = random.Random(seed), corpora.prose(seed, 60 + seed % 300).split()
-        for insult in draw.choices(INVENTED_INSULTS, k=3) if seed % 8 == 0 else []:
+        for insult in draw.choices(insults, k=3) if seed % 8 == 0 else []:
             words.insert(draw.randrange(len(words)), insult)
         return " ".join(words)
 
@@ -74,6 +74,19 @@ def test_learned_insults_carry_over_to_held_out_texts_despite_many_copies():
     assert not match(corpora.prose(0, 60))
 
 
+def test_a_word_that_only_starts_like_an_insult_is_clean():
+    model = ToxicityModel().fit(labelled(range(400), ["pathetic", "worthless", "loser"]))
+    match = model.grammar.matcher()
+    assert model.probability(match("A pathetic, worthless loser")) >= 0.5
+    assert not match("This path is worth it, even if you lose a day")
+
+
+def test_a_stem_with_many_forms_covers_unseen_ones():
+    forms = [f"zorblat{ending}" for ending in "a e i o u en ig ung".split()]
+    match = ToxicityModel().fit(labelled(range(400), forms)).grammar.matcher()
+    assert match("zorblaty") and not match("zorbing")
+
+
 def test_a_sample_with_one_label_changes_nothing():
     for seeds in ([], [1, 2], [8]):
         assert ToxicityModel().fit(labelled(seeds)) == ToxicityModel()
