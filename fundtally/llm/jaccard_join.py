@@ -12,7 +12,8 @@ are first dealt into neighbourhoods, in a way that keeps every similar pair toge
 2. Two similar sets must share one of their rarest shingles (the prefix filter). Each such shingle
    sends its sets to the neighbourhood of the first of them.
 3. Each neighbourhood is indexed, searched and verified in a task; see ``count_tree``. A large one
-   is cut into tiles. Across tiles, only sets that are not yet connected need to meet.
+   is first searched in small pieces. Only the sets that these leave outside its largest component
+   then meet all the others, tile by tile.
 """
 
 from dataclasses import dataclass
@@ -44,6 +45,9 @@ from fundtally.workspace import save
 
 # A set weighs its shingles and this much more, which also bounds the number of sets in a tile.
 _SET_WEIGHT = 200
+# A neighbourhood that must be cut anyway is first searched in pieces of about this many sets. They
+# connect a crowd of near copies as well as full tiles do, in more tasks and with fewer bounds.
+_PIECE_SETS = 64
 
 _PROFILE = (
     "doc_id long, rows long, node long, set_key binary, n_shingles long, "
@@ -72,7 +76,7 @@ class JaccardJoin:
         by their texts alone, so two texts under one id may lie in two components.
         """
         profiles, sets, members = self._neighbourhoods(docs)
-        links = self._search(self._tiles(members, tilings=2), profiles, spanning=True)
+        links = self._search(_pieces(members), profiles, spanning=True)
         labels = save(connected_components(links))
         strays = _with_strays(members.where(F.col("tiles") > 1), labels)
         if not strays.where("stray").isEmpty():
@@ -103,7 +107,7 @@ class JaccardJoin:
         near copies.
         """
         profiles, sets, members = self._neighbourhoods(docs)
-        whole = self._tiles(members.where(F.col("tiles") == 1), tilings=1)
+        whole = _pieces(members.where(F.col("tiles") == 1))
         split = self._tile_pairs(members.where(F.col("tiles") > 1).withColumn("stray", F.lit(True)))
         links = self._search(whole.unionByName(split), profiles, spanning=False).select(
             F.least("node", "other").alias("set_id"),
@@ -162,23 +166,14 @@ class JaccardJoin:
         )
         placed = join_lookup(postings, hoods.where(F.col("holders") > 1), ["shingle"])
         members = save(placed.drop("shingle", "holders").distinct())
-        sizes = members.groupBy("hood").agg(self._tile_count(F.col("weight")).alias("tiles"))
+        tiles = self._tile_count(F.col("weight"))
+        pieces = F.greatest(tiles, F.when(tiles > 1, F.ceil(F.count("*") / _PIECE_SETS)))
+        sizes = members.groupBy("hood").agg(tiles.alias("tiles"), pieces.alias("pieces"))
         return profiles, sets, save(join_lookup(members, sizes, ["hood"]))
 
     def _tile_count(self, weight: Column) -> Column:
         return F.ceil(F.sum(weight) / self.tile_weight)
 
-    def _tiles(self, members: DataFrame, tilings: int) -> DataFrame:
-        """Cells in which a tile meets itself. A second tiling ties the tiles together."""
-        tiling = F.explode(F.sequence(F.lit(1), F.least(F.col("tiles"), F.lit(tilings))))
-        tile = F.pmod(F.xxhash64("node", "tiling"), F.col("tiles"))
-        return members.withColumn("tiling", tiling).select(
-            "node",
-            F.xxhash64("hood", "tiling", tile).alias("cell"),
-            F.lit(True).alias("probe"),
-            F.lit(True).alias("indexed"),
-        )
-
     def _tile_pairs(self, members: DataFrame) -> DataFrame:
         """Cells in which each ``stray`` meets all of its neighbourhood that it could link with.
 
@@ -230,6 +225,18 @@ class JaccardJoin:
         return save(links)
 
 
+def _pieces(members: DataFrame) -> DataFrame:
+    """Cells in which a piece meets itself. A second cut ties a neighbourhood's pieces together."""
+    cut = F.explode(F.sequence(F.lit(1), F.least(F.col("pieces"), F.lit(2))))
+    piece = F.pmod(F.xxhash64("node", "cut"), F.col("pieces"))
+    return members.withColumn("cut", cut).select(
+        "node",
+        F.xxhash64("hood", "cut", piece).alias("cell"),
+        F.lit(True).alias("probe"),
+        F.lit(True).alias("indexed"),
+    )
+
+
 def _with_component(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = nodes.join(labels, "node", "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))
