@@ -46,6 +46,33 @@ _PHONE_WORDS = "phone|telephone|tel|call|mobile|cell|fax|telefon|handy|télépho
 _ADDRESS_WORDS = "ip|ipv4|ipv6|address|host|client|login|adresse|dirección"
 _ARTICLE_WORDS = "order|invoice|isbn|serial|sku|part|tracking"
 
+# The countries of the IBAN registry (ISO 13616), by the length of their account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+# Only the length tells where a number written in groups ends, as in "BE68 5390 0754 7034 BIC".
+_IBAN_FORMS = "|".join(
+    rf"(?:{countries})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+
 RECOGNIZERS = (
     Recognizer(
         "email",
@@ -82,7 +109,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
+        rf"\b(?=[A-Z]{{2}}[0-9])(?:{_IBAN_FORMS})\b",
         score=0.8,
         supporting="iban|account|bank|konto|compte|cuenta",
         confirm=validators.is_iban,

@@ -3,7 +3,7 @@
 import random
 
 from fundtally.llm.pii import find_personal_data
-from tests.compare import in_order, plan_of, tuples
+from tests.compare import in_order, plan_of, rows, tuples
 from tests.llm import brute_force, corpora
 
 CERTAIN = ("email", "ip", "card", "phone")
@@ -60,3 +60,10 @@ def test_context_moves_scores_and_endless_runs_do_no_harm(spark):
     texts += ["7" * 300_000, "7 " * 150_000, "a" * 300_000, "a@" + "b." * 100_000 + "c"]
     scores = [[span["score"] for span in row["spans"]] for row in scan(spark, texts)]
     assert scores == [[0.95], [0.6], [0.3], [0.6], [], [], [], [0.85]]
+
+
+def test_an_iban_ends_at_the_length_of_its_country(spark):
+    texts = ["BE68 5390 0754 7034 BIC ABCDBEBB", "AT61 1904 3002 3457 3201 2024", "NO9386011117947"]
+    found = find_personal_data(corpora.frame(spark, list(enumerate(texts))))
+    ibans = found.selectExpr("doc_id", "inline(spans)").where("kind = 'iban'")
+    assert rows(ibans, "doc_id", "start", "end") == [(0, 0, 19), (1, 0, 24), (2, 0, 15)]
