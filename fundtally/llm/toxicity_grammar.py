@@ -12,9 +12,9 @@ from functools import lru_cache, reduce
 
 from fundtally.llm.transducers import Arc, Transducer
 
-SYMBOLS = range(12)
+SYMBOLS = range(13)
 (WORD, INSULT, VIOLENCE, INTENT, TARGET, NEGATION) = SYMBOLS[:6]
-(REPORTING, QUOTE, CLAUSE_END, LINE_END, ATTACK, AIMED_ATTACK) = SYMBOLS[6:]
+(REPORTING, QUOTE, PAUSE, CLAUSE_END, LINE_END, ATTACK, AIMED_ATTACK) = SYMBOLS[6:]
 
 # Words of the grammar in English, German, French and Spanish, one language to a line.
 FUNCTION_WORDS = {
@@ -53,14 +53,19 @@ STEM_LENGTHS = range(4, 9)
 # How many words after it a negation or a declared intent still applies to.
 SCOPE = 4
 
-_MARKS = {**dict.fromkeys('"“”„«»', QUOTE), **dict.fromkeys(".!?;", CLAUSE_END), "\n": LINE_END}
+_MARKS = {
+    **dict.fromkeys('"“”„«»', QUOTE),
+    **dict.fromkeys(",:", PAUSE),
+    **dict.fromkeys(".!?;", CLAUSE_END),
+    "\n": LINE_END,
+}
 _TOKEN = re.compile(rf"\w+(?:'\w+)?|[{''.join(_MARKS)}]")
 _ATTACKS, _ENDS = (ATTACK, AIMED_ATTACK), (CLAUSE_END, LINE_END)
 _REMEMBERED_WORDS = 1 << 18
 
 
 def tokens_of(text: str) -> list[str]:
-    """The text's words in lower case, and the marks that end clauses or quote."""
+    """The text's words in lower case, and the marks that pause, end clauses or quote."""
     return _TOKEN.findall(text.lower().replace("’", "'"))
 
 
@@ -130,11 +135,12 @@ class Grammar:
         return (SCOPE, symbol), symbol, 0.0
 
     def _negation(self, scope: int, symbol: int) -> Arc:
+        """A negation does not reach past a pause, so "No, you idiot" stays an attack."""
         if symbol == NEGATION:
             return SCOPE, symbol, 0.0
         if scope and symbol in _ATTACKS:
             return scope - 1, WORD, self.negated
-        return 0 if symbol in _ENDS else max(0, scope - 1), symbol, 0.0
+        return 0 if symbol in (PAUSE, *_ENDS) else max(0, scope - 1), symbol, 0.0
 
     def _reported_speech(self, state: tuple[bool, bool], symbol: int) -> Arc:
         """Speech is reported from a reporting verb to the clause's end, or inside quotes."""

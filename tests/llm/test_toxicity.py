@@ -28,6 +28,8 @@ INVENTED_INSULTS = ["zorblat", "grifnik", "snurgle", "vexmop"]
         ("You are an IDIOT. A moron!", [2.5, 1.0]),
         ("Idiots, all of you", [2.5]),
         ("You are not an idiot", []),
+        ("No, you are an idiot", [2.5]),
+        ("You are no idiot", []),
         ("You aren’t stupid, but he is a moron", [1.0]),
         ("Not that anyone here has asked you, idiot", [2.5]),
         ("They called you an idiot", [0.25]),
