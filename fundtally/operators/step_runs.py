@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from fundtally.functions.columns import all_present
 from fundtally.graphs import PARENT, START, STEP, UNIT, units
 from fundtally.operators.dependencies import links, usable_rules, with_table_names
-from fundtally.operators.skew import join_lookup
+from fundtally.operators.skew import join_lookup, repeat_rows
+from fundtally.session import task_count
 from fundtally.workspace import checkpoint
 
 DONE, FAILED = "done", "failed"
+# About the most attempts, and the most parents, of one step that are paired in one block.
+BLOCK_SIDE = 1_000
 
 
 def done_times(step_runs: DataFrame) -> DataFrame:
@@ -38,6 +41,7 @@ def order_violations(rules: DataFrame, step_runs: DataFrame) -> DataFrame:
 
     A step may have both many attempts and many parents. So each side is first cut to the rows that
     are in some violation: attempts before the last parent, and parents after the first attempt.
+    What remains is paired in blocks, which spreads such a step over tasks.
     """
     too_early = F.col("done_at").isNull() | (F.col("done_at") > F.col("started_at"))
     attempts = _attempts(step_runs).select("attempt_id", *STEP, "started_at")
@@ -47,7 +51,7 @@ def order_violations(rules: DataFrame, step_runs: DataFrame) -> DataFrame:
     last_done = F.when(F.count("done_at") == F.count("*"), F.max("done_at")).alias("done_at")
     early = join_lookup(attempts, late.groupBy(STEP).agg(last_done), STEP).where(too_early)
     return (
-        join_lookup(early.drop("done_at").distinct(), late, STEP)
+        _pair_in_blocks(checkpoint(early.drop("done_at").distinct()), late)
         .where(too_early)
         .select("attempt_id", "parent", *STEP, "started_at", "done_at")
         .withColumnRenamed("done_at", "parent_done_at")
@@ -121,6 +125,23 @@ def _attempts(step_runs: DataFrame) -> DataFrame:
     return step_runs.withColumnRenamed("step_seq_id", "step").where(all_present(*STEP))
 
 
+def _pair_in_blocks(attempts: DataFrame, parents: DataFrame) -> DataFrame:
+    """Each attempt with each parent of its step, on a grid of attempts down and parents across."""
+    side = F.ceil(F.count("*") / BLOCK_SIDE)
+    rows = attempts.groupBy(STEP).agg(side.alias("row"))
+    grids = rows.join(parents.groupBy(STEP).agg(side.alias("column")), STEP)
+    block = [*STEP, "row", "column"]
+
+    def placed(members: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        place = F.pmod(F.xxhash64(key), F.col(own))
+        lined_up = join_lookup(members, grids, STEP).withColumn(own, place)
+        copies = repeat_rows(lined_up.withColumnRenamed(other, "copies"), "copies", other)
+        return copies.drop("copies").repartition(task_count(members.sparkSession), *block)
+
+    down = placed(attempts, "attempt_id", "row", "column")
+    return down.join(placed(parents, "parent", "column", "row"), block)
+
+
 def _is_done() -> Column:
     return F.col("outcome") == DONE
 
