@@ -49,8 +49,11 @@ MAX_FILE_ROWS = 1_000_000
 _REPORT = ["fund", "security_type", "instrument_id"]
 _FILE_NUMBERS = r"/part-(\d+)-[^/]*[.-]c(\d+)\.csv$"
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+# By default Spark sets up megabytes of buffers for each file, and most files are far smaller.
+_BUFFERS = {"inputBufferSize": 16_384, "maxColumns": 64}
 _WRITE_OPTIONS = {
     **_DIALECT,
+    **_BUFFERS,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     # On a mounted drive, this keeps Hadoop from putting a checksum file beside every report.
@@ -209,4 +212,4 @@ class ReportExport:
         # By default Spark would start a task for every fund's folder just to list it.
         listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
         with temporary_setting(spark, listing_tasks, 2 * spark.sparkContext.defaultParallelism):
-            return spark.read.csv(f"{path}/reports", columns, **_READ_OPTIONS)
+            return spark.read.options(**_BUFFERS).csv(f"{path}/reports", columns, **_READ_OPTIONS)
