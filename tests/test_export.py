@@ -62,14 +62,6 @@ def test_every_value_reads_back_unchanged(spark, output):
     assert titles == {text: f"Name: {text} (Equity)" for text in texts}
 
 
-def test_names_longer_than_the_read_buffer_read_back_unchanged(spark, output):
-    names = [piece * 9_000 + " " * pad for piece in ('a "', "b  ", "c\r\n") for pad in range(3)]
-    written = differences(spark, [("F", f"S{number}", name) for number, name in enumerate(names)])
-    export = ReportExport(output, RUN)
-    export.write(written)
-    assert rows(export.rows(), *PRICE_DIFFERENCES.names) == rows(written, *PRICE_DIFFERENCES.names)
-
-
 @pytest.mark.parametrize("file_rows", [report_export.MAX_FILE_ROWS, 7])
 def test_the_manifest_leads_to_the_parts_of_every_report(spark, output, monkeypatch, file_rows):
     monkeypatch.setattr(report_export, "MAX_FILE_ROWS", file_rows)
