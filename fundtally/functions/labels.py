@@ -10,6 +10,7 @@ from fundtally.functions.dates import run_stamp
 from fundtally.schemas import EQUITIES
 
 _LONGEST_FOLDER_NAME = 120
+_PLAIN = "A-Za-z0-9 &+_.-"
 
 
 def asset_class(security_type: ColumnOrName) -> Column:
@@ -34,8 +35,8 @@ def report_title(security_type: ColumnOrName, security_name: ColumnOrName) -> Co
 def folder_name(name: ColumnOrName) -> Column:
     """The name itself if every file system can hold it, else a plain form with a digest added."""
     name = as_column(name)
-    plain = F.left(F.regexp_replace(name, "[^A-Za-z0-9 &+_.-]", "_"), F.lit(_LONGEST_FOLDER_NAME))
-    usable = (name == plain) & (name != "")
+    plain = F.left(F.regexp_replace(name, f"[^{_PLAIN}]", "_"), F.lit(_LONGEST_FOLDER_NAME))
+    usable = name.rlike(rf"\A[{_PLAIN}]{{1,{_LONGEST_FOLDER_NAME}}}\z")
     return F.when(usable, name).otherwise(F.concat_ws("~", plain, F.md5(name)))
 
 

@@ -4,7 +4,7 @@ import re
 from collections.abc import Callable
 from uuid import uuid4
 
-from pyarrow import fs
+from pyarrow import ArrowException, fs
 from pyspark.sql import SparkSession
 
 
@@ -34,6 +34,14 @@ class Folder:
         """The PyArrow file system and path through which Python tasks can open the folder."""
         return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", self.escaped_uri))
 
+    def opens_in_tasks(self) -> bool:
+        """Whether PyArrow finds this existing folder. Some file systems only Hadoop can reach."""
+        try:
+            system, path = self.for_tasks()
+            return system.get_file_info(path).type == fs.FileType.Directory
+        except (ArrowException, OSError):
+            return False
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

@@ -8,26 +8,30 @@ A run's folder holds::
 Within a fund and class, the files in turn hold each instrument's rows together and in date order.
 Any report may continue in the next file, so that no task has to write all of it. Its ``parts`` in
 the manifest name its files in order, each with the number of the report's rows in it.
+
+The number of files grows with the number of funds, so tasks write and read them and nothing lists
+them. Only a file system that PyArrow cannot open is left to Spark's own CSV source.
 """
 
 import math
+from collections.abc import Callable
 from datetime import datetime
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import csv
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from fundtally.functions import labels
 from fundtally.functions.columns import all_of
 from fundtally.functions.dates import parse_report_day, run_stamp
 from fundtally.schemas import DATE, LONG, PRICE_DIFFERENCES, TEXT, schema
 from fundtally.session import task_count, temporary_setting
+from fundtally.sources import csv_files
 from fundtally.sources.file_system import Folder
 
 MANIFEST = schema(
@@ -42,21 +46,18 @@ MANIFEST = schema(
     parts=ArrayType(schema(part=LONG, file=TEXT, row_count=LONG)),
 )
 _LINE_LABELS = schema(asset_class=TEXT, report_name=TEXT, title=TEXT)
+_REPORT = schema(fund=TEXT, security_type=TEXT, instrument_id=TEXT)
+_PART = schema(_REPORT, file=TEXT, first_name=TEXT, rows=LONG, first_date=TEXT, last_date=TEXT)
 
 # A file with line breaks in its cells is read by one task, and a spreadsheet holds little more.
 MAX_FILE_ROWS = 1_000_000
+# Small files are read in bundles. A bundle comes from one writing task, which bounds its rows.
+FILES_PER_BUNDLE = 256
+_ROWS_PER_BATCH = 10_000
 
-_REPORT = ["fund", "security_type", "instrument_id"]
-_FILE_NUMBERS = r"/part-(\d+)-[^/]*[.-]c(\d+)\.csv$"
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
-_WRITE_OPTIONS = {
-    **_DIALECT,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    # On a mounted drive, this keeps Hadoop from putting a checksum file beside every report.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": True,
-}
+_FOLDERS = schema(fund_folder=TEXT, asset_class=TEXT)
+_FILE_NUMBERS = r"/part-(\d+)(?:-[^/]*)?[.-]c(\d+)\.csv$"
+_DIALECT = {**csv_files.DIALECT, "header": True}
 # With a null marker that no cell holds, an empty cell reads as null and "" as the empty string.
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": "\0null", "mode": "FAILFAST"}
 
@@ -84,7 +85,7 @@ class ReportExport:
         staged.move_to(self.folder)
 
     def rows(self) -> DataFrame:
-        """The exported rows, read back from the CSV files."""
+        """The rows of all CSV files, which are listed first. ``read_reports`` needs no listing."""
         return self._read_rows(self.folder.path)
 
     def manifest(self) -> DataFrame:
@@ -112,32 +113,37 @@ class ReportExport:
 
     def _read_parts(self, parts: DataFrame) -> DataFrame:
         """The numbered lines of these parts. Each file is read once, for all parts in it."""
-        system, root = self.folder.for_tasks()
-        types, labels_of_line = to_arrow_schema(PRICE_DIFFERENCES), _LINE_LABELS.names
-
-        def read_file(file: str) -> pa.Table:
-            cells = csv.ConvertOptions(
-                column_types=types,
-                null_values=[""],
-                strings_can_be_null=True,
-                quoted_strings_can_be_null=False,
-            )
-            records = csv.ParseOptions(newlines_in_values=True)
-            with system.open_input_stream(f"{root}/{file}", compression=None) as stream:
-                return csv.read_csv(stream, csv.ReadOptions(use_threads=False), records, cells)
+        read_files = csv_files.files_reader(self.folder, PRICE_DIFFERENCES)
+        labels_of_line, unreadable = _LINE_LABELS.names, (FileNotFoundError, pa.ArrowInvalid)
+
+        def check_each_file(wanted: pa.Table) -> None:
+            for file in wanted["file"].unique().to_pylist():
+                try:
+                    read_files([file])
+                except unreadable as error:
+                    lost = wanted["report_name"].filter(pc.equal(wanted["file"], file))
+                    raise OSError(f"cannot read {file} for {lost.to_pylist()}") from error
 
         def lines_of(wanted: pa.Table) -> pa.Table:
-            file, names = wanted["file"][0].as_py(), wanted["report_name"]
+            def part_keys(file_places: np.ndarray, rows: pa.Table) -> pa.ChunkedArray:
+                instruments = pc.index_in(rows["instrument_id"], wanted["instrument_id"])
+                return pc.add(file_places.astype(np.int64) * len(wanted), instruments)
+
+            files, names = wanted["file"].unique(), wanted["report_name"]
             try:
-                lines = read_file(file)
-            except (FileNotFoundError, pa.ArrowInvalid) as error:
-                raise OSError(f"cannot read {file} for {names.to_pylist()}") from error
-            owners = pc.index_in(lines["instrument_id"], wanted["instrument_id"])
+                lines, places = read_files(files.to_pylist())
+            except unreadable:
+                check_each_file(wanted)
+                raise
+            wanted_places = pc.index_in(wanted["file"], files).to_numpy()
+            owners = pc.index_in(part_keys(places, lines), part_keys(wanted_places, wanted))
             order = pc.sort_indices(owners)[: len(owners) - owners.null_count]
             lines, owners = lines.take(order), owners.take(order).to_numpy()
             found = np.bincount(owners, minlength=len(wanted))
-            if wrong := names.filter(found != wanted["row_count"].to_numpy()).to_pylist():
-                raise ValueError(f"{file} and the manifest differ in the rows of {wrong}")
+            differs = found != wanted["row_count"].to_numpy()
+            if wrong := names.filter(differs).unique().to_pylist():
+                damaged = ", ".join(wanted["file"].filter(differs).unique().to_pylist())
+                raise ValueError(f"{damaged} and the manifest differ in the rows of {wrong}")
             shifts = wanted["last_line"].to_numpy() - found.cumsum()
             numbers = pa.array(np.arange(1, len(lines) + 1) + shifts[owners])
             labelled = wanted.select(labels_of_line).take(owners)
@@ -146,8 +152,7 @@ class ReportExport:
                 names=[*lines.column_names, *labels_of_line, "line_no"],
             )
 
-        by_file = parts.repartition(task_count(self.output.spark), "file").groupBy("file")
-        return by_file.applyInArrow(lines_of, schema(PRICE_DIFFERENCES, _LINE_LABELS, line_no=LONG))
+        return _by_bundle(parts, lines_of, schema(PRICE_DIFFERENCES, _LINE_LABELS, line_no=LONG))
 
     def _write(self, differences: DataFrame, path: str) -> None:
         folders = {
@@ -156,45 +161,77 @@ class ReportExport:
         }
         order = [*folders, "instrument_id", "day", "position_id"]
         tasks = max(task_count(self.output.spark), math.ceil(differences.count() / MAX_FILE_ROWS))
-        (
+        ordered = (
             differences.withColumns({**folders, "day": parse_report_day("datetime")})
             .repartitionByRange(tasks, *order)
             .sortWithinPartitions(*order)
             .select(*PRICE_DIFFERENCES.names, *folders)
-            .write.partitionBy(*folders)
-            .options(maxRecordsPerFile=MAX_FILE_ROWS, **_WRITE_OPTIONS)
-            .csv(f"{path}/reports")
         )
-        self._manifest(self._read_rows(path)).write.parquet(f"{path}/manifest")
+        staged = Folder(self.output.spark, path)
+        (staged / "reports").create()
+        write = self._write_in_tasks if staged.opens_in_tasks() else self._write_through_hadoop
+        self._manifest(write(ordered, staged)).write.parquet(f"{path}/manifest")
 
-    def _manifest(self, exported: DataFrame) -> DataFrame:
-        """Made from the files as read back, so it shows what a reader will find."""
+    def _write_in_tasks(self, ordered: DataFrame, staged: Folder) -> DataFrame:
+        """One row per file and report in it, as read back. Computing it writes the files."""
+        read_files = csv_files.files_reader(staged, PRICE_DIFFERENCES)
+        keys, layout = [*_REPORT.names, "file"], to_arrow_schema(_PART)
+
+        def parts_of(bundle: pa.Table) -> pa.Table:
+            lines, places = read_files(bundle["file"].to_pylist())
+            files = pa.DictionaryArray.from_arrays(places, bundle["file"].combine_chunks())
+            even_if_null = pc.ScalarAggregateOptions(skip_nulls=False)
+            totals = {
+                "security_name_first": ("security_name", "first", even_if_null),
+                "count_all": ([], "count_all"),
+                "datetime_first": ("datetime", "first"),
+                "datetime_last": ("datetime", "last"),
+            }
+            in_order = lines.append_column("file", files).group_by(keys, use_threads=False)
+            parts = in_order.aggregate(list(totals.values())).select([*keys, *totals])
+            return parts.rename_columns(layout.names).cast(layout)
+
+        subfolder = F.concat_ws(
+            "/", F.lit("reports"), *[F.concat(F.lit(f"{name}="), name) for name in _FOLDERS.names]
+        )
+        columns = PRICE_DIFFERENCES.names
+        files = csv_files.write_files(ordered, columns, staged, subfolder, MAX_FILE_ROWS)
+        dates = {name: parse_report_day(name) for name in ("first_date", "last_date")}
+        return _by_bundle(files, parts_of, _PART).withColumns(dates)
+
+    def _write_through_hadoop(self, ordered: DataFrame, staged: Folder) -> DataFrame:
+        """Write the files with Spark's CSV source, and give the rows of ``_write_in_tasks``."""
+        writer = ordered.write.mode("append").partitionBy(_FOLDERS.names)
+        writer.options(maxRecordsPerFile=MAX_FILE_ROWS, **_DIALECT).csv(f"{staged.path}/reports")
         day, line = parse_report_day("datetime"), F.monotonically_increasing_id()
-        parts = (
-            exported.withColumns({"day": day, "line": line, "uri": F.col("_metadata.file_path")})
-            .groupBy(*_REPORT, "uri")
+        relative = F.replace(F.substring_index("uri", "/", -4), F.lit("+"), F.lit("%2B"))
+        return (
+            self._read_rows(staged.path)
+            .withColumns({"day": day, "line": line, "uri": F.col("_metadata.file_path")})
+            .groupBy(*_REPORT.names, "uri")
             .agg(
+                F.url_decode(relative).alias("file"),
                 F.min_by("security_name", "line").alias("first_name"),
                 F.count("*").alias("rows"),
                 F.min("day").alias("first_date"),
                 F.max("day").alias("last_date"),
             )
         )
-        # Spark numbers a file by the task that wrote it, and then within that task.
-        turn = F.array(*[F.regexp_extract("uri", _FILE_NUMBERS, n).cast("long") for n in (1, 2)])
-        relative = F.replace(F.substring_index("uri", "/", -4), F.lit("+"), F.lit("%2B"))
-        part = F.struct(turn, F.url_decode(relative).alias("file"), "rows")
+
+    def _manifest(self, parts: DataFrame) -> DataFrame:
+        """Made from the files as read back, so it shows what a reader will find."""
         numbered = F.transform(
-            F.sort_array(F.collect_list(part)),
+            F.sort_array(F.collect_list(F.struct("turn", "file", "rows"))),
             lambda part, place: F.struct(place + 1, part["file"], part["rows"]),
         )
         name = labels.report_name("security_type", "fund", "instrument_id", self.run_time)
         return (
-            parts.groupBy(_REPORT)
+            parts.withColumn("turn", F.array(*_file_numbers()))
+            .groupBy(_REPORT.names)
             .agg(
                 labels.asset_class("security_type").alias("asset_class"),
                 name.alias("report_name"),
-                labels.report_title("security_type", F.min_by("first_name", turn)).alias("title"),
+                labels.report_title("security_type", F.min_by("first_name", "turn")).alias("title"),
                 F.sum("rows").alias("row_count"),
                 F.min("first_date").alias("first_date"),
                 F.max("last_date").alias("last_date"),
@@ -205,8 +242,28 @@ class ReportExport:
 
     def _read_rows(self, path: str) -> DataFrame:
         spark = self.output.spark
-        columns = schema(PRICE_DIFFERENCES, fund_folder=TEXT, asset_class=TEXT)
+        columns = schema(PRICE_DIFFERENCES, _FOLDERS)
         # By default Spark would start a task for every fund's folder just to list it.
         listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
         with temporary_setting(spark, listing_tasks, 2 * spark.sparkContext.defaultParallelism):
             return spark.read.csv(f"{path}/reports", columns, **_READ_OPTIONS)
+
+
+def _file_numbers() -> list[Column]:
+    """A ``file`` is numbered by the task that wrote it, and then within that task."""
+    return [F.regexp_extract("file", _FILE_NUMBERS, group).cast("long") for group in (1, 2)]
+
+
+def _by_bundle(
+    rows: DataFrame, read: Callable[[pa.Table], pa.Table], result: StructType
+) -> DataFrame:
+    """Apply ``read`` to the rows of each bundle of files, which they name in ``file``."""
+
+    def in_batches(bundle: pa.Table) -> pa.Table:
+        table = read(bundle)
+        return pa.Table.from_batches(table.to_batches(_ROWS_PER_BATCH), table.schema)
+
+    task, number = _file_numbers()
+    bundle = {"task": task, "bundle": F.floor(number / FILES_PER_BUNDLE)}
+    spread = rows.withColumns(bundle).repartition(task_count(rows.sparkSession), *bundle)
+    return spread.groupBy(*bundle).applyInArrow(in_batches, result)

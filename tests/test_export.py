@@ -5,10 +5,13 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from fundtally.functions.dates import format_report_day
 from fundtally.operators import reconciliation
+from fundtally.queries import reconciliation as queries
 from fundtally.schemas import EQUITIES, PRICE_DIFFERENCES
-from fundtally.sources import report_export
+from fundtally.sources import csv_files, report_export
 from fundtally.sources.file_system import Folder
 from fundtally.sources.report_export import ReportExport
 from tests import tables
@@ -16,6 +19,7 @@ from tests.compare import rows
 
 RUN = datetime(2025, 6, 1, 8)
 MONTHS = [4, 12, 1, 8, 2]
+MANY_FUNDS = [f"F{number:03}" for number in range(300)]
 
 
 def differences(spark, holdings, run_time=RUN):
@@ -43,6 +47,25 @@ def files_of(export):
     return contents
 
 
+def files_listed(spark):
+    """How many files Spark has listed centrally so far, in order to plan reads."""
+    metrics = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics
+    return metrics.METRIC_FILES_DISCOVERED().getCount()
+
+
+@pytest.fixture(scope="module")
+def many_funds_dir(tmp_path_factory):
+    """Input tables in which each of many funds holds one priced equity."""
+    held = {"financial_type": EQUITIES, "symbol": "S", "datetime": date(2024, 1, 31)}
+    positions = [
+        {**held, "id": number, "fund": fund, "price": float(number), "realised_pl": float(number)}
+        for number, fund in enumerate(MANY_FUNDS)
+    ]
+    quotes = [{"datetime": "1/30/2024", "symbol": "S", "price": 1.0, "received_at": RUN}]
+    inputs = {"funds_report": positions, "equity_prices": quotes}
+    return tables.write_tables(tmp_path_factory.mktemp("many_funds"), inputs)
+
+
 @pytest.fixture
 def output(spark, tmp_path):
     return Folder(spark, str(tmp_path / "out"))
@@ -107,3 +130,67 @@ def test_a_lookup_reads_only_its_files_and_names_a_damaged_report(spark, output,
     shortened.write_text(shortened.read_text().splitlines(keepends=True)[0])
     with pytest.raises(Exception, match=r"differ in the rows .*\[Equity\]F_R_"):
         rows(export.read_reports("F"))
+
+
+def test_reports_of_many_funds_are_read_back_without_listing_them(spark, many_funds_dir):
+    before = files_listed(spark)
+    lines = rows(queries.read_exported_reports(spark, many_funds_dir), "fund", "line_no", "price")
+    assert lines == [(fund, 1, number) for number, fund in enumerate(MANY_FUNDS)]
+    assert files_listed(spark) - before < len(MANY_FUNDS) / 3
+
+
+def test_a_broken_file_is_blamed_on_its_own_report_alone(spark, output):
+    export = ReportExport(output, RUN)
+    export.write(differences(spark, [(fund, "S", "name") for fund in MANY_FUNDS]))
+    for path in Path(export.folder.path).glob("reports/fund_folder=F007/*/*.csv"):
+        # The damage is made up for the test: the open quote could swallow the next file.
+        path.write_text(f'{path.read_text()}F007,Equities,"cut off')
+    with pytest.raises(Exception, match=r"cannot read .* for \['\[Equity\]F007_S_[\d_]+'\]"):
+        rows(export.read_reports())
+
+
+def test_a_long_report_takes_its_title_and_dates_from_its_ends(spark, output, monkeypatch):
+    monkeypatch.setattr(report_export, "task_count", lambda spark: 2)
+    day = F.date_add(F.lit(date(2020, 1, 1)), (F.col("id") / 100).cast("int"))
+    values = {
+        "position_id": F.col("id"),
+        "security_name": F.when(F.col("id") > 0, "later"),
+        "datetime": format_report_day(day),
+    }
+    one_row = differences(spark, [("F", "S", "name")]).first().asDict()
+    constants = {name: F.lit(value) for name, value in one_row.items()}
+    export = ReportExport(output, RUN)
+    export.write(spark.range(109_600).withColumns({**constants, **values}))
+    extent = rows(export.manifest(), "title", "row_count", "first_date", "last_date")
+    assert extent == [("Name: None (Equity)", 109_600, date(2020, 1, 1), date(2022, 12, 31))]
+    assert export.read_reports().where("line_no = 1 AND security_name IS NULL").count() == 1
+
+
+def test_repeated_tasks_leave_each_file_once(spark, output):
+    numbers = spark.range(0, 10, 1, 2)
+    files = csv_files.write_files(numbers, ["id"], output, F.lit("all"), max_rows=3)
+    assert rows(files) == rows(files.select("file"))
+    texts = [path.read_text() for path in sorted(Path(output.path, "all").iterdir())]
+    assert texts == ["id\n0\n1\n2\n", "id\n3\n4\n", "id\n5\n6\n7\n", "id\n8\n9\n"]
+
+
+def test_an_export_without_rows_has_no_reports(spark, output):
+    export = ReportExport(output, RUN)
+    export.write(differences(spark, []))
+    assert export.exists()
+    assert rows(export.manifest()) == rows(export.rows()) == rows(export.read_reports()) == []
+
+
+def test_a_file_system_that_only_hadoop_knows_gets_the_same_export(spark, output, tmp_path):
+    mounted = tmp_path / "mounted"
+    mounted.mkdir()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.exports.link./out", mounted.as_uri())
+    texts = ["A/B+", 'say "hi"', " pad ", "a,b", "x\r\ny", "", "#1", "\u65e5\u672c"]
+    holdings = [(text, text, text) for text in texts] + [("F", "S", None), ("F", "S", "later")]
+    direct = ReportExport(output, RUN)
+    viewed = ReportExport(Folder(spark, "viewfs://exports/out"), RUN)
+    for export in direct, viewed:
+        export.write(differences(spark, holdings))
+    assert direct.folder.opens_in_tasks() and not viewed.folder.opens_in_tasks()
+    assert rows(viewed.manifest().drop("parts")) == rows(direct.manifest().drop("parts"))
+    assert rows(viewed.rows()) == rows(direct.rows())
