@@ -194,3 +194,12 @@ def test_a_file_system_that_only_hadoop_knows_gets_the_same_export(spark, output
     assert direct.folder.opens_in_tasks() and not viewed.folder.opens_in_tasks()
     assert rows(viewed.manifest().drop("parts")) == rows(direct.manifest().drop("parts"))
     assert rows(viewed.rows()) == rows(direct.rows())
+
+
+def test_a_run_over_many_funds_does_not_list_their_reports(spark, many_funds_dir, output):
+    before = files_listed(spark)
+    status = queries.run_reconciliation(spark, many_funds_dir, RUN, output_dir=output.path)
+    totals = rows(status.where("scope = 'run'"), "reconciled_rows", "status")
+    assert totals == [(len(MANY_FUNDS), "Complete")]
+    assert files_listed(spark) - before < len(MANY_FUNDS) / 3
+    assert len(files_of(ReportExport(output, RUN))) == len(MANY_FUNDS)
