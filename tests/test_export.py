@@ -203,3 +203,11 @@ def test_a_run_over_many_funds_does_not_list_their_reports(spark, many_funds_dir
     assert totals == [(len(MANY_FUNDS), "Complete")]
     assert files_listed(spark) - before < len(MANY_FUNDS) / 3
     assert len(files_of(ReportExport(output, RUN))) == len(MANY_FUNDS)
+
+
+def test_a_close_over_many_funds_does_not_list_their_reports(spark, many_funds_dir, output):
+    before = files_listed(spark)
+    totals = queries.month_end_close(spark, many_funds_dir, RUN, output_dir=output.path)
+    assert rows(totals, "reconciled", "top_fund") == [(len(MANY_FUNDS), MANY_FUNDS[-1])]
+    assert files_listed(spark) - before < len(MANY_FUNDS) / 3
+    assert len(files_of(ReportExport(output, RUN))) == len(MANY_FUNDS)
