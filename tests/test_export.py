@@ -211,3 +211,10 @@ def test_a_close_over_many_funds_does_not_list_their_reports(spark, many_funds_d
     assert rows(totals, "reconciled", "top_fund") == [(len(MANY_FUNDS), MANY_FUNDS[-1])]
     assert files_listed(spark) - before < len(MANY_FUNDS) / 3
     assert len(files_of(ReportExport(output, RUN))) == len(MANY_FUNDS)
+
+
+def test_the_manifest_of_many_funds_is_made_without_listing_reports(spark, many_funds_dir):
+    before = files_listed(spark)
+    manifest = queries.export_reconciliation_reports(spark, many_funds_dir)
+    assert rows(manifest, "fund", "row_count") == [(fund, 1) for fund in MANY_FUNDS]
+    assert files_listed(spark) - before < len(MANY_FUNDS) / 3
