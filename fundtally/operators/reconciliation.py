@@ -117,23 +117,24 @@ def unmatched(positions: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def coverage(positions: DataFrame, feed: DataFrame) -> DataFrame:
+def coverage(positions: DataFrame, feed: DataFrame, matched: DataFrame | None = None) -> DataFrame:
     """Whether each fund, and the run as a whole, is ``Complete``.
 
     That means that every instrument held appears in its feed. A month without a quote only lowers
-    ``reconciled_rows``.
+    ``reconciled_rows``. Those are counted in ``matched``, the result of ``match_prices`` or
+    ``price_differences`` for the same positions and feed; without it they are matched here.
     """
-    holdings = (
-        _with_quoted_months(positions.where(all_present("fund")), feed)
-        .groupBy("fund", *INSTRUMENT, F.col("months").isNull().alias("absent"))
-        .agg(F.count_if(_month_is_quoted()).alias("reconciled_rows"))
-    )
+    matched = match_prices(positions, feed) if matched is None else matched
+    held = with_price_keys(positions.where(all_present("fund"))).select("fund", *INSTRUMENT)
+    quoted = feed.select(*INSTRUMENT).distinct().withColumn("quoted", F.lit(True))
+    holdings = join_lookup(held.distinct(), quoted, INSTRUMENT, "left")
     counted = F.col("security_type").isin(SECURITY_TYPES)
-    funds = holdings.groupBy("fund").agg(
+    instruments = holdings.groupBy("fund").agg(
         F.count_if(counted).alias("instruments"),
-        F.count_if(counted & F.col("absent")).alias("unpriced"),
-        F.sum("reconciled_rows").alias("reconciled_rows"),
+        F.count_if(counted & F.col("quoted").isNull()).alias("unpriced"),
     )
+    reconciled = matched.groupBy("fund").agg(F.count("*").alias("reconciled_rows"))
+    funds = instruments.join(reconciled, "fund", "left").fillna({"reconciled_rows": 0})
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in funds.columns[1:]]
     run = funds.select(F.lit("run").alias("scope"), F.lit("ALL").alias("fund"), *sums)
     status = F.when(F.col("unpriced") == 0, "Complete").otherwise("Incomplete")

@@ -53,8 +53,10 @@ def run_reconciliation(
     Returns the status of each fund and of the run. An instrument that no feed knows makes them
     ``Incomplete`` but stops nothing.
     """
-    _report(store, positions, feed, run_time, output_dir, write)
-    return reconciliation.coverage(positions, feed)
+    # Rows that an earlier start recorded may stem from other positions or prices than these.
+    resumed = write and store.price_differences.has(run_stamp(run_time))
+    differences = _report(store, positions, feed, run_time, output_dir, write)
+    return reconciliation.coverage(positions, feed, None if resumed else differences)
 
 
 def month_end_close(
@@ -86,12 +88,15 @@ def _report(
     run_time: datetime,
     output_dir: str,
     write: bool,
-) -> None:
+) -> DataFrame:
+    """Reconcile, export and rank. Returns the run's price differences."""
     differences = reconcile(store, positions, feed, run_time, write)
     export = ReportExport(Folder(store.spark, output_dir), run_time)
     if not export.exists():
-        export.write(differences if write else save(differences))
+        differences = differences if write else save(differences)
+        export.write(differences)
     rankings.deliver(store, run_stamp(run_time), positions)
+    return differences
 
 
 def _control_totals(positions: DataFrame, differences: DataFrame, winners: DataFrame) -> DataFrame:

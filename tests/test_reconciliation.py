@@ -8,7 +8,7 @@ from fundtally.operators import performance, reconciliation
 from fundtally.plans import rankings, reporting
 from fundtally.schemas import BONDS, CASH, EQUITIES
 from tests import tables
-from tests.compare import rows
+from tests.compare import plan_of, rows
 
 JAN, FEB, MAR = date(2023, 1, 31), date(2023, 2, 28), date(2023, 3, 31)
 RUN = datetime(2023, 4, 1, 9, 30)
@@ -73,6 +73,38 @@ def test_only_an_instrument_absent_from_its_feed_makes_a_run_incomplete(position
     ]
 
 
+def test_funds_without_a_matched_position_keep_their_status(spark):
+    held = [
+        ("CASH ONLY", CASH, "USD", JAN),
+        ("NO SYMBOL", EQUITIES, None, JAN),
+        ("NO SYMBOL", EQUITIES, None, FEB),
+        ("NO TYPE", None, "AAA", JAN),
+        ("UNDATED", EQUITIES, "AAA", None),
+        ("UNDATED", EQUITIES, "BBB", JAN),
+        (None, EQUITIES, "AAA", JAN),
+    ]
+    positions = tables.positions(spark, "fund financial_type symbol datetime", held)
+    quotes = [("1/9/2023", "AAA", 1.0), ("1/9/2023", None, 1.0), ("bad", "BBB", None)]
+    assert rows(reconciliation.coverage(positions, tables.feed(spark, quotes))) == [
+        ("fund", "CASH ONLY", 0, 0, 0, "Complete"),
+        ("fund", "NO SYMBOL", 1, 1, 0, "Incomplete"),
+        ("fund", "NO TYPE", 0, 0, 0, "Complete"),
+        ("fund", "UNDATED", 2, 0, 0, "Complete"),
+        ("run", "ALL", 3, 1, 0, "Incomplete"),
+    ]
+
+
+@pytest.mark.parametrize("write", [True, False])
+def test_the_status_of_a_run_needs_no_second_matching(store, positions, feed, tmp_path, write):
+    status = reporting.run_reconciliation(store, positions, feed, RUN, str(tmp_path), write)
+    assert rows(status, "fund", "reconciled_rows") == [("ALL", 5), ("ALPHA", 3), ("BETA", 2)]
+    assert "month_start" not in plan_of(status)
+
+    fewer = positions.where("id > 1")
+    status = reporting.run_reconciliation(store, fewer, feed, RUN, str(tmp_path), write)
+    assert rows(status, "fund", "reconciled_rows") == [("ALL", 4), ("ALPHA", 2), ("BETA", 2)]
+
+
 def test_a_run_is_recorded_only_on_request_and_only_once(store, positions, feed):
     reporting.reconcile(store, positions, feed, RUN).count()
     assert not store.folder.exists()
