@@ -13,6 +13,8 @@ MONTH_LABEL_FORMAT = "MM-yyyy"
 RUN_STAMP_FORMAT = "%Y_%m_%d_%H%M%S"
 RUN_TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
 
+_MONTH_NAMES = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
+
 
 def parse_year_first(text: ColumnOrName) -> Column:
     """Read ``2024-01-05`` or ``2024-1-5``."""
@@ -53,6 +55,13 @@ def parse_report_day(text: ColumnOrName) -> Column:
     return F.try_to_date(text, REPORT_DAY_FORMAT)
 
 
+def report_day_order(text: ColumnOrName) -> Column:
+    """A number that sorts what ``format_report_day`` wrote by date. It costs less than a parse."""
+    year = F.left(text, F.octet_length(text) - len("-MMM-dd")).try_cast("long")
+    month = F.array_position(F.lit(_MONTH_NAMES), F.substring(text, -6, 3))
+    return year * 10_000 + month * 100 + F.substring(text, -2, 2).try_cast("long")
+
+
 def utc_day(instant: ColumnOrName) -> Column:
     """The day of a timestamp in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))

@@ -28,7 +28,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from fundtally.functions import labels
 from fundtally.functions.columns import all_of
-from fundtally.functions.dates import parse_report_day, run_stamp
+from fundtally.functions.dates import parse_report_day, report_day_order, run_stamp
 from fundtally.schemas import DATE, LONG, PRICE_DIFFERENCES, TEXT, schema
 from fundtally.session import task_count, temporary_setting
 from fundtally.sources import csv_files
@@ -155,24 +155,12 @@ class ReportExport:
         return _by_bundle(parts, lines_of, schema(PRICE_DIFFERENCES, _LINE_LABELS, line_no=LONG))
 
     def _write(self, differences: DataFrame, path: str) -> None:
-        folders = {
-            "fund_folder": labels.folder_name("fund"),
-            "asset_class": labels.asset_class("security_type"),
-        }
-        order = [*folders, "instrument_id", "day", "position_id"]
-        tasks = max(task_count(self.output.spark), math.ceil(differences.count() / MAX_FILE_ROWS))
-        ordered = (
-            differences.withColumns({**folders, "day": parse_report_day("datetime")})
-            .repartitionByRange(tasks, *order)
-            .sortWithinPartitions(*order)
-            .select(*PRICE_DIFFERENCES.names, *folders)
-        )
         staged = Folder(self.output.spark, path)
         (staged / "reports").create()
         write = self._write_in_tasks if staged.opens_in_tasks() else self._write_through_hadoop
-        self._manifest(write(ordered, staged)).write.parquet(f"{path}/manifest")
+        self._manifest(write(differences, staged)).write.parquet(f"{path}/manifest")
 
-    def _write_in_tasks(self, ordered: DataFrame, staged: Folder) -> DataFrame:
+    def _write_in_tasks(self, differences: DataFrame, staged: Folder) -> DataFrame:
         """One row per file and report in it, as read back. Computing it writes the files."""
         read_files = csv_files.files_reader(staged, PRICE_DIFFERENCES)
         keys, layout = [*_REPORT.names, "file"], to_arrow_schema(_PART)
@@ -194,14 +182,19 @@ class ReportExport:
         subfolder = F.concat_ws(
             "/", F.lit("reports"), *[F.concat(F.lit(f"{name}="), name) for name in _FOLDERS.names]
         )
+        # Whatever precedes the sort is computed twice and shuffled, so folders are named after it.
+        ordered = _with_folders(_in_report_order(differences, ["fund", "security_type"]))
         columns = PRICE_DIFFERENCES.names
         files = csv_files.write_files(ordered, columns, staged, subfolder, MAX_FILE_ROWS)
         dates = {name: parse_report_day(name) for name in ("first_date", "last_date")}
         return _by_bundle(files, parts_of, _PART).withColumns(dates)
 
-    def _write_through_hadoop(self, ordered: DataFrame, staged: Folder) -> DataFrame:
+    def _write_through_hadoop(self, differences: DataFrame, staged: Folder) -> DataFrame:
         """Write the files with Spark's CSV source, and give the rows of ``_write_in_tasks``."""
-        writer = ordered.write.mode("append").partitionBy(_FOLDERS.names)
+        # Spark's writer keeps the order of the rows only if it begins with the folders.
+        ordered = _in_report_order(_with_folders(differences), _FOLDERS.names)
+        lines = ordered.select(*PRICE_DIFFERENCES.names, *_FOLDERS.names)
+        writer = lines.write.mode("append").partitionBy(_FOLDERS.names)
         writer.options(maxRecordsPerFile=MAX_FILE_ROWS, **_DIALECT).csv(f"{staged.path}/reports")
         day, line = parse_report_day("datetime"), F.monotonically_increasing_id()
         relative = F.replace(F.substring_index("uri", "/", -4), F.lit("+"), F.lit("%2B"))
@@ -249,6 +242,22 @@ class ReportExport:
             return spark.read.csv(f"{path}/reports", columns, **_READ_OPTIONS)
 
 
+def _with_folders(differences: DataFrame) -> DataFrame:
+    names = [labels.folder_name("fund"), labels.asset_class("security_type")]
+    return differences.withColumns(dict(zip(_FOLDERS.names, names)))
+
+
+def _in_report_order(differences: DataFrame, folder_keys: list[str]) -> DataFrame:
+    """The rows by folder, instrument and date, in ranges of about equal size for the tasks."""
+    order = [*folder_keys, "instrument_id", "day", "position_id"]
+    full_files = math.ceil(differences.count() / MAX_FILE_ROWS)
+    return (
+        differences.withColumn("day", report_day_order("datetime"))
+        .repartitionByRange(max(task_count(differences.sparkSession), full_files), *order)
+        .sortWithinPartitions(*order)
+    )
+
+
 def _file_numbers() -> list[Column]:
     """A ``file`` is numbered by the task that wrote it, and then within that task."""
     return [F.regexp_extract("file", _FILE_NUMBERS, group).cast("long") for group in (1, 2)]

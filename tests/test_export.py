@@ -15,7 +15,7 @@ from fundtally.sources import csv_files, report_export
 from fundtally.sources.file_system import Folder
 from fundtally.sources.report_export import ReportExport
 from tests import tables
-from tests.compare import rows
+from tests.compare import plan_of, rows
 
 RUN = datetime(2025, 6, 1, 8)
 MONTHS = [4, 12, 1, 8, 2]
@@ -218,3 +218,17 @@ def test_the_manifest_of_many_funds_is_made_without_listing_reports(spark, many_
     manifest = queries.export_reconciliation_reports(spark, many_funds_dir)
     assert rows(manifest, "fund", "row_count") == [(fund, 1) for fund in MANY_FUNDS]
     assert files_listed(spark) - before < len(MANY_FUNDS) / 3
+
+
+def test_a_close_sorts_its_rows_before_it_names_their_folders(spark, many_funds_dir, monkeypatch):
+    frames, sampled = type(spark.range(0)), []
+    by_range = frames.repartitionByRange
+
+    def noting_the_plan(frame, *arguments):
+        sampled.append(plan_of(frame))
+        return by_range(frame, *arguments)
+
+    monkeypatch.setattr(frames, "repartitionByRange", noting_the_plan)
+    assert rows(queries.month_end_close(spark, many_funds_dir), "reconciled") == [(300,)]
+    [plan] = sampled
+    assert "fund_folder" not in plan and "gettimestamp" not in plan

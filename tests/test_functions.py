@@ -34,6 +34,16 @@ def test_written_dates(spark):
     check(spark, dates.parse_report_day, {"2024-Feb-05": date(2024, 2, 5)})
 
 
+def test_written_days_sort_as_their_dates(spark):
+    far = [-800_000, -719_529, -719_528, -400_000, 2_932_896, 2_932_897]
+    numbers = sorted([*far, *range(19_700, 20_100)])
+    days = spark.createDataFrame([(number,) for number in numbers], "number int")
+    text = dates.format_report_day(F.date_from_unix_date("number"))
+    keys = [row[0] for row in days.select(dates.report_day_order(text)).collect()]
+    assert keys == sorted(set(keys))
+    check(spark, dates.report_day_order, dict.fromkeys(["", "soon", None]))
+
+
 def test_utc_day_ignores_the_session_time_zone(spark):
     late_evening = datetime(2024, 3, 1, 23, 30, tzinfo=timezone.utc)
     with temporary_setting(spark, "spark.sql.session.timeZone", "Asia/Tokyo"):
