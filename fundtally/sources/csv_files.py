@@ -6,7 +6,7 @@ files in one process before it reads any. Here the names of the files are rows o
 
 from codecs import BOM_UTF8
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, count, groupby, islice
+from itertools import groupby, islice
 from operator import itemgetter
 from uuid import uuid4
 
@@ -30,7 +30,6 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_LINES_PER_WRITE = 10_000
 _NAMES_PER_BATCH = 1_000
 
 
@@ -46,26 +45,21 @@ def write_files(
     system, root = folder.for_tasks()
     header = f"{','.join(columns)}\n".encode()
 
-    def write_file(parent: str, name: str, lines: Iterator[bytes]) -> None:
+    def write_file(parent: str, name: str, texts: Iterable[pa.Buffer]) -> None:
         hidden = f"{root}/{parent}/.attempt-{TaskContext.get().taskAttemptId()}"
+        system.create_dir(f"{root}/{parent}")
         with system.open_output_stream(hidden, compression=None) as stream:
-            while text := b"".join(islice(lines, _LINES_PER_WRITE)):
+            stream.write(header)
+            for text in texts:
                 stream.write(text)
         system.move(hidden, f"{root}/{parent}/{name}")
 
     def written_files(batches: Iterable[pa.RecordBatch]) -> Iterator[str]:
-        task, numbers = TaskContext.get().partitionId(), count()
-        placed = chain.from_iterable(
-            zip(*[column.to_numpy(zero_copy_only=False) for column in batch.columns])
-            for batch in batches
-        )
-        for parent, group in groupby(placed, itemgetter(0)):
-            system.create_dir(f"{root}/{parent}")
-            lines = map(itemgetter(1), group)
-            for first in lines:
-                name = f"part-{task:05}-c{next(numbers):07}.csv"
-                write_file(parent, name, chain([header, first], islice(lines, max_rows - 1)))
-                yield f"{parent}/{name}"
+        task = TaskContext.get().partitionId()
+        for (parent, number), pieces in groupby(_pieces(batches, max_rows), itemgetter(0, 1)):
+            name = f"part-{task:05}-c{number:07}.csv"
+            write_file(parent, name, map(itemgetter(2), pieces))
+            yield f"{parent}/{name}"
 
     def write_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = written_files(batches)
@@ -117,3 +111,24 @@ def files_reader(
         return rows.filter(~is_end), is_end.cumsum()[~is_end]
 
     return read_files
+
+
+def _pieces(
+    batches: Iterable[pa.RecordBatch], max_rows: int
+) -> Iterator[tuple[str, int, pa.Buffer]]:
+    """Cut batches of subfolders and lines into pieces of files: subfolder, file number and text.
+
+    The lines of a batch lie end to end in one buffer, so a piece is a slice and no line is copied.
+    """
+    current, number, room = None, -1, 0
+    for batch in batches:
+        runs, lines = pc.run_end_encode(batch["subfolder"]), batch["line"].cast(pa.large_binary())
+        _, offsets, text = lines.buffers()
+        starts, row = memoryview(offsets).cast("q")[lines.offset :], 0
+        for subfolder, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+            while row < end:
+                if subfolder != current or not room:
+                    current, number, room = subfolder, number + 1, max_rows
+                taken = min(room, end - row)
+                yield subfolder, number, text[starts[row] : starts[row + taken]]
+                row, room = row + taken, room - taken

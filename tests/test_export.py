@@ -4,6 +4,7 @@ import csv
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -232,3 +233,17 @@ def test_a_close_sorts_its_rows_before_it_names_their_folders(spark, many_funds_
     assert rows(queries.month_end_close(spark, many_funds_dir), "reconciled") == [(300,)]
     [plan] = sampled
     assert "fund_folder" not in plan and "gettimestamp" not in plan
+
+
+def test_lines_are_written_in_runs_that_continue_across_batches():
+    lines = [f"{number}\n".encode() for number in range(5, 14)]
+    batch = pa.record_batch([list("aaaaabbbc"), lines], ["subfolder", "line"])
+    pieces = csv_files._pieces([batch[:2], batch[2:6], batch[6:6], batch[6:]], max_rows=3)
+    assert [(folder, number, text.to_pybytes()) for folder, number, text in pieces] == [
+        ("a", 0, b"5\n6\n"),
+        ("a", 0, b"7\n"),
+        ("a", 1, b"8\n9\n"),
+        ("b", 2, b"10\n"),
+        ("b", 2, b"11\n12\n"),
+        ("c", 3, b"13\n"),
+    ]
